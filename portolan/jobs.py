@@ -1,28 +1,43 @@
 """Job entry points: each takes a session and the folder holding the raw input
-tables (one Parquet data set per table) and returns the job's result as a
-lazy DataFrame.
+tables (one Parquet data set per table, named after the table) and returns
+the job's result as a DataFrame.
 
 Jobs that write files place them in a fresh folder under the session's shared
-checkpoint folder; jobs that manage catalog tables use a fresh database.
+checkpoint folder; jobs that manage catalog tables use a fresh database there.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from portolan.operators.quality import require_rows
+from portolan.plans import airports as airport_plans
 from portolan.plans import arrival_reports as reports
-from portolan.plans.arrivals import clean_arrivals as _clean_arrivals
-from portolan.plans.arrivals import labels_are_small, latest_arrivals
-from portolan.sources.labels import load_label_tables as _load_label_tables
-from portolan.sources.readers import read_raw_table
+from portolan.plans import demographics as demo_plans
+from portolan.plans import destinations, models, profiling
+from portolan.plans import temperatures as temp_plans
+from portolan.plans.arrivals import (clean_arrivals, labels_are_small, latest_arrivals, merge_arrivals,
+                                     quarantined_arrivals, star_arrivals)
+from portolan.plans.warehouse import LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse
+from portolan.schemas import IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
+from portolan.session import database_name, work_folder
+from portolan.sources import labels as label_sources
+from portolan.sources.readers import read_raw_table, table_path
+from portolan.streaming import arrivals as arrival_streams
+from portolan.streaming import temperatures as temperature_streams
+
 
+# Inputs -------------------------------------------------------------------------------
 
 def raw(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_raw_table(spark, source, name)
 
 
 def cleaned_arrivals(spark: SparkSession, source: str) -> DataFrame:
-    return _clean_arrivals(raw(spark, source, "arrival_records"))
+    return clean_arrivals(raw(spark, source, "arrival_records"))
 
 
 def upserted_arrivals(spark: SparkSession, source: str) -> DataFrame:
@@ -31,11 +46,501 @@ def upserted_arrivals(spark: SparkSession, source: str) -> DataFrame:
 
 def label_set(spark: SparkSession, source: str) -> tuple[DataFrame, bool]:
     """The cleaned long label frame and whether it is proven small enough to broadcast."""
-    labels = _load_label_tables(raw(spark, source, "label_sheets"))
+    labels = label_sources.load_label_tables(raw(spark, source, "label_sheets"))
     return labels, labels_are_small(labels)
 
 
+def cleaned_demographics(spark: SparkSession, source: str) -> DataFrame:
+    return demo_plans.clean_demographics(raw(spark, source, "city_demographics"))
+
+
+def cleaned_airports(spark: SparkSession, source: str) -> DataFrame:
+    return airport_plans.clean_airports(raw(spark, source, "airport_codes"))
+
+
+def cleaned_temperatures(spark: SparkSession, source: str, country: str = temp_plans.DEFAULT_COUNTRY) -> DataFrame:
+    return temp_plans.clean_temperatures(raw(spark, source, "city_temperatures"), country)
+
+
+def temperature_readings(spark: SparkSession, source: str) -> DataFrame:
+    return temp_plans.readings(raw(spark, source, "city_temperatures"))
+
+
+# Cleaning and loading -----------------------------------------------------------------
+
+def clean_arrivals_job(spark: SparkSession, source: str) -> DataFrame:
+    """Raw arrival records cleaned into the immigration layout; fails on empty input or output."""
+    raw_df = raw(spark, source, "arrival_records")
+    require_rows(raw_df, "arrival records")
+    cleaned = clean_arrivals(raw_df)
+    require_rows(cleaned, "cleaned arrival records")
+    return cleaned
+
+
+def clean_demographics_job(spark: SparkSession, source: str) -> DataFrame:
+    raw_df = raw(spark, source, "city_demographics")
+    require_rows(raw_df, "city demographics")
+    return demo_plans.clean_demographics(raw_df)
+
+
+def clean_airports_job(spark: SparkSession, source: str) -> DataFrame:
+    raw_df = raw(spark, source, "airport_codes")
+    require_rows(raw_df, "airport codes")
+    return airport_plans.clean_airports(raw_df)
+
+
+def clean_temperatures_job(spark: SparkSession, source: str) -> DataFrame:
+    cleaned = cleaned_temperatures(spark, source)
+    require_rows(cleaned, "temperature rows of the chosen country")
+    return cleaned
+
+
+def partition_temperatures_by_country(spark: SparkSession, source: str) -> DataFrame:
+    """Write every temperature row as headerless CSV under a folder per country; rows per country."""
+    input_path = table_path(source, "city_temperatures")
+    full = spark.read.schema(RAW_TABLES["city_temperatures"]).parquet(input_path)
+    return temp_plans.partition_by_country(full, input_path, work_folder(spark, "temperature-partitions"))
+
+
+def load_label_tables(spark: SparkSession, source: str) -> DataFrame:
+    """The six label tables as (table_name, code, label); fails when any would be empty."""
+    labels = label_sources.load_label_tables(raw(spark, source, "label_sheets"))
+    label_sources.require_all_label_tables(labels)
+    return labels
+
+
+def parse_format_labels(spark: SparkSession, source: str) -> DataFrame:
+    """Code-label entries of the SAS format source text."""
+    return label_sources.parse_format_lines(raw(spark, source, "format_lines"))
+
+
+def label_revision_diff(spark: SparkSession, source: str) -> DataFrame:
+    """Codes added, removed or relabelled between the label workbook and the format text."""
+    workbook = label_sources.load_label_tables(raw(spark, source, "label_sheets"))
+    text = label_sources.format_label_tables(parse_format_labels(spark, source))
+    return label_sources.label_revision_diff(workbook, text)
+
+
+def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, database_name(purpose), work_folder(spark, purpose))
+
+
+def star_arrivals_model(spark: SparkSession, source: str) -> DataFrame:
+    """Every cleaned arrival with its codes decoded through the label tables."""
+    labels, bounded = label_set(spark, source)
+    return star_arrivals(cleaned_arrivals(spark, source), labels, bounded)
+
+
+def _warehouse_sources(spark: SparkSession, source: str):
+    return {
+        "immigration": lambda: cleaned_arrivals(spark, source),
+        "demographic": lambda: cleaned_demographics(spark, source),
+        "airport_code": lambda: cleaned_airports(spark, source),
+        "global_temperature": lambda: cleaned_temperatures(spark, source),
+        "labels": lambda: load_label_tables(spark, source),
+    }
+
+
+def build_star_view(wh: Warehouse) -> DataFrame:
+    """The star model over the loaded tables, registered as the view ``star_arrivals``."""
+    labels = None
+    for table_name, (code_col, label_col) in LABEL_COLUMNS.items():
+        part = wh.table(table_name).select(F.lit(table_name).alias("table_name"),
+                                           F.col(code_col).cast("string").alias("code"),
+                                           F.col(label_col).alias("label"))
+        labels = part if labels is None else labels.unionByName(part)
+    fact = wh.table("immigration").drop("id")
+    star = star_arrivals(fact, labels, labels_are_small(labels))
+    star.createOrReplaceTempView("star_arrivals")
+    return star
+
+
+def full_warehouse_load(spark: SparkSession, source: str) -> DataFrame:
+    """Create the ten tables, run the five loads, number rows, build the star model; rows per table."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    return FullLoad(wh, _warehouse_sources(spark, source), build_star_view).run()
+
+
+def resume_full_load(spark: SparkSession, source: str) -> DataFrame:
+    """Stop the full load after a step, rerun it, and return the final rows per table."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    load = FullLoad(wh, _warehouse_sources(spark, source), build_star_view)
+    try:
+        load.run(stop_after="load_airport_code")
+    except LoadInterrupted:
+        pass
+    return FullLoad(wh, _warehouse_sources(spark, source), build_star_view).run()
+
+
+def custom_warehouse_query(spark: SparkSession, source: str,
+                           query: str = "SELECT state_code, state_name, count(*) AS arrivals "
+                                        "FROM star_arrivals GROUP BY state_code, state_name") -> DataFrame:
+    """Load the warehouse, build the star model, then run a caller's SQL over its tables."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    FullLoad(wh, _warehouse_sources(spark, source), build_star_view).run()
+    spark.catalog.setCurrentDatabase(wh.database)
+    return spark.sql(query)
+
+
+def create_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Create the ten warehouse tables if absent; one row per table with whether it was created."""
+    return _fresh_warehouse(spark, "warehouse").create_tables()
+
+
+def drop_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Create the ten tables, then drop them; one row per table with whether it existed."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    wh.create_tables()
+    return wh.drop_tables()
+
+
+def _plain_table(name: str, schema) -> WarehouseTable:
+    return WarehouseTable(name, schema, (), False)
+
+
+def upsert_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    """Merge cleaned arrivals into an empty immigration table by cicid, twice; the table after."""
+    wh = _fresh_warehouse(spark, "upsert")
+    wh.create_tables([_plain_table("immigration", IMMIGRATION)])
+    incoming = cleaned_arrivals(spark, source)
+    wh.merge("immigration", incoming, merge_arrivals)
+    wh.merge("immigration", incoming, merge_arrivals)
+    return wh.table("immigration")
+
+
+def append_arrivals_table(spark: SparkSession, source: str) -> DataFrame:
+    """Append cleaned arrivals twice, by column name, to a table declared with reversed columns."""
+    from pyspark.sql import types as T
+    reversed_schema = T.StructType(list(reversed(IMMIGRATION.fields)))
+    wh = _fresh_warehouse(spark, "append")
+    wh.create_tables([_plain_table("immigration", reversed_schema)])
+    cleaned = cleaned_arrivals(spark, source)
+    wh.append("immigration", cleaned)
+    wh.append("immigration", cleaned)
+    return wh.table("immigration").select(*IMMIGRATION.fieldNames())
+
+
+def assign_surrogate_ids(spark: SparkSession, source: str) -> DataFrame:
+    """Airports numbered 1..n in identifier order in an empty airport_code table."""
+    wh = _fresh_warehouse(spark, "ids")
+    wh.create_tables([WAREHOUSE_BY_NAME["airport_code"]])
+    wh.replace_with_ids("airport_code", cleaned_airports(spark, source), continue_ids=True)
+    return wh.table("airport_code").select("identifier", "id")
+
+
+def export_csv_with_header(spark: SparkSession, source: str, sep: str = ",") -> DataFrame:
+    """Write clean airports as CSV with a header and read them back with the same schema."""
+    from portolan.schemas import AIRPORT_CODE
+    from portolan.sources.writers import read_csv_export, write_csv_with_header
+    out = work_folder(spark, "airports-csv")
+    write_csv_with_header(cleaned_airports(spark, source), out, sep=sep)
+    return read_csv_export(spark, out, AIRPORT_CODE, sep=sep)
+
+
+def partitioned_arrivals_export(spark: SparkSession, source: str) -> DataFrame:
+    """Write cleaned arrivals partitioned by year and month; rows per partition read back."""
+    from portolan.sources.writers import partition_counts, write_partitioned
+    out = work_folder(spark, "arrivals-by-month")
+    write_partitioned(cleaned_arrivals(spark, source), out, ["arrival_year", "arrival_month"])
+    return partition_counts(spark, out, IMMIGRATION, ["arrival_year", "arrival_month"])
+
+
+def incremental_month_load(spark: SparkSession, source: str) -> DataFrame:
+    """Load every month once in shuffled order, then each again; rows per partition of the store."""
+    from portolan.sources.writers import load_month, partition_counts
+    store = work_folder(spark, "immigration-by-month")
+    cleaned = cleaned_arrivals(spark, source)
+    months = [(r[0], r[1]) for r in cleaned.select("arrival_year", "arrival_month").distinct().collect()]
+    order = months[:]
+    random.Random(3).shuffle(order)
+    for year, month in order + months:
+        load_month(cleaned, store, year, month)
+    return partition_counts(spark, store, IMMIGRATION, ["arrival_year", "arrival_month"])
+
+
+# Checks and profiles --------------------------------------------------------------------
+
+def _raw_inputs(spark: SparkSession, source: str, names) -> dict[str, DataFrame]:
+    return {n: raw(spark, source, n) for n in names}
+
+
+def required_columns_check(spark: SparkSession, source: str) -> DataFrame:
+    tables = _raw_inputs(spark, source, profiling.REQUIRED_COLUMNS.keys())
+    return profiling.required_columns_check(tables)
+
+
+def input_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.input_row_counts(_raw_inputs(spark, source, RAW_TABLES.keys()))
+
+
+def key_uniqueness_report(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.key_uniqueness_report(raw(spark, source, "arrival_records"), raw(spark, source, "airport_codes"),
+                                           raw(spark, source, "label_sheets"))
+
+
+def orphan_codes_report(spark: SparkSession, source: str) -> DataFrame:
+    labels, _ = label_set(spark, source)
+    return profiling.orphan_codes_report(cleaned_arrivals(spark, source), labels, cleaned_demographics(spark, source),
+                                         cleaned_airports(spark, source), cleaned_temperatures(spark, source))
+
+
+def quarantine_bad_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    labels, bounded = label_set(spark, source)
+    return quarantined_arrivals(raw(spark, source, "arrival_records"), labels, bounded)
+
+
+def column_presence_profile(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.column_presence_profile(raw(spark, source, "arrival_records"))
+
+
+def numeric_profile(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.numeric_profile(raw(spark, source, "arrival_records"))
+
+
+def first_rows(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
+    return profiling.first_rows(cleaned_temperatures(spark, source),
+                                ["city", "date", "latitude", "longitude", "avg", "avg_uncertainty"], n)
+
+
+def sentinel_date_report(spark: SparkSession, source: str) -> DataFrame:
+    return reports.sentinel_date_report(cleaned_arrivals(spark, source))
+
+
+def sparse_row_filter(spark: SparkSession, source: str, thresh: int = 5) -> DataFrame:
+    from portolan.operators.cleaning import keep_dense_rows
+    return keep_dense_rows(raw(spark, source, "arrival_records"), thresh)
+
+
+def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    labels, bounded = label_set(spark, source)
+    raw_df = raw(spark, source, "arrival_records")
+    cleaned = clean_arrivals(raw_df)
+    return profiling.load_reconciliation(raw_df, cleaned, latest_arrivals(cleaned),
+                                         quarantined_arrivals(raw_df, labels, bounded))
+
+
+def unlabeled_codes_report(spark: SparkSession, source: str) -> DataFrame:
+    labels, bounded = label_set(spark, source)
+    return reports.unlabeled_codes_report(cleaned_arrivals(spark, source), labels, bounded)
+
+
+def demographic_consistency_check(spark: SparkSession, source: str) -> DataFrame:
+    return demo_plans.demographic_consistency_check(cleaned_demographics(spark, source))
+
+
+# Arrival reports ------------------------------------------------------------------------
+
 def arrivals_by_country_month(spark: SparkSession, source: str) -> DataFrame:
     """Arrival records per country of residence and month, with the country label."""
     labels, bounded = label_set(spark, source)
     return reports.arrivals_by_country_month(upserted_arrivals(spark, source), labels, bounded)
+
+
+def arrivals_by_port_day(spark: SparkSession, source: str) -> DataFrame:
+    return reports.arrivals_by_port_day(upserted_arrivals(spark, source))
+
+
+def top_ports_per_month(spark: SparkSession, source: str) -> DataFrame:
+    labels, bounded = label_set(spark, source)
+    return reports.top_ports_per_month(upserted_arrivals(spark, source), labels, bounded)
+
+
+def arrivals_by_state_visa(spark: SparkSession, source: str) -> DataFrame:
+    labels, bounded = label_set(spark, source)
+    return reports.arrivals_by_state_visa(upserted_arrivals(spark, source), labels, bounded)
+
+
+def stay_length_by_visa(spark: SparkSession, source: str) -> DataFrame:
+    return reports.stay_length_by_visa(upserted_arrivals(spark, source))
+
+
+def overstay_candidates(spark: SparkSession, source: str) -> DataFrame:
+    cleaned = cleaned_arrivals(spark, source)
+    return reports.overstay_candidates(latest_arrivals(cleaned), reports.latest_log_date(cleaned))
+
+
+def age_band_by_citizenship(spark: SparkSession, source: str) -> DataFrame:
+    return reports.age_band_by_citizenship(upserted_arrivals(spark, source))
+
+
+def gender_mix_by_residence(spark: SparkSession, source: str) -> DataFrame:
+    return reports.gender_mix_by_residence(upserted_arrivals(spark, source))
+
+
+def airline_flight_volume(spark: SparkSession, source: str) -> DataFrame:
+    return reports.airline_flight_volume(upserted_arrivals(spark, source))
+
+
+def port_month_over_month(spark: SparkSession, source: str) -> DataFrame:
+    return reports.port_month_over_month(upserted_arrivals(spark, source))
+
+
+def residence_citizenship_mismatch(spark: SparkSession, source: str) -> DataFrame:
+    labels, bounded = label_set(spark, source)
+    return reports.residence_citizenship_mismatch(upserted_arrivals(spark, source), labels, bounded)
+
+
+def arrival_mode_share_by_port(spark: SparkSession, source: str) -> DataFrame:
+    return reports.arrival_mode_share_by_port(upserted_arrivals(spark, source))
+
+
+def travellers_present_daily(spark: SparkSession, source: str) -> DataFrame:
+    return reports.travellers_present_daily(upserted_arrivals(spark, source))
+
+
+def port_traffic_rank(spark: SparkSession, source: str) -> DataFrame:
+    return reports.port_traffic_rank(upserted_arrivals(spark, source))
+
+
+def visa_class_consistency(spark: SparkSession, source: str) -> DataFrame:
+    return reports.visa_class_consistency(upserted_arrivals(spark, source))
+
+
+def travel_party_groups(spark: SparkSession, source: str) -> DataFrame:
+    return reports.travel_party_groups(upserted_arrivals(spark, source))
+
+
+def port_state_flow(spark: SparkSession, source: str) -> DataFrame:
+    return reports.port_state_flow(upserted_arrivals(spark, source))
+
+
+def weekday_arrival_pattern(spark: SparkSession, source: str) -> DataFrame:
+    return reports.weekday_arrival_pattern(upserted_arrivals(spark, source))
+
+
+def late_record_report(spark: SparkSession, source: str) -> DataFrame:
+    return reports.late_record_report(cleaned_arrivals(spark, source))
+
+
+def approx_distinct_admissions_by_port(spark: SparkSession, source: str) -> DataFrame:
+    return reports.approx_distinct_admissions_by_port(cleaned_arrivals(spark, source))
+
+
+def approx_stay_quantiles_by_visa(spark: SparkSession, source: str) -> DataFrame:
+    return reports.approx_stay_quantiles_by_visa(upserted_arrivals(spark, source))
+
+
+def sample_arrivals_by_port(spark: SparkSession, source: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    return reports.sample_arrivals_by_port(upserted_arrivals(spark, source), fraction, seed)
+
+
+# Demographics, airports, temperatures and their joins ------------------------------------
+
+def arrivals_state_demographics(spark: SparkSession, source: str) -> DataFrame:
+    return destinations.arrivals_state_demographics(cleaned_arrivals(spark, source), cleaned_demographics(spark, source))
+
+
+def arrivals_state_airports(spark: SparkSession, source: str) -> DataFrame:
+    return destinations.arrivals_state_airports(cleaned_arrivals(spark, source), cleaned_airports(spark, source))
+
+
+def city_climate_demographics(spark: SparkSession, source: str) -> DataFrame:
+    return destinations.city_climate_demographics(cleaned_demographics(spark, source),
+                                                  cleaned_temperatures(spark, source))
+
+
+def arrivals_vs_destination_climate(spark: SparkSession, source: str) -> DataFrame:
+    climatology = temp_plans.monthly_climatology(temperature_readings(spark, source))
+    return destinations.arrivals_vs_destination_climate(upserted_arrivals(spark, source),
+                                                        cleaned_demographics(spark, source), climatology)
+
+
+def city_name_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    return destinations.city_name_conflicts(cleaned_demographics(spark, source), cleaned_temperatures(spark, source))
+
+
+def state_population_summary(spark: SparkSession, source: str) -> DataFrame:
+    return demo_plans.state_population_summary(cleaned_demographics(spark, source))
+
+
+def foreign_born_share_by_city(spark: SparkSession, source: str) -> DataFrame:
+    return demo_plans.foreign_born_share_by_city(cleaned_demographics(spark, source))
+
+
+def race_counts_pivot(spark: SparkSession, source: str) -> DataFrame:
+    return demo_plans.race_counts_pivot(cleaned_demographics(spark, source))
+
+
+def airports_per_state_type(spark: SparkSession, source: str) -> DataFrame:
+    return airport_plans.airports_per_state_type(cleaned_airports(spark, source))
+
+
+def temperature_monthly_climatology(spark: SparkSession, source: str) -> DataFrame:
+    return temp_plans.monthly_climatology(temperature_readings(spark, source))
+
+
+def temperature_decade_trend(spark: SparkSession, source: str) -> DataFrame:
+    return temp_plans.decade_trend(temperature_readings(spark, source))
+
+
+def temperature_anomaly(spark: SparkSession, source: str) -> DataFrame:
+    return temp_plans.anomaly(temperature_readings(spark, source))
+
+
+def warmest_month_per_city(spark: SparkSession, source: str) -> DataFrame:
+    return temp_plans.warmest_month(temperature_readings(spark, source))
+
+
+def temperature_gap_fill(spark: SparkSession, source: str) -> DataFrame:
+    return temp_plans.gap_fill(temperature_readings(spark, source))
+
+
+# Models -----------------------------------------------------------------------------------
+
+def city_climate_clusters(spark: SparkSession, source: str) -> DataFrame:
+    return models.city_climate_clusters(temp_plans.monthly_climatology(temperature_readings(spark, source)))
+
+
+def departure_record_model(spark: SparkSession, source: str) -> DataFrame:
+    return models.departure_record_model(upserted_arrivals(spark, source))
+
+
+def arrival_volume_forecast(spark: SparkSession, source: str) -> DataFrame:
+    return models.arrival_volume_forecast(upserted_arrivals(spark, source))
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def _arrival_landing(source: str) -> str:
+    return f"{source.rstrip('/')}/arrival_records*.parquet"
+
+
+def stream_arrivals_port_day_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Run the port-day count stream over the landed arrival files; the current counts."""
+    base = work_folder(spark, "stream-port-day")
+    arrival_streams.run_port_day_counts(spark, _arrival_landing(source), f"{base}/checkpoint",
+                                        f"{base}/sink").awaitTermination()
+    return arrival_streams.port_day_counts(spark, f"{base}/sink")
+
+
+def stream_drop_repeats(spark: SparkSession, source: str) -> DataFrame:
+    base = work_folder(spark, "stream-distinct")
+    arrival_streams.run_drop_repeats(spark, _arrival_landing(source), f"{base}/checkpoint",
+                                     f"{base}/sink").awaitTermination()
+    return arrival_streams.passed_rows(spark, f"{base}/sink", IMMIGRATION)
+
+
+def stream_upsert_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    wh = _fresh_warehouse(spark, "stream_upsert")
+    wh.create_tables([_plain_table("immigration", IMMIGRATION)])
+    arrival_streams.run_upsert(spark, _arrival_landing(source), f"{wh.root}/checkpoint", wh).awaitTermination()
+    return wh.table("immigration")
+
+
+def stream_validate_arrivals(spark: SparkSession, source: str) -> DataFrame:
+    labels, bounded = label_set(spark, source)
+    base = work_folder(spark, "stream-validate")
+    arrival_streams.run_validate(spark, _arrival_landing(source), f"{base}/checkpoint", f"{base}/quarantine",
+                                 f"{base}/valid", labels, bounded).awaitTermination()
+    quarantine = spark.read.parquet(f"{base}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    valid = spark.read.parquet(f"{base}/valid").agg(F.lit("valid").alias("reason"), F.count(F.lit(1)).alias("rows"))
+    return quarantine.unionByName(valid).where(F.col("rows") > 0)
+
+
+def stream_temperature_partitions(spark: SparkSession, source: str) -> DataFrame:
+    base = work_folder(spark, "stream-temperatures")
+    temperature_streams.run_temperature_partitions(
+        spark, f"{source.rstrip('/')}/city_temperatures*.parquet", f"{base}/checkpoint",
+        f"{base}/out").awaitTermination()
+    return temperature_streams.rows_per_country(spark, f"{base}/out")
+

@@ -184,3 +184,14 @@ def format_label_tables(entries: DataFrame) -> DataFrame:
     best = (coded.where(F.col("code").isNotNull())
             .groupBy("table_name", "code").agg(F.max(F.struct("line_no", "label")).alias("_b")))
     return best.select("table_name", "code", F.col("_b.label").alias("label"))
+
+
+def label_revision_diff(workbook: DataFrame, text: DataFrame) -> DataFrame:
+    """Codes added (text only), removed (workbook only) or relabelled between two label revisions."""
+    w = workbook.select("table_name", "code", F.col("label").alias("workbook_label"), F.lit(True).alias("_w"))
+    t = text.select("table_name", "code", F.col("label").alias("text_label"), F.lit(True).alias("_t"))
+    both = w.join(t, ["table_name", "code"], "full")
+    status = (F.when(F.col("_w").isNull(), F.lit("added")).when(F.col("_t").isNull(), F.lit("removed"))
+              .when(~F.col("workbook_label").eqNullSafe(F.col("text_label")), F.lit("changed")))
+    return (both.select("table_name", "code", status.alias("status"), "workbook_label", "text_label")
+            .where(F.col("status").isNotNull()))
