@@ -1,0 +1,317 @@
+"""DuckDB statements of what the arrival, demographic, airport and temperature jobs
+return, written independently of the Spark plans and used to test them.
+
+Each statement reads the raw tables as views named after them.  The shared
+common table expressions restate the cleaning rules; query constants are
+named after the result they compute.
+"""
+
+# Placeholder date for unreadable dates.
+_P = "DATE '1000-01-01'"
+
+
+def _int(col: str, typ: str = "INTEGER") -> str:
+    return f"coalesce(CASE WHEN NOT isnan({col}) THEN TRY_CAST(trunc({col}) AS {typ}) END, 0)"
+
+
+def _sas(col: str) -> str:
+    return (f"CASE WHEN {col} IS NOT NULL AND NOT isnan({col}) AND {col} > -103099 AND {col} < 106752 "
+            f"THEN DATE '1960-01-01' + CAST(trunc({col}) AS INTEGER) ELSE {_P} END")
+
+
+def _strict(col: str, fmt: str, shape: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '{shape}') "
+            f"THEN coalesce(CAST(try_strptime({col}, '{fmt}') AS DATE), {_P}) ELSE {_P} END")
+
+
+def _title(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split({col}, ' '), "
+            f"lambda x: upper(x[1]) || lower(x[2:])), ' ') END")
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
+CLEANED_ARRIVALS_CTE = f"""
+cleaned AS (
+  SELECT CAST(trunc(cicid) AS BIGINT) AS cicid,
+    {_int('i94yr')} AS arrival_year, {_int('i94mon')} AS arrival_month,
+    {_int('i94cit')} AS citizenship_code, {_int('i94res')} AS residence_code,
+    i94port AS port_code, {_sas('arrdate')} AS arrival_date, {_int('i94mode')} AS arrival_mode,
+    i94addr AS addr_code, {_sas('depdate')} AS departure_date, {_int('i94bir')} AS age,
+    {_int('i94visa')} AS visa_type, "count" AS "count",
+    {_strict('dtadfile', '%Y%m%d', '[0-9]{8}')} AS log_date,
+    entdepa AS arrival_flag, entdepd AS departure_flag, matflag AS match_flag,
+    {_int('biryear')} AS birth_year, {_strict('dtaddto', '%m%d%Y', '[0-9]{8}')} AS date_allowed_stay,
+    gender, airline, {_int('admnum', 'BIGINT')} AS admision_num, fltno AS flight_num, visatype
+  FROM arrival_records WHERE cicid IS NOT NULL AND NOT isnan(cicid)
+)"""
+
+_ALL_COLUMNS = ("cicid, arrival_year, arrival_month, citizenship_code, residence_code, port_code, arrival_date, "
+                "arrival_mode, addr_code, departure_date, age, visa_type, count, log_date, arrival_flag, "
+                "departure_flag, match_flag, birth_year, date_allowed_stay, gender, airline, admision_num, "
+                "flight_num, visatype")
+
+_ROW_ORDER = ", ".join(f'"{c.strip()}" DESC NULLS LAST' for c in _ALL_COLUMNS.split(","))
+
+LATEST_ARRIVALS_CTE = CLEANED_ARRIVALS_CTE + f""",
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY log_date DESC,
+      (departure_date <> {_P}) DESC, departure_date DESC, admision_num DESC, {_ROW_ORDER}) AS rn
+    FROM cleaned) WHERE rn = 1
+)"""
+
+_NUMERIC_TABLES = "('country_residence_code', 'flight_mode', 'visatype')"
+
+LABELS_CTE = f"""
+routed AS (
+  SELECT CASE sheet WHEN 'I94CIT & I94RES' THEN 'country_residence_code' WHEN 'I94PORT' THEN 'port_code'
+    WHEN 'I94MODE' THEN 'flight_mode' WHEN 'I94ADDR' THEN 'address_code' WHEN 'I94VISA' THEN 'visatype'
+    WHEN 'Flags Meaning' THEN 'flag_meaning' END AS table_name,
+    {_strip('code')} AS code, {_strip('label')} AS label
+  FROM label_sheets
+),
+coded AS (
+  SELECT table_name,
+    CASE WHEN table_name IN {_NUMERIC_TABLES} THEN
+      CASE WHEN TRY_CAST(code AS DOUBLE) IS NOT NULL AND NOT isnan(TRY_CAST(code AS DOUBLE))
+        AND TRY_CAST(code AS DOUBLE) = floor(TRY_CAST(code AS DOUBLE))
+      THEN CAST(TRY_CAST(TRY_CAST(code AS DOUBLE) AS BIGINT) AS VARCHAR) END
+    ELSE code END AS code, label
+  FROM routed WHERE table_name IS NOT NULL AND code IS NOT NULL AND code <> ''
+),
+labels AS (
+  SELECT table_name, code, max(label) AS label FROM coded WHERE code IS NOT NULL GROUP BY table_name, code
+)"""
+
+CLEAN_ARRIVALS_SQL = f"WITH {CLEANED_ARRIVALS_CTE} SELECT * FROM cleaned"
+
+UPSERT_ARRIVALS_SQL = f"WITH {LATEST_ARRIVALS_CTE} SELECT {_ALL_COLUMNS} FROM latest"
+
+LOAD_LABEL_TABLES_SQL = f"WITH {LABELS_CTE} SELECT table_name, code, label FROM labels"
+
+ARRIVALS_BY_COUNTRY_MONTH_SQL = f"""WITH {LATEST_ARRIVALS_CTE}, {LABELS_CTE}
+SELECT l.residence_code, lb.label AS residence_country, l.arrival_year, l.arrival_month, count(*) AS arrivals
+FROM latest l LEFT JOIN labels lb
+  ON lb.table_name = 'country_residence_code' AND CAST(lb.code AS INTEGER) = l.residence_code
+GROUP BY l.residence_code, lb.label, l.arrival_year, l.arrival_month"""
+
+ARRIVALS_BY_PORT_DAY_SQL = f"""WITH {LATEST_ARRIVALS_CTE}
+SELECT port_code, arrival_date, count(*) AS arrivals, count(*) FILTER (WHERE departure_date <> {_P}) AS departed
+FROM latest GROUP BY port_code, arrival_date"""
+
+TOP_PORTS_PER_MONTH_SQL = f"""WITH {LATEST_ARRIVALS_CTE}, {LABELS_CTE},
+counts AS (SELECT arrival_year, arrival_month, port_code, count(*) AS arrivals FROM latest
+  WHERE port_code IS NOT NULL AND arrival_month BETWEEN 1 AND 12 GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY arrival_year, arrival_month
+  ORDER BY arrivals DESC, port_code COLLATE "binary" ASC) AS rank FROM counts)
+SELECT r.arrival_year, r.arrival_month, CAST(r.rank AS INTEGER) AS rank, r.port_code, lb.label AS port_name, r.arrivals
+FROM ranked r LEFT JOIN labels lb ON lb.table_name = 'port_code' AND lb.code = r.port_code WHERE r.rank <= 10"""
+
+ARRIVALS_BY_STATE_VISA_SQL = f"""WITH {LATEST_ARRIVALS_CTE}, {LABELS_CTE},
+folded AS (SELECT coalesce(s.code, '99') AS state_code, l.visa_type FROM latest l
+  LEFT JOIN labels s ON s.table_name = 'address_code' AND s.code = l.addr_code)
+SELECT f.state_code, sn.label AS state_name, f.visa_type, v.label AS visa_category, count(*) AS arrivals
+FROM folded f LEFT JOIN labels sn ON sn.table_name = 'address_code' AND sn.code = f.state_code
+LEFT JOIN labels v ON v.table_name = 'visatype' AND CAST(v.code AS INTEGER) = f.visa_type
+GROUP BY ALL"""
+
+STAY_LENGTH_BY_VISA_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+s AS (SELECT visa_type, departure_date - arrival_date AS stay FROM latest
+  WHERE arrival_date <> {_P} AND departure_date <> {_P})
+SELECT visa_type, count(*) AS stays, avg(stay) AS avg_days, quantile_cont(stay, 0.5) AS median_days,
+  CAST(min(stay) AS INTEGER) AS min_days, CAST(max(stay) AS INTEGER) AS max_days,
+  count(*) FILTER (WHERE stay < 0) AS negative
+FROM s GROUP BY visa_type"""
+
+OVERSTAY_CANDIDATES_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+as_of_day AS (SELECT max(log_date) AS d FROM cleaned WHERE log_date <> {_P})
+SELECT cicid, residence_code, visa_type, date_allowed_stay, departure_date <> {_P} AS departed,
+  CAST(CASE WHEN departure_date <> {_P} THEN departure_date - date_allowed_stay
+       ELSE (SELECT d FROM as_of_day) - date_allowed_stay END AS INTEGER) AS days_over
+FROM latest WHERE date_allowed_stay <> {_P} AND (
+  (departure_date <> {_P} AND departure_date > date_allowed_stay)
+  OR (departure_date = {_P} AND date_allowed_stay < (SELECT d FROM as_of_day)))"""
+
+AGE_BAND_BY_CITIZENSHIP_SQL = f"""WITH {LATEST_ARRIVALS_CTE}
+SELECT citizenship_code, CASE WHEN age < 0 THEN 'invalid' WHEN age <= 17 THEN '0-17' WHEN age <= 34 THEN '18-34'
+  WHEN age <= 54 THEN '35-54' WHEN age <= 74 THEN '55-74' ELSE '75+' END AS age_band, count(*) AS travellers
+FROM latest GROUP BY ALL"""
+
+GENDER_MIX_BY_RESIDENCE_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+g AS (SELECT residence_code, upper({_strip('gender')}) AS g FROM latest)
+SELECT residence_code, count(*) AS records, count(*) FILTER (WHERE g = 'F') AS female,
+  count(*) FILTER (WHERE g = 'M') AS male, count(*) FILTER (WHERE g NOT IN ('F', 'M') AND g <> '') AS other,
+  count(*) FILTER (WHERE g IS NULL OR g = '') AS unknown
+FROM g GROUP BY residence_code"""
+
+ARRIVAL_MODE_SHARE_BY_PORT_SQL = f"""WITH {LATEST_ARRIVALS_CTE}
+SELECT port_code, count(*) AS records, count(*) FILTER (WHERE arrival_mode = 1) AS air,
+  count(*) FILTER (WHERE arrival_mode = 2) AS sea, count(*) FILTER (WHERE arrival_mode = 3) AS land,
+  count(*) FILTER (WHERE arrival_mode = 9) AS not_reported,
+  count(*) FILTER (WHERE arrival_mode NOT IN (1, 2, 3, 9)) AS other
+FROM latest GROUP BY port_code"""
+
+PORT_TRAFFIC_RANK_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+c AS (SELECT port_code, count(*) AS arrivals FROM latest WHERE port_code IS NOT NULL GROUP BY port_code)
+SELECT port_code, arrivals, CAST(rank() OVER (ORDER BY arrivals DESC) AS INTEGER) AS rank,
+  sum(arrivals) OVER (ORDER BY arrivals DESC, port_code COLLATE "binary" ASC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(arrivals) OVER () AS cumulative_share
+FROM c"""
+
+VISA_CLASS_CONSISTENCY_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+c AS (SELECT visatype, visa_type, count(*) AS records FROM latest GROUP BY ALL)
+SELECT visatype, visa_type, records, records = max(records) OVER (PARTITION BY visatype) AS dominant FROM c"""
+
+RESIDENCE_CITIZENSHIP_MISMATCH_SQL = f"""WITH {LATEST_ARRIVALS_CTE}, {LABELS_CTE},
+c AS (SELECT citizenship_code, residence_code, count(*) AS travellers FROM latest
+  WHERE citizenship_code <> residence_code GROUP BY ALL),
+k AS (SELECT CAST(code AS INTEGER) AS code, label FROM labels WHERE table_name = 'country_residence_code')
+SELECT c.citizenship_code, a.label AS citizenship_country, c.residence_code, b.label AS residence_country, c.travellers
+FROM c LEFT JOIN k a ON a.code = c.citizenship_code LEFT JOIN k b ON b.code = c.residence_code"""
+
+LATE_RECORD_REPORT_SQL = f"""WITH {CLEANED_ARRIVALS_CTE},
+l AS (SELECT arrival_year, arrival_month, log_date - arrival_date AS lag FROM cleaned
+  WHERE arrival_date <> {_P} AND log_date <> {_P})
+SELECT arrival_year, arrival_month, count(*) AS records, count(*) FILTER (WHERE lag > 30) AS late,
+  CAST(max(lag) AS INTEGER) AS max_lag FROM l GROUP BY ALL"""
+
+SENTINEL_DATE_REPORT_SQL = f"""WITH {CLEANED_ARRIVALS_CTE},
+u AS (UNPIVOT cleaned ON arrival_date, departure_date, log_date, date_allowed_stay INTO NAME column_name VALUE d)
+SELECT column_name, count(*) FILTER (WHERE d = {_P}) AS sentinels, min(d) FILTER (WHERE d <> {_P}) AS earliest,
+  max(d) FILTER (WHERE d <> {_P}) AS latest, count(*) AS rows FROM u GROUP BY column_name"""
+
+QUARANTINE_BAD_ARRIVALS_SQL = f"""WITH {LABELS_CTE},
+ports AS (SELECT code FROM labels WHERE table_name = 'port_code'),
+r AS (SELECT a.*, CASE
+    WHEN a.cicid IS NULL OR isnan(a.cicid) THEN 'missing_cicid'
+    WHEN a.arrdate IS NULL OR isnan(a.arrdate) OR NOT (a.arrdate > -103099 AND a.arrdate < 106752) THEN 'bad_arrival_date'
+    WHEN a.i94port IS NULL OR a.i94port NOT IN (SELECT code FROM ports) THEN 'unknown_port'
+    WHEN a.depdate IS NOT NULL AND a.depdate < a.arrdate THEN 'departure_before_arrival' END AS reason
+  FROM arrival_records a)
+SELECT cicid, i94port, arrdate, depdate, dtadfile, reason FROM r WHERE reason IS NOT NULL"""
+
+WEEKDAY_ARRIVAL_PATTERN_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+a AS (SELECT arrival_date FROM latest WHERE arrival_date <> {_P})
+SELECT CAST(month(arrival_date) AS INTEGER) AS month, CAST(isodow(arrival_date) AS INTEGER) AS weekday,
+  count(*) AS records, count(DISTINCT arrival_date) AS days, count(*) / count(DISTINCT arrival_date) AS per_day
+FROM a GROUP BY ALL"""
+
+PORT_MONTH_OVER_MONTH_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+c AS (SELECT port_code, arrival_year, arrival_month, count(*) AS arrivals FROM latest
+  WHERE arrival_month BETWEEN 1 AND 12 AND arrival_year > 0 GROUP BY ALL)
+SELECT c.port_code, c.arrival_year, c.arrival_month, c.arrivals, coalesce(p.arrivals, 0) AS prev_arrivals,
+  c.arrivals - coalesce(p.arrivals, 0) AS change
+FROM c LEFT JOIN c p ON p.port_code IS NOT DISTINCT FROM c.port_code
+  AND p.arrival_year * 12 + p.arrival_month = c.arrival_year * 12 + c.arrival_month - 1"""
+
+PORT_STATE_FLOW_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+c AS (SELECT port_code, addr_code, count(*) AS records FROM latest
+  WHERE port_code IS NOT NULL AND addr_code IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY port_code ORDER BY records DESC, addr_code COLLATE "binary") AS rank,
+  records / sum(records) OVER (PARTITION BY port_code) AS share FROM c)
+SELECT port_code, CAST(rank AS INTEGER) AS rank, addr_code, records, share FROM r WHERE rank <= 5"""
+
+_FLIGHT = ("CASE WHEN regexp_replace(" + _strip("flight_num") + ", '^0+', '') = '' AND " + _strip("flight_num")
+           + " <> '' THEN '0' ELSE regexp_replace(" + _strip("flight_num") + ", '^0+', '') END")
+
+AIRLINE_FLIGHT_VOLUME_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+f AS (SELECT airline, {_FLIGHT} AS flight, CASE WHEN arrival_date <> {_P} THEN arrival_date END AS d
+  FROM latest WHERE airline IS NOT NULL AND flight_num IS NOT NULL)
+SELECT airline, flight, count(*) AS records, count(DISTINCT d) AS days, min(d) AS first_date, max(d) AS last_date
+FROM f GROUP BY ALL"""
+
+TRAVEL_PARTY_GROUPS_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+f AS (SELECT airline, {_FLIGHT} AS flight, arrival_date, departure_date, addr_code, age FROM latest
+  WHERE airline IS NOT NULL AND flight_num IS NOT NULL AND addr_code IS NOT NULL
+    AND arrival_date <> {_P} AND departure_date <> {_P})
+SELECT airline, flight, arrival_date, departure_date, addr_code, count(*) AS travellers,
+  min(age) AS min_age, max(age) AS max_age FROM f GROUP BY ALL HAVING count(*) >= 2"""
+
+CLEANED_DEMOGRAPHICS_CTE = f"""
+demo AS (
+  SELECT {_title('city')} AS city, {_title('state')} AS state, median_age,
+    CAST(male_population AS INTEGER) AS male_population, CAST(female_population AS INTEGER) AS female_population,
+    CAST(total_population AS INTEGER) AS total_population, CAST(number_veterans AS INTEGER) AS number_veterans,
+    CAST(foreign_born AS INTEGER) AS foreign_born, average_household_size, upper(state_code) AS state_code,
+    race, CAST("count" AS INTEGER) AS "count"
+  FROM city_demographics
+)"""
+
+CLEAN_DEMOGRAPHICS_SQL = f"WITH {CLEANED_DEMOGRAPHICS_CTE} SELECT * FROM demo"
+
+STATE_POPULATION_SUMMARY_SQL = f"""WITH {CLEANED_DEMOGRAPHICS_CTE},
+c AS (SELECT city, state_code, max(total_population) AS t, max(male_population) AS m,
+  max(female_population) AS f, max(number_veterans) AS v, max(foreign_born) AS fb FROM demo GROUP BY ALL)
+SELECT state_code, count(*) AS cities, CAST(sum(t) AS BIGINT) AS total_population,
+  CAST(sum(m) AS BIGINT) AS male_population, CAST(sum(f) AS BIGINT) AS female_population,
+  CAST(sum(v) AS BIGINT) AS number_veterans, CAST(sum(fb) AS BIGINT) AS foreign_born,
+  CASE WHEN sum(t) <> 0 THEN sum(fb) / sum(t) END AS foreign_born_share
+FROM c GROUP BY state_code"""
+
+CLEANED_AIRPORTS_CTE = """
+airports AS (
+  SELECT ident AS identifier, type AS ship_type, name, elevation_ft, iso_country AS country,
+    CASE WHEN iso_region LIKE '%-%' THEN upper(split_part(iso_region, '-', 2)) ELSE iso_region END AS state,
+    municipality, gps_code, local_code, coordinates
+  FROM airport_codes WHERE iso_country = 'US'
+)"""
+
+CLEAN_AIRPORTS_SQL = f"WITH {CLEANED_AIRPORTS_CTE} SELECT * FROM airports"
+
+AIRPORTS_PER_STATE_TYPE_SQL = f"""WITH {CLEANED_AIRPORTS_CTE}
+SELECT state, ship_type, count(*) AS airports, avg(elevation_ft) AS avg_elevation_ft,
+  max(elevation_ft) AS max_elevation_ft FROM airports GROUP BY ALL"""
+
+ARRIVALS_STATE_AIRPORTS_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}, {CLEANED_AIRPORTS_CTE},
+a AS (SELECT addr_code, count(*) AS arrivals FROM cleaned GROUP BY addr_code),
+s AS (SELECT state, count(*) AS n FROM airports WHERE state IS NOT NULL GROUP BY state)
+SELECT a.addr_code, a.arrivals, coalesce(s.n, 0) AS airports FROM a LEFT JOIN s ON s.state = a.addr_code"""
+
+ARRIVALS_STATE_DEMOGRAPHICS_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}, {CLEANED_DEMOGRAPHICS_CTE},
+a AS (SELECT addr_code, count(*) AS arrivals FROM cleaned GROUP BY addr_code),
+c AS (SELECT city, state_code, max(total_population) AS t FROM demo GROUP BY ALL),
+s AS (SELECT state_code, count(*) AS cities, CAST(sum(t) AS BIGINT) AS population FROM c
+  WHERE state_code IS NOT NULL GROUP BY state_code)
+SELECT a.addr_code, a.arrivals, s.cities, s.population FROM a LEFT JOIN s ON s.state_code = a.addr_code"""
+
+CLEANED_TEMPERATURES_CTE = f"""
+temps AS (
+  SELECT {_strict('date', '%Y-%m-%d', '[0-9]{4}-[0-9]{2}-[0-9]{2}')} AS date,
+    CAST(AverageTemperature AS DOUBLE) AS avg, CAST(AverageTemperatureUncertainty AS DOUBLE) AS avg_uncertainty,
+    {_title('City')} AS city, 'United States' AS country, Latitude AS latitude, Longitude AS longitude
+  FROM city_temperatures WHERE Country = 'United States' AND date IS NOT NULL AND City IS NOT NULL
+)"""
+
+CLEAN_TEMPERATURES_SQL = f"WITH {CLEANED_TEMPERATURES_CTE} SELECT * FROM temps"
+
+READINGS_CTE = f"""
+readings AS (
+  SELECT DISTINCT * FROM (
+    SELECT {_strict('date', '%Y-%m-%d', '[0-9]{4}-[0-9]{2}-[0-9]{2}')} AS date,
+      CAST(AverageTemperature AS DOUBLE) AS avg, CAST(AverageTemperatureUncertainty AS DOUBLE) AS avg_uncertainty,
+      {_title('City')} AS city, Country AS country, Latitude AS latitude, Longitude AS longitude
+    FROM city_temperatures WHERE Country IS NOT NULL AND date IS NOT NULL AND City IS NOT NULL)
+  WHERE date <> {_P} AND avg IS NOT NULL
+)"""
+
+TEMPERATURE_MONTHLY_CLIMATOLOGY_SQL = f"""WITH {READINGS_CTE}
+SELECT country, city, latitude, longitude, CAST(month(date) AS INTEGER) AS month, count(*) AS readings,
+  avg(avg) AS mean_temp, avg(avg_uncertainty) AS mean_uncertainty FROM readings GROUP BY ALL"""
+
+TEMPERATURE_DECADE_TREND_SQL = f"""WITH {READINGS_CTE}
+SELECT country, CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade, count(*) AS readings,
+  count(DISTINCT (city, latitude, longitude)) AS series, avg(avg) AS mean_temp FROM readings GROUP BY ALL"""
+
+WARMEST_MONTH_PER_CITY_SQL = f"""WITH {READINGS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY country, city, latitude, longitude, year(date)
+  ORDER BY avg DESC, month(date) ASC) AS rn FROM readings)
+SELECT country, city, latitude, longitude, CAST(year(date) AS INTEGER) AS year,
+  CAST(month(date) AS INTEGER) AS warmest_month, avg AS max_temp FROM r WHERE rn = 1"""
+
+FIRST_ROWS_SQL = f"""WITH {CLEANED_TEMPERATURES_CTE}
+SELECT * FROM temps ORDER BY city COLLATE "binary" ASC NULLS FIRST, date ASC NULLS FIRST,
+  latitude COLLATE "binary" ASC NULLS FIRST, longitude COLLATE "binary" ASC NULLS FIRST,
+  avg ASC NULLS FIRST, avg_uncertainty ASC NULLS FIRST LIMIT 5"""

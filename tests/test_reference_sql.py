@@ -1,0 +1,54 @@
+"""Each job against an independent DuckDB statement of its result, on whole tables."""
+
+import pytest
+
+from portolan import jobs
+from portolan.plans import reference_sql as sql
+from tests.compare import assert_same, duck
+
+CASES = [
+    ("clean_arrivals", jobs.clean_arrivals_job, sql.CLEAN_ARRIVALS_SQL),
+    ("upsert_arrivals", jobs.upserted_arrivals, sql.UPSERT_ARRIVALS_SQL),
+    ("load_label_tables", jobs.load_label_tables, sql.LOAD_LABEL_TABLES_SQL),
+    ("arrivals_by_country_month", jobs.arrivals_by_country_month, sql.ARRIVALS_BY_COUNTRY_MONTH_SQL),
+    ("arrivals_by_port_day", jobs.arrivals_by_port_day, sql.ARRIVALS_BY_PORT_DAY_SQL),
+    ("top_ports_per_month", jobs.top_ports_per_month, sql.TOP_PORTS_PER_MONTH_SQL),
+    ("arrivals_by_state_visa", jobs.arrivals_by_state_visa, sql.ARRIVALS_BY_STATE_VISA_SQL),
+    ("stay_length_by_visa", jobs.stay_length_by_visa, sql.STAY_LENGTH_BY_VISA_SQL),
+    ("overstay_candidates", jobs.overstay_candidates, sql.OVERSTAY_CANDIDATES_SQL),
+    ("age_band_by_citizenship", jobs.age_band_by_citizenship, sql.AGE_BAND_BY_CITIZENSHIP_SQL),
+    ("gender_mix_by_residence", jobs.gender_mix_by_residence, sql.GENDER_MIX_BY_RESIDENCE_SQL),
+    ("arrival_mode_share_by_port", jobs.arrival_mode_share_by_port, sql.ARRIVAL_MODE_SHARE_BY_PORT_SQL),
+    ("port_traffic_rank", jobs.port_traffic_rank, sql.PORT_TRAFFIC_RANK_SQL),
+    ("visa_class_consistency", jobs.visa_class_consistency, sql.VISA_CLASS_CONSISTENCY_SQL),
+    ("residence_citizenship_mismatch", jobs.residence_citizenship_mismatch, sql.RESIDENCE_CITIZENSHIP_MISMATCH_SQL),
+    ("late_record_report", jobs.late_record_report, sql.LATE_RECORD_REPORT_SQL),
+    ("sentinel_date_report", jobs.sentinel_date_report, sql.SENTINEL_DATE_REPORT_SQL),
+    ("quarantine_bad_arrivals", jobs.quarantine_bad_arrivals, sql.QUARANTINE_BAD_ARRIVALS_SQL),
+    ("weekday_arrival_pattern", jobs.weekday_arrival_pattern, sql.WEEKDAY_ARRIVAL_PATTERN_SQL),
+    ("port_month_over_month", jobs.port_month_over_month, sql.PORT_MONTH_OVER_MONTH_SQL),
+    ("port_state_flow", jobs.port_state_flow, sql.PORT_STATE_FLOW_SQL),
+    ("airline_flight_volume", jobs.airline_flight_volume, sql.AIRLINE_FLIGHT_VOLUME_SQL),
+    ("travel_party_groups", jobs.travel_party_groups, sql.TRAVEL_PARTY_GROUPS_SQL),
+    ("clean_demographics", jobs.clean_demographics_job, sql.CLEAN_DEMOGRAPHICS_SQL),
+    ("state_population_summary", jobs.state_population_summary, sql.STATE_POPULATION_SUMMARY_SQL),
+    ("clean_airports", jobs.clean_airports_job, sql.CLEAN_AIRPORTS_SQL),
+    ("airports_per_state_type", jobs.airports_per_state_type, sql.AIRPORTS_PER_STATE_TYPE_SQL),
+    ("arrivals_state_airports", jobs.arrivals_state_airports, sql.ARRIVALS_STATE_AIRPORTS_SQL),
+    ("arrivals_state_demographics", jobs.arrivals_state_demographics, sql.ARRIVALS_STATE_DEMOGRAPHICS_SQL),
+    ("clean_temperatures", jobs.clean_temperatures_job, sql.CLEAN_TEMPERATURES_SQL),
+    ("temperature_monthly_climatology", jobs.temperature_monthly_climatology,
+     sql.TEMPERATURE_MONTHLY_CLIMATOLOGY_SQL),
+    ("temperature_decade_trend", jobs.temperature_decade_trend, sql.TEMPERATURE_DECADE_TREND_SQL),
+    ("warmest_month_per_city", jobs.warmest_month_per_city, sql.WARMEST_MONTH_PER_CITY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, sf001, name, job, statement):
+    assert_same(job(spark, sf001), duck(sf001), statement)
+
+
+@pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, statement):
+    assert_same(job(spark, odd), duck(odd), statement)
