@@ -45,9 +45,13 @@ def upserted_arrivals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def label_set(spark: SparkSession, source: str) -> tuple[DataFrame, bool]:
-    """The cleaned long label frame and whether it is proven small enough to broadcast."""
-    labels = label_sources.load_label_tables(raw(spark, source, "label_sheets"))
-    return labels, labels_are_small(labels)
+    """The cleaned long label frame and whether it is proven small enough to broadcast.
+
+    Cleaning only filters and groups the sheet rows, so the raw sheet's row
+    count (read from Parquet footers) bounds the label set.
+    """
+    sheets = raw(spark, source, "label_sheets")
+    return label_sources.load_label_tables(sheets), labels_are_small(sheets)
 
 
 def cleaned_demographics(spark: SparkSession, source: str) -> DataFrame:

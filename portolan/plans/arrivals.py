@@ -132,7 +132,10 @@ def loadable_arrivals(raw: DataFrame, labels: DataFrame, labels_bounded: bool) -
 
 
 def labels_are_small(labels: DataFrame) -> bool:
-    """Prove the label set small enough to broadcast (one bounded count)."""
+    """Prove a label set (or the sheet it is derived from) small enough to broadcast.
+
+    One count that reads at most ``MAX_BROADCAST_ROWS + 1`` rows.
+    """
     return has_at_most(labels, MAX_BROADCAST_ROWS)
 
 

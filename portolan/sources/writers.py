@@ -19,7 +19,7 @@ def write_csv_with_header(df: DataFrame, out: str, sep: str = ",", mode: str = "
     """Delimited text with a header row; fields holding the delimiter, a quote or a line break
     are quoted with inner quotes doubled; nulls are empty fields."""
     (df.write.mode(mode).option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", "").csv(out))
+     .option("nullValue", "").csv(out))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
