@@ -183,14 +183,16 @@ u AS (UNPIVOT cleaned ON arrival_date, departure_date, log_date, date_allowed_st
 SELECT column_name, count(*) FILTER (WHERE d = {_P}) AS sentinels, min(d) FILTER (WHERE d <> {_P}) AS earliest,
   max(d) FILTER (WHERE d <> {_P}) AS latest, count(*) AS rows FROM u GROUP BY column_name"""
 
-QUARANTINE_BAD_ARRIVALS_SQL = f"""WITH {LABELS_CTE},
+QUARANTINE_RULES_CTE = f"""
 ports AS (SELECT code FROM labels WHERE table_name = 'port_code'),
 r AS (SELECT a.*, CASE
     WHEN a.cicid IS NULL OR isnan(a.cicid) THEN 'missing_cicid'
     WHEN a.arrdate IS NULL OR isnan(a.arrdate) OR NOT (a.arrdate > -103099 AND a.arrdate < 106752) THEN 'bad_arrival_date'
     WHEN a.i94port IS NULL OR a.i94port NOT IN (SELECT code FROM ports) THEN 'unknown_port'
     WHEN a.depdate IS NOT NULL AND a.depdate < a.arrdate THEN 'departure_before_arrival' END AS reason
-  FROM arrival_records a)
+  FROM arrival_records a)"""
+
+QUARANTINE_BAD_ARRIVALS_SQL = f"""WITH {LABELS_CTE}, {QUARANTINE_RULES_CTE}
 SELECT cicid, i94port, arrdate, depdate, dtadfile, reason FROM r WHERE reason IS NOT NULL"""
 
 WEEKDAY_ARRIVAL_PATTERN_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
@@ -315,3 +317,210 @@ FIRST_ROWS_SQL = f"""WITH {CLEANED_TEMPERATURES_CTE}
 SELECT * FROM temps ORDER BY city COLLATE "binary" ASC NULLS FIRST, date ASC NULLS FIRST,
   latitude COLLATE "binary" ASC NULLS FIRST, longitude COLLATE "binary" ASC NULLS FIRST,
   avg ASC NULLS FIRST, avg_uncertainty ASC NULLS FIRST LIMIT 5"""
+
+_RAW_ARRIVAL_COLUMNS = (
+    ("cicid", True), ("i94yr", True), ("i94mon", True), ("i94cit", True), ("i94res", True), ("i94port", False),
+    ("arrdate", True), ("i94mode", True), ("i94addr", False), ("depdate", True), ("i94bir", True),
+    ("i94visa", True), ("count", True), ("dtadfile", False), ("visapost", False), ("occup", False),
+    ("entdepa", False), ("entdepd", False), ("entdepu", False), ("matflag", False), ("biryear", True),
+    ("dtaddto", False), ("gender", False), ("insnum", False), ("airline", False), ("admnum", True),
+    ("fltno", False), ("visatype", False))
+
+
+def _present(col: str, numeric: bool) -> str:
+    return f'("{col}" IS NOT NULL AND NOT isnan("{col}"))' if numeric else f'("{col}" IS NOT NULL)'
+
+
+COLUMN_PRESENCE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_present(c, n)}) AS present,
+  count(*) FILTER (WHERE NOT {_present(c, n)}) AS missing, count(*) AS rows FROM arrival_records"""
+    for c, n in _RAW_ARRIVAL_COLUMNS)
+
+NUMERIC_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+  quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT CASE WHEN NOT isnan("{c}") THEN "{c}" END AS v FROM arrival_records)"""
+    for c, n in _RAW_ARRIVAL_COLUMNS if n)
+
+SPARSE_ROW_FILTER_SQL = "SELECT * FROM arrival_records WHERE (" + " + ".join(
+    f"CAST({_present(c, n)} AS INTEGER)" for c, n in _RAW_ARRIVAL_COLUMNS) + ") >= 5"
+
+INPUT_ROW_COUNTS_SQL = """
+SELECT 'arrival_records' AS table_name, count(*) AS rows, 28 AS columns FROM arrival_records
+UNION ALL SELECT 'city_demographics', count(*), 12 FROM city_demographics
+UNION ALL SELECT 'airport_codes', count(*), 12 FROM airport_codes
+UNION ALL SELECT 'city_temperatures', count(*), 7 FROM city_temperatures
+UNION ALL SELECT 'label_sheets', count(*), 3 FROM label_sheets
+UNION ALL SELECT 'format_lines', count(*), 3 FROM format_lines"""
+
+KEY_UNIQUENESS_REPORT_SQL = f"""
+WITH a AS (SELECT CASE WHEN cicid IS NOT NULL AND NOT isnan(cicid) THEN CAST(CAST(trunc(cicid) AS BIGINT) AS VARCHAR) END AS k,
+    cicid IS NULL OR isnan(cicid) AS is_null FROM arrival_records),
+b AS (SELECT ident AS k, ident IS NULL AS is_null FROM airport_codes),
+c AS (SELECT CASE WHEN code IS NOT NULL THEN concat_ws('|', sheet, {_strip('code')}) END AS k, code IS NULL AS is_null
+  FROM label_sheets)
+SELECT 'arrival_records' AS table_name, k AS key_value, count(*) AS occurrences FROM a GROUP BY k, is_null
+  HAVING is_null OR count(*) > 1
+UNION ALL SELECT 'airport_codes', k, count(*) FROM b GROUP BY k, is_null HAVING is_null OR count(*) > 1
+UNION ALL SELECT 'label_sheets', k, count(*) FROM c GROUP BY k, is_null HAVING is_null OR count(*) > 1"""
+
+LOAD_RECONCILIATION_SQL = f"""WITH {LATEST_ARRIVALS_CTE}, {LABELS_CTE}, {QUARANTINE_RULES_CTE},
+q AS (SELECT count(*) AS n FROM r WHERE reason IS NOT NULL)
+SELECT (SELECT count(*) FROM arrival_records) AS raw_rows,
+  (SELECT count(*) FROM arrival_records WHERE cicid IS NULL OR isnan(cicid)) AS missing_cicid,
+  (SELECT count(*) FROM arrival_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM arrival_records)) AS exact_repeats,
+  (SELECT count(*) FROM cleaned) AS cleaned_rows, (SELECT count(*) FROM latest) AS unique_records,
+  (SELECT n FROM q) AS quarantined_rows"""
+
+_CODED = (("addr_code", "address_code"), ("port_code", "port_code"),
+          ("citizenship_code", "country_residence_code"), ("residence_code", "country_residence_code"),
+          ("arrival_mode", "flight_mode"), ("visa_type", "visatype"), ("arrival_flag", "flag_meaning"),
+          ("departure_flag", "flag_meaning"), ("match_flag", "flag_meaning"))
+
+_CODED_VALUES = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS table_name, CAST({c} AS VARCHAR) AS code FROM cleaned" for c, t in _CODED)
+
+UNLABELED_CODES_REPORT_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}, {LABELS_CTE},
+v AS ({_CODED_VALUES})
+SELECT v.column_name, v.code, count(*) AS rows FROM v
+WHERE v.code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM labels l WHERE l.table_name = v.table_name AND l.code = v.code)
+GROUP BY ALL"""
+
+STAR_ARRIVALS_MODEL_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}, {LABELS_CTE},
+s AS (SELECT c.*, coalesce(st.code, '99') AS state_code FROM cleaned c
+  LEFT JOIN labels st ON st.table_name = 'address_code' AND st.code = c.addr_code)
+SELECT s.cicid, s.arrival_date, s.port_code, p.label AS port_name, ci.label AS citizenship_country,
+  re.label AS residence_country, m.label AS mode_name, v.label AS visa_category, fa.label AS arrival_flag_text,
+  fd.label AS departure_flag_text, fm.label AS match_flag_text, s.state_code, sn.label AS state_name
+FROM s
+LEFT JOIN labels p ON p.table_name = 'port_code' AND p.code = s.port_code
+LEFT JOIN labels ci ON ci.table_name = 'country_residence_code' AND CAST(ci.code AS INTEGER) = s.citizenship_code
+LEFT JOIN labels re ON re.table_name = 'country_residence_code' AND CAST(re.code AS INTEGER) = s.residence_code
+LEFT JOIN labels m ON m.table_name = 'flight_mode' AND CAST(m.code AS INTEGER) = s.arrival_mode
+LEFT JOIN labels v ON v.table_name = 'visatype' AND CAST(v.code AS INTEGER) = s.visa_type
+LEFT JOIN labels fa ON fa.table_name = 'flag_meaning' AND fa.code = s.arrival_flag
+LEFT JOIN labels fd ON fd.table_name = 'flag_meaning' AND fd.code = s.departure_flag
+LEFT JOIN labels fm ON fm.table_name = 'flag_meaning' AND fm.code = s.match_flag
+LEFT JOIN labels sn ON sn.table_name = 'address_code' AND sn.code = s.state_code"""
+
+TRAVELLERS_PRESENT_DAILY_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
+a AS (SELECT arrival_date AS day, count(*) AS n FROM latest WHERE arrival_date <> {_P} GROUP BY 1),
+d AS (SELECT departure_date AS day, count(*) AS n FROM latest WHERE arrival_date <> {_P}
+  AND departure_date <> {_P} AND departure_date >= arrival_date GROUP BY 1),
+span AS (SELECT min(day) AS lo, greatest(max(day), (SELECT max(day) FROM d)) AS hi FROM a),
+days AS (SELECT CAST(g AS DATE) AS day FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) t(g))
+SELECT days.day, coalesce(a.n, 0) AS arrivals, coalesce(d.n, 0) AS departures,
+  CAST(sum(coalesce(a.n, 0) - coalesce(d.n, 0)) OVER (ORDER BY days.day) AS BIGINT) AS present
+FROM days LEFT JOIN a ON a.day = days.day LEFT JOIN d ON d.day = days.day"""
+
+CITY_CLIMATE_DEMOGRAPHICS_SQL = f"""WITH {CLEANED_DEMOGRAPHICS_CTE}, {CLEANED_TEMPERATURES_CTE},
+c AS (SELECT city, state_code, max(total_population) AS total_population FROM demo GROUP BY ALL),
+t AS (SELECT city, avg(avg) AS avg_temperature, count(*) AS readings FROM temps
+  WHERE avg IS NOT NULL AND date <> {_P} GROUP BY city)
+SELECT c.city, c.state_code, c.total_population, t.avg_temperature, coalesce(t.readings, 0) AS readings
+FROM c LEFT JOIN t ON t.city = c.city"""
+
+ARRIVALS_VS_DESTINATION_CLIMATE_SQL = f"""WITH {LATEST_ARRIVALS_CTE}, {CLEANED_DEMOGRAPHICS_CTE}, {READINGS_CTE},
+clim AS (SELECT city, latitude, longitude, month(date) AS month, avg(avg) AS mean_temp FROM readings
+  WHERE country = 'United States' GROUP BY ALL),
+sc AS (SELECT DISTINCT state_code, city FROM demo WHERE state_code IS NOT NULL AND city IS NOT NULL),
+sm AS (SELECT sc.state_code, clim.month, avg(clim.mean_temp) AS state_mean_temp FROM sc JOIN clim ON clim.city = sc.city
+  GROUP BY ALL),
+a AS (SELECT addr_code, arrival_month, count(*) AS arrivals FROM latest
+  WHERE arrival_month BETWEEN 1 AND 12 AND addr_code IS NOT NULL GROUP BY ALL)
+SELECT a.addr_code, a.arrival_month, a.arrivals, sm.state_mean_temp FROM a
+LEFT JOIN sm ON sm.state_code = a.addr_code AND sm.month = a.arrival_month"""
+
+CITY_NAME_CONFLICTS_SQL = f"""WITH {CLEANED_DEMOGRAPHICS_CTE}, {CLEANED_TEMPERATURES_CTE},
+s AS (SELECT city, count(DISTINCT state_code) AS states FROM demo WHERE city IS NOT NULL GROUP BY city),
+t AS (SELECT city, count(DISTINCT (latitude, longitude)) AS series FROM temps WHERE city IS NOT NULL GROUP BY city)
+SELECT coalesce(s.city, t.city) AS city, coalesce(s.states, 0) AS states, coalesce(t.series, 0) AS series
+FROM s FULL JOIN t ON s.city = t.city WHERE coalesce(s.states, 0) > 1 OR coalesce(t.series, 0) > 1"""
+
+FOREIGN_BORN_SHARE_BY_CITY_SQL = f"""WITH {CLEANED_DEMOGRAPHICS_CTE},
+c AS (SELECT city, state_code, max(foreign_born) AS foreign_born, max(total_population) AS total_population
+  FROM demo GROUP BY ALL),
+k AS (SELECT *, foreign_born / total_population AS share FROM c WHERE city IS NOT NULL AND state_code IS NOT NULL
+  AND foreign_born IS NOT NULL AND total_population > 0)
+SELECT city, state_code, foreign_born, total_population, share,
+  CAST(rank() OVER (PARTITION BY state_code ORDER BY share DESC) AS INTEGER) AS rank_in_state FROM k"""
+
+RACE_COUNTS_PIVOT_SQL = f"""WITH {CLEANED_DEMOGRAPHICS_CTE},
+g AS (SELECT city, state_code, race, max("count") AS n FROM demo WHERE race IS NOT NULL AND "count" IS NOT NULL
+  GROUP BY ALL)
+SELECT city, state_code, map_from_entries(list((race, n))) AS groups,
+  arg_min(race, (-n, race)) AS largest_group FROM g GROUP BY city, state_code"""
+
+DEMOGRAPHIC_CONSISTENCY_CHECK_SQL = f"""WITH {CLEANED_DEMOGRAPHICS_CTE},
+c AS (SELECT city, state_code, count(*) AS rows,
+  bool_or(male_population IS NOT NULL AND female_population IS NOT NULL AND total_population IS NOT NULL
+    AND male_population + female_population <> total_population) AS mismatch,
+  greatest(count(DISTINCT median_age), count(DISTINCT male_population), count(DISTINCT female_population),
+    count(DISTINCT total_population), count(DISTINCT number_veterans), count(DISTINCT foreign_born),
+    count(DISTINCT average_household_size)) AS d
+  FROM demo GROUP BY city, state_code)
+SELECT city, state_code, 'sum_mismatch' AS issue, rows FROM c WHERE mismatch
+UNION ALL SELECT city, state_code, 'measure_conflict', rows FROM c WHERE d > 1"""
+
+TEMPERATURE_ANOMALY_SQL = f"""WITH {READINGS_CTE},
+b AS (SELECT country, city, latitude, longitude, month(date) AS m, avg(avg) AS base FROM readings
+  WHERE date BETWEEN DATE '1951-01-01' AND DATE '1980-12-31' GROUP BY ALL)
+SELECT r.country, r.city, r.latitude, r.longitude, r.date, r.avg, r.avg - b.base AS anomaly
+FROM readings r LEFT JOIN b ON b.country = r.country AND b.city = r.city AND b.latitude = r.latitude
+  AND b.longitude = r.longitude AND b.m = month(r.date)"""
+
+TEMPERATURE_GAP_FILL_SQL = f"""WITH {READINGS_CTE},
+m AS (SELECT country, city, latitude, longitude, year(date) * 12 + month(date) - 1 AS t, avg(avg) AS reading
+  FROM readings GROUP BY ALL),
+span AS (SELECT country, city, latitude, longitude, min(t) AS lo, max(t) AS hi FROM m GROUP BY ALL),
+grid AS (SELECT country, city, latitude, longitude, unnest(range(lo, hi + 1)) AS t FROM span),
+j AS (SELECT g.*, m.reading,
+  (SELECT max(t) FROM m p WHERE p.country = g.country AND p.city = g.city AND p.latitude = g.latitude
+     AND p.longitude = g.longitude AND p.t <= g.t) AS bt,
+  (SELECT min(t) FROM m n WHERE n.country = g.country AND n.city = g.city AND n.latitude = g.latitude
+     AND n.longitude = g.longitude AND n.t >= g.t) AS at
+  FROM grid g LEFT JOIN m USING (country, city, latitude, longitude, t))
+SELECT j.country, j.city, j.latitude, j.longitude, make_date(CAST(j.t // 12 AS INTEGER), CAST(j.t % 12 + 1 AS INTEGER), 1) AS date,
+  coalesce(j.reading, b.reading + (a.reading - b.reading) * (j.t - j.bt) / (j.at - j.bt)) AS avg,
+  j.reading IS NULL AS filled
+FROM j JOIN m b ON b.country = j.country AND b.city = j.city AND b.latitude = j.latitude AND b.longitude = j.longitude AND b.t = j.bt
+JOIN m a ON a.country = j.country AND a.city = j.city AND a.latitude = j.latitude AND a.longitude = j.longitude AND a.t = j.at"""
+
+STREAM_ARRIVALS_PORT_DAY_COUNTS_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}
+SELECT port_code, arrival_date, count(*) AS arrivals FROM cleaned GROUP BY ALL"""
+
+STREAM_DROP_REPEATS_SQL = f"WITH {CLEANED_ARRIVALS_CTE} SELECT DISTINCT * FROM cleaned"
+
+STREAM_TEMPERATURE_PARTITIONS_SQL = """SELECT Country AS country, count(*) AS rows FROM city_temperatures
+WHERE Country IS NOT NULL AND date IS NOT NULL AND City IS NOT NULL GROUP BY Country"""
+
+PARTITION_TEMPERATURES_BY_COUNTRY_SQL = """SELECT Country AS country, count(*) AS rows FROM city_temperatures
+GROUP BY Country"""
+
+ARRIVALS_PER_MONTH_PARTITION_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}
+SELECT arrival_year, arrival_month, count(*) AS rows FROM cleaned GROUP BY ALL"""
+
+APPENDED_TWICE_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}
+SELECT * FROM cleaned UNION ALL SELECT * FROM cleaned"""
+
+AIRPORT_SURROGATE_IDS_SQL = f"""WITH {CLEANED_AIRPORTS_CTE}
+SELECT identifier, row_number() OVER (ORDER BY identifier COLLATE "binary") AS id FROM airports"""
+
+STREAM_VALIDATE_ARRIVALS_SQL = f"""WITH {LABELS_CTE}, {QUARANTINE_RULES_CTE}
+SELECT coalesce(reason, 'valid') AS reason, count(*) AS rows FROM r GROUP BY 1"""
+
+WAREHOUSE_ROW_COUNTS_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}, {LABELS_CTE}, {CLEANED_DEMOGRAPHICS_CTE},
+{CLEANED_AIRPORTS_CTE}, {CLEANED_TEMPERATURES_CTE}
+SELECT 'immigration' AS table_name, count(*) AS rows FROM cleaned
+UNION ALL SELECT 'demographic', count(*) FROM demo
+UNION ALL SELECT 'airport_code', count(*) FROM airports
+UNION ALL SELECT 'global_temperature', count(*) FROM temps
+UNION ALL SELECT t.name, (SELECT count(*) FROM labels WHERE table_name = t.name)
+FROM (VALUES ('address_code'), ('port_code'), ('country_residence_code'), ('flight_mode'), ('visatype'),
+  ('flag_meaning')) t(name)"""
+
+ARRIVALS_PER_STATE_NAME_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}, {LABELS_CTE},
+s AS (SELECT coalesce(st.code, '99') AS state_code FROM cleaned c
+  LEFT JOIN labels st ON st.table_name = 'address_code' AND st.code = c.addr_code)
+SELECT s.state_code, sn.label AS state_name, count(*) AS arrivals FROM s
+LEFT JOIN labels sn ON sn.table_name = 'address_code' AND sn.code = s.state_code GROUP BY ALL"""

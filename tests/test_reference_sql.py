@@ -41,6 +41,37 @@ CASES = [
      sql.TEMPERATURE_MONTHLY_CLIMATOLOGY_SQL),
     ("temperature_decade_trend", jobs.temperature_decade_trend, sql.TEMPERATURE_DECADE_TREND_SQL),
     ("warmest_month_per_city", jobs.warmest_month_per_city, sql.WARMEST_MONTH_PER_CITY_SQL),
+    ("first_rows", jobs.first_rows, sql.FIRST_ROWS_SQL),
+    ("column_presence_profile", jobs.column_presence_profile, sql.COLUMN_PRESENCE_PROFILE_SQL),
+    ("numeric_profile", jobs.numeric_profile, sql.NUMERIC_PROFILE_SQL),
+    ("sparse_row_filter", jobs.sparse_row_filter, sql.SPARSE_ROW_FILTER_SQL),
+    ("input_row_counts", jobs.input_row_counts, sql.INPUT_ROW_COUNTS_SQL),
+    ("key_uniqueness_report", jobs.key_uniqueness_report, sql.KEY_UNIQUENESS_REPORT_SQL),
+    ("load_reconciliation", jobs.load_reconciliation, sql.LOAD_RECONCILIATION_SQL),
+    ("unlabeled_codes_report", jobs.unlabeled_codes_report, sql.UNLABELED_CODES_REPORT_SQL),
+    ("star_arrivals_model", jobs.star_arrivals_model, sql.STAR_ARRIVALS_MODEL_SQL),
+    ("travellers_present_daily", jobs.travellers_present_daily, sql.TRAVELLERS_PRESENT_DAILY_SQL),
+    ("city_climate_demographics", jobs.city_climate_demographics, sql.CITY_CLIMATE_DEMOGRAPHICS_SQL),
+    ("arrivals_vs_destination_climate", jobs.arrivals_vs_destination_climate,
+     sql.ARRIVALS_VS_DESTINATION_CLIMATE_SQL),
+    ("city_name_conflicts", jobs.city_name_conflicts, sql.CITY_NAME_CONFLICTS_SQL),
+    ("foreign_born_share_by_city", jobs.foreign_born_share_by_city, sql.FOREIGN_BORN_SHARE_BY_CITY_SQL),
+    ("race_counts_pivot", jobs.race_counts_pivot, sql.RACE_COUNTS_PIVOT_SQL),
+    ("demographic_consistency_check", jobs.demographic_consistency_check, sql.DEMOGRAPHIC_CONSISTENCY_CHECK_SQL),
+    ("temperature_anomaly", jobs.temperature_anomaly, sql.TEMPERATURE_ANOMALY_SQL),
+    ("temperature_gap_fill", jobs.temperature_gap_fill, sql.TEMPERATURE_GAP_FILL_SQL),
+    ("assign_surrogate_ids", jobs.assign_surrogate_ids, sql.AIRPORT_SURROGATE_IDS_SQL),
+    ("partition_temperatures_by_country", jobs.partition_temperatures_by_country,
+     sql.PARTITION_TEMPERATURES_BY_COUNTRY_SQL),
+    ("partitioned_arrivals_export", jobs.partitioned_arrivals_export, sql.ARRIVALS_PER_MONTH_PARTITION_SQL),
+    ("append_arrivals_table", jobs.append_arrivals_table, sql.APPENDED_TWICE_SQL),
+    ("stream_arrivals_port_day_counts", jobs.stream_arrivals_port_day_counts,
+     sql.STREAM_ARRIVALS_PORT_DAY_COUNTS_SQL),
+    ("stream_drop_repeats", jobs.stream_drop_repeats, sql.STREAM_DROP_REPEATS_SQL),
+    ("stream_validate_arrivals", jobs.stream_validate_arrivals, sql.STREAM_VALIDATE_ARRIVALS_SQL),
+    ("stream_temperature_partitions", jobs.stream_temperature_partitions, sql.STREAM_TEMPERATURE_PARTITIONS_SQL),
+    ("full_warehouse_load", jobs.full_warehouse_load, sql.WAREHOUSE_ROW_COUNTS_SQL),
+    ("custom_warehouse_query", jobs.custom_warehouse_query, sql.ARRIVALS_PER_STATE_NAME_SQL),
 ]
 
 
