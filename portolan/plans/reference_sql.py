@@ -524,3 +524,89 @@ s AS (SELECT coalesce(st.code, '99') AS state_code FROM cleaned c
   LEFT JOIN labels st ON st.table_name = 'address_code' AND st.code = c.addr_code)
 SELECT s.state_code, sn.label AS state_name, count(*) AS arrivals FROM s
 LEFT JOIN labels sn ON sn.table_name = 'address_code' AND sn.code = s.state_code GROUP BY ALL"""
+
+# A line-by-line walk over each format file: block and comment state carried from line to line.
+_UNQUOTED = "regexp_replace(text, '''(?:[^'']|'''')*''', '', 'g')"
+_LAST = "(length({s}) - strpos(reverse({s}), '{r}') - 1)"
+_FORMAT_WALK_CTE = f"""
+lines AS (
+  SELECT file, line_no, text, uq,
+    row_number() OVER (PARTITION BY file ORDER BY line_no) AS rn,
+    regexp_extract(text, '^\\s*value\\s+(\\$?\\w+)', 1) AS start_name,
+    contains(uq, ';') AS semi,
+    contains(uq, '*/') AS closes,
+    contains(uq, '/*') AND (NOT contains(uq, '*/') OR {_LAST.format(s='uq', r='*/')} > {_LAST.format(s='uq', r='/*')})
+      AS opens
+  FROM (SELECT *, {_UNQUOTED} AS uq FROM format_lines)
+),
+walk AS (
+  SELECT file, rn, line_no, text,
+    CASE WHEN start_name <> '' THEN lower(start_name) END AS block,
+    start_name <> '' AS in_block_after,
+    CASE WHEN start_name <> '' THEN lower(start_name) END AS name_after,
+    CASE WHEN opens THEN line_no END AS comment_id,
+    opens AS in_comment_after, CASE WHEN opens THEN line_no END AS cid_after
+  FROM lines WHERE rn = 1
+  UNION ALL
+  SELECT l.file, l.rn, l.line_no, l.text,
+    CASE WHEN w.in_block_after THEN w.name_after WHEN l.start_name <> '' THEN lower(l.start_name) END,
+    CASE WHEN w.in_block_after THEN NOT l.semi ELSE l.start_name <> '' END,
+    CASE WHEN w.in_block_after THEN w.name_after WHEN l.start_name <> '' THEN lower(l.start_name) END,
+    CASE WHEN w.in_comment_after THEN w.cid_after WHEN l.opens THEN l.line_no END,
+    CASE WHEN w.in_comment_after THEN NOT l.closes ELSE l.opens END,
+    CASE WHEN w.in_comment_after THEN w.cid_after WHEN l.opens THEN l.line_no END
+  FROM walk w JOIN lines l ON l.file = w.file AND l.rn = w.rn + 1
+),
+visa_comments AS (
+  SELECT file, comment_id FROM walk WHERE comment_id IS NOT NULL GROUP BY ALL
+  HAVING bool_or(contains(upper(text), 'I94VISA'))
+),
+entries AS (
+  SELECT file, block AS format_name, line_no,
+    {_strip("coalesce(nullif(regexp_extract(text, '^\\s*(?:''((?:[^'']|'''')*)''|(\\d+))[ \\t]*=[ \\t]*''((?:[^'']|'''')*)''', 2), ''), regexp_extract(text, '^\\s*(?:''((?:[^'']|'''')*)''|(\\d+))[ \\t]*=[ \\t]*''((?:[^'']|'''')*)''', 1))")} AS code,
+    {_strip("replace(regexp_extract(text, '^\\s*(?:''((?:[^'']|'''')*)''|(\\d+))[ \\t]*=[ \\t]*''((?:[^'']|'''')*)''', 3), '''''', '''')")} AS label
+  FROM walk WHERE block IS NOT NULL
+    AND regexp_matches(text, '^\\s*(?:''((?:[^'']|'''')*)''|(\\d+))[ \\t]*=[ \\t]*''((?:[^'']|'''')*)''')
+  UNION ALL
+  SELECT w.file, 'i94visa', w.line_no, regexp_extract(w.text, '^\\s*(\\d+)[ \\t]*=[ \\t]*(.*\\S)\\s*$', 1),
+    {_strip("regexp_extract(w.text, '^\\s*(\\d+)[ \\t]*=[ \\t]*(.*\\S)\\s*$', 2)")}
+  FROM walk w JOIN visa_comments v ON v.file = w.file AND v.comment_id = w.comment_id
+  WHERE w.block IS NULL AND regexp_matches(w.text, '^\\s*(\\d+)[ \\t]*=[ \\t]*(.*\\S)\\s*$')
+),
+parsed AS (
+  SELECT file, format_name, code, arg_max(label, line_no) AS label, CAST(max(line_no) AS INTEGER) AS line_no
+  FROM entries GROUP BY file, format_name, code
+)"""
+
+PARSE_FORMAT_LABELS_SQL = f"WITH RECURSIVE {_FORMAT_WALK_CTE} SELECT * FROM parsed"
+
+LABEL_REVISION_DIFF_SQL = f"""WITH RECURSIVE {_FORMAT_WALK_CTE}, {LABELS_CTE},
+text_routed AS (
+  SELECT CASE format_name WHEN 'i94cntyl' THEN 'country_residence_code' WHEN '$i94prtl' THEN 'port_code'
+    WHEN 'i94model' THEN 'flight_mode' WHEN 'i94addrl' THEN 'address_code' WHEN 'i94visa' THEN 'visatype'
+    WHEN '$flagl' THEN 'flag_meaning' END AS table_name, code, label, line_no FROM parsed
+),
+text_coded AS (
+  SELECT table_name,
+    CASE WHEN table_name IN {_NUMERIC_TABLES} THEN
+      CASE WHEN TRY_CAST(code AS DOUBLE) IS NOT NULL AND TRY_CAST(code AS DOUBLE) = floor(TRY_CAST(code AS DOUBLE))
+      THEN CAST(TRY_CAST(TRY_CAST(code AS DOUBLE) AS BIGINT) AS VARCHAR) END
+    ELSE code END AS code, label, line_no
+  FROM text_routed WHERE table_name IS NOT NULL
+),
+text_labels AS (SELECT table_name, code, arg_max(label, line_no) AS label FROM text_coded WHERE code IS NOT NULL
+  GROUP BY ALL)
+SELECT coalesce(w.table_name, t.table_name) AS table_name, coalesce(w.code, t.code) AS code,
+  CASE WHEN w.code IS NULL THEN 'added' WHEN t.code IS NULL THEN 'removed' ELSE 'changed' END AS status,
+  w.label AS workbook_label, t.label AS text_label
+FROM labels w FULL JOIN text_labels t ON w.table_name = t.table_name AND w.code = t.code
+WHERE w.code IS NULL OR t.code IS NULL OR w.label IS DISTINCT FROM t.label"""
+
+REQUIRED_COLUMNS_CHECK_SQL = """
+WITH req(table_name, column_name) AS (VALUES ('arrival_records', 'cicid'), ('city_demographics', 'city'),
+  ('city_demographics', 'state'), ('city_demographics', 'state_code'), ('airport_codes', 'iso_country'),
+  ('airport_codes', 'iso_region'), ('city_temperatures', 'Country'), ('city_temperatures', 'date'),
+  ('city_temperatures', 'City')),
+cols AS (SELECT table_name, column_name FROM information_schema.columns)
+SELECT r.table_name, r.column_name, EXISTS (SELECT 1 FROM cols c WHERE c.table_name = r.table_name
+  AND c.column_name = r.column_name) AS present FROM req r"""

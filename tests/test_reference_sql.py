@@ -72,6 +72,13 @@ CASES = [
     ("stream_temperature_partitions", jobs.stream_temperature_partitions, sql.STREAM_TEMPERATURE_PARTITIONS_SQL),
     ("full_warehouse_load", jobs.full_warehouse_load, sql.WAREHOUSE_ROW_COUNTS_SQL),
     ("custom_warehouse_query", jobs.custom_warehouse_query, sql.ARRIVALS_PER_STATE_NAME_SQL),
+    ("parse_format_labels", jobs.parse_format_labels, sql.PARSE_FORMAT_LABELS_SQL),
+    ("label_revision_diff", jobs.label_revision_diff, sql.LABEL_REVISION_DIFF_SQL),
+    ("required_columns_check", jobs.required_columns_check, sql.REQUIRED_COLUMNS_CHECK_SQL),
+    ("export_csv_with_header", jobs.export_csv_with_header, sql.CLEAN_AIRPORTS_SQL),
+    ("incremental_month_load", jobs.incremental_month_load, sql.ARRIVALS_PER_MONTH_PARTITION_SQL),
+    ("resume_full_load", jobs.resume_full_load, sql.WAREHOUSE_ROW_COUNTS_SQL),
+    ("stream_upsert_arrivals", jobs.stream_upsert_arrivals, sql.UPSERT_ARRIVALS_SQL),
 ]
 
 
