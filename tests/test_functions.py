@@ -99,3 +99,21 @@ def test_filters_are_exact(spark):
     else:
         raise AssertionError("a filter on a missing column must fail")
     assert df.select(F.lit(1)).count() == 4
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import random
+
+    from portolan.operators.quantiles import exact_quantiles
+    rng = random.Random(4)
+    rows = [("a", float(rng.randint(0, 20))) for _ in range(300)] + [("b", 5.0)] * 50 + [("c", None), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], 3).collect()}
+    for g in ("a", "b", "d"):
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        for q in (0.0, 0.25, 0.5, 0.9, 1.0):
+            pos = q * (len(vals) - 1)
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            want = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+            assert math.isclose(got[(g, q)], want), (g, q)
+    assert not any(k[0] == "c" for k in got)
