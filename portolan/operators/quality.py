@@ -86,3 +86,15 @@ def first_failing_rule(rules: Sequence[tuple[str, Column]]) -> Column:
     for name, failed in reversed(rules):
         expr = F.when(failed, F.lit(name)) if expr is None else F.when(failed, F.lit(name)).otherwise(expr)
     return expr
+
+
+def rows_with_parent(child: DataFrame, child_col: str, parents: DataFrame, parent_col: str) -> DataFrame:
+    """Child rows whose non-null key has a parent (a left semi join; parents are de-duplicated by it)."""
+    keyed = parents.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    return child.join(keyed, child[child_col] == keyed["_parent_key"], "left_semi")
+
+
+def orphan_rows(child: DataFrame, child_col: str, parents: DataFrame, parent_col: str) -> DataFrame:
+    """Child rows with a non-null key that no parent holds (a left anti join); null keys are not orphans."""
+    keyed = parents.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    return child.where(F.col(child_col).isNotNull()).join(keyed, child[child_col] == keyed["_parent_key"], "left_anti")
