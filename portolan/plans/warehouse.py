@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,8 +165,9 @@ class FullLoad:
         self.progress_path = f"{warehouse.root}/_progress"
 
     def finished_steps(self) -> set[str]:
+        """Steps recorded as finished; each step records itself in its own folder."""
         try:
-            done = self.spark.read.schema("step string").json(self.progress_path)
+            done = self.spark.read.schema("step string").json(f"{self.progress_path}/*")
             return {r["step"] for r in done.collect()}
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -173,7 +175,8 @@ class FullLoad:
             raise
 
     def _record(self, step: str) -> None:
-        self.spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("append").json(self.progress_path)
+        (self.spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("overwrite")
+         .json(f"{self.progress_path}/{step}"))
 
     def _load(self, name: str) -> None:
         df = self.sources[name]()
@@ -186,15 +189,19 @@ class FullLoad:
             self.wh.replace_with_ids(table_name, label_rows(labels, table_name))
 
     def _verify_ids(self) -> None:
-        for table in WAREHOUSE_TABLES:
-            if not table.surrogate_id:
-                continue
-            df = self.wh.table(table.name)
-            stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("d"),
-                           F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-            ok = stats["n"] == 0 or (stats["n"] == stats["d"] and stats["lo"] == 1 and stats["hi"] == stats["n"])
+        """Check in one job that every id table numbers its rows 1..n; renumber any that does not."""
+        id_tables = [t for t in WAREHOUSE_TABLES if t.surrogate_id]
+        stats = None
+        for table in id_tables:
+            part = self.wh.table(table.name).agg(
+                F.lit(table.name).alias("table_name"), F.count(F.lit(1)).alias("n"),
+                F.count_distinct("id").alias("d"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+            stats = part if stats is None else stats.unionByName(part)
+        for row in stats.collect():
+            ok = row["n"] == 0 or (row["n"] == row["d"] and row["lo"] == 1 and row["hi"] == row["n"])
             if not ok:
-                self.wh.replace_with_ids(table.name, df.drop("id").checkpoint(eager=True))
+                df = self.wh.table(row["table_name"])
+                self.wh.replace_with_ids(row["table_name"], df.drop("id").checkpoint(eager=True))
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         done = self.finished_steps()
@@ -211,16 +218,30 @@ class FullLoad:
         # Tables are re-registered on every run, so a new session finds them again.
         if "create_tables" in done:
             self.wh.create_tables()
-        for step in LOAD_STEPS:
-            if step in done and step != "star_model":
-                continue
-            actions[step]()
-            if step not in done:
-                self._record(step)
-            if stop_after == step:
-                raise LoadInterrupted(f"stopped after {step}")
+        self._step("create_tables", actions, done, stop_after)
+        pending = [s for s in LOAD_STEPS if s.startswith("load_") and s not in done]
+        if stop_after in pending:
+            # Run loads one at a time up to the requested stop, so the stop point is exact.
+            for step in pending:
+                self._step(step, actions, done, stop_after)
+        elif pending:
+            # The five loads share no frames: run them as concurrent Spark jobs.
+            with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+                for future in [pool.submit(self._step, step, actions, done, None) for step in pending]:
+                    future.result()
+        for step in ("assign_ids", "star_model"):
+            self._step(step, actions, done, stop_after, always=(step == "star_model"))
         return self.wh.row_counts()
 
+    def _step(self, step: str, actions, done: set[str], stop_after: str | None, always: bool = False) -> None:
+        if step in done and not always:
+            return
+        actions[step]()
+        if step not in done:
+            self._record(step)
+        if stop_after == step:
+            raise LoadInterrupted(f"stopped after {step}")
+
 
 def require_label_sets(labels: DataFrame) -> None:
     from portolan.sources.labels import require_all_label_tables

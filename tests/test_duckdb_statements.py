@@ -3,7 +3,7 @@
 import pytest
 
 from portolan import jobs
-from portolan.plans import reference_sql as sql
+from portolan.plans import duckdb_statements as sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -83,10 +83,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, statement):
+def test_matches_duckdb_statement(spark, sf001, name, job, statement):
     assert_same(job(spark, sf001), duck(sf001), statement)
 
 
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, statement):
+def test_matches_duckdb_statement_on_odd_rows(spark, odd, name, job, statement):
     assert_same(job(spark, odd), duck(odd), statement)

@@ -2,7 +2,6 @@
 
 import collections
 import os
-import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -38,7 +37,7 @@ def test_port_day_counts_survive_restart(spark, sf0001):
     cleaned = jobs.cleaned_arrivals(spark, sf0001)
     want = {(r[0], r[1]): r[2] for r in cleaned.groupBy("port_code", "arrival_date").count().collect()}
     assert got == want
-    shutil.rmtree(base)
+    pass
 
 
 def test_drop_repeats_and_upsert(spark, sf0001):
@@ -58,7 +57,7 @@ def test_drop_repeats_and_upsert(spark, sf0001):
     table = collections.Counter(map(tuple, wh.table("immigration").collect()))
     latest = collections.Counter(map(tuple, jobs.upserted_arrivals(spark, sf0001).collect()))
     assert table == latest
-    shutil.rmtree(base)
+    pass
 
 
 def test_validate_and_temperatures(spark, sf0001):
@@ -78,4 +77,4 @@ def test_validate_and_temperatures(spark, sf0001):
     got = {r.country: r.rows for r in temp_streams.rows_per_country(spark, f"{base}/tout").collect()}
     raw = jobs.raw(spark, sf0001, "city_temperatures").where("Country is not null and date is not null and City is not null")
     assert got == {r[0]: r[1] for r in raw.groupBy("Country").count().collect()}
-    shutil.rmtree(base)
+    pass
