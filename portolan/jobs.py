@@ -202,14 +202,19 @@ def _plain_table(name: str, schema) -> WarehouseTable:
     return WarehouseTable(name, schema, (), False)
 
 
+# The immigration table that merges keep current: one row per cicid, files partitioned by
+# arrival month so that a merge rewrites only the months holding the records it changes.
+MERGED_IMMIGRATION = WarehouseTable("immigration", IMMIGRATION, ("cicid",), False, ("arrival_year", "arrival_month"))
+
+
 def upsert_arrivals(spark: SparkSession, source: str) -> DataFrame:
     """Merge cleaned arrivals into an empty immigration table by cicid, twice; the table after."""
     wh = _fresh_warehouse(spark, "upsert")
-    wh.create_tables([_plain_table("immigration", IMMIGRATION)])
+    wh.create_tables([MERGED_IMMIGRATION])
     incoming = cleaned_arrivals(spark, source)
-    wh.merge("immigration", incoming, merge_arrivals)
-    wh.merge("immigration", incoming, merge_arrivals)
-    return wh.table("immigration")
+    wh.merge("immigration", incoming, merge_arrivals, key="cicid")
+    wh.merge("immigration", incoming, merge_arrivals, key="cicid")
+    return wh.table("immigration").select(*IMMIGRATION.fieldNames())
 
 
 def append_arrivals_table(spark: SparkSession, source: str) -> DataFrame:
@@ -526,9 +531,9 @@ def stream_drop_repeats(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_upsert_arrivals(spark: SparkSession, source: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "stream_upsert")
-    wh.create_tables([_plain_table("immigration", IMMIGRATION)])
+    wh.create_tables([MERGED_IMMIGRATION])
     arrival_streams.run_upsert(spark, _arrival_landing(source), f"{wh.root}/checkpoint", wh).awaitTermination()
-    return wh.table("immigration")
+    return wh.table("immigration").select(*IMMIGRATION.fieldNames())
 
 
 def stream_validate_arrivals(spark: SparkSession, source: str) -> DataFrame:

@@ -4,12 +4,18 @@ Tables are external Parquet tables whose data lives in versioned folders
 under the warehouse root.  Writes that replace a table go to a new version
 folder and then repoint the table, so a job that fails midway leaves the
 table as it was, and a repeated write yields the same contents.
+
+A table declared with partition columns is merged one partition at a time:
+only the partitions that hold a merged key, or receive an incoming row, are
+rewritten (to new version folders) and repointed in the catalog; every other
+partition keeps its files.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +48,34 @@ def table_columns(table: WarehouseTable) -> T.StructType:
 
 def create_table_sql(database: str, table: WarehouseTable, location: str) -> str:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in table_columns(table).fields)
-    return f"CREATE TABLE IF NOT EXISTS `{database}`.`{table.name}` ({cols}) USING parquet LOCATION '{location}'"
+    partitioned = ""
+    if table.partition_by:
+        partitioned = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in table.partition_by) + ")"
+    return (f"CREATE TABLE IF NOT EXISTS `{database}`.`{table.name}` ({cols}) USING parquet{partitioned} "
+            f"LOCATION '{location}'")
+
+
+def _partition_spec(columns: Sequence[str], values: Sequence[str]) -> str:
+    """A partition spec such as ``arrival_year='2016', arrival_month='4'``; the catalog casts
+    each text value to its column's type."""
+    def literal(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return ", ".join(f"`{c}`={literal(v)}" for c, v in zip(columns, values))
+
+
+def partition_values(path: str, columns: Sequence[str]) -> tuple[str, ...]:
+    """Partition values (as text) named by the ``column=value`` segments of a path."""
+    parts = dict(seg.split("=", 1) for seg in path.split("/") if "=" in seg)
+    return tuple(unquote(parts[c]) for c in columns)
+
+
+def written_partitions(files: Sequence[str], columns: Sequence[str]) -> dict[tuple[str, ...], str]:
+    """Partition values (as text) of written files, each with the folder that holds them."""
+    found: dict[tuple[str, ...], str] = {}
+    for path in files:
+        folder = path.rsplit("/", 1)[0]
+        found[partition_values(folder, columns)] = folder
+    return found
 
 
 class Warehouse:
@@ -63,7 +96,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_db'")
         rows = []
         for table in tables:
-            existed = self.spark.catalog.tableExists(table.name, self.database)
+            existed = self.spark.catalog.tableExists(f"{self.database}.{table.name}")
             self.spark.sql(create_table_sql(self.database, table, f"{self.root}/{table.name}/v-initial"))
             rows.append((table.name, not existed))
         return self.spark.createDataFrame(rows, "table_name string, created boolean")
@@ -72,7 +105,7 @@ class Warehouse:
         """Drop the tables if present (their data folders are left to the storage lifecycle)."""
         rows = []
         for table in tables:
-            existed = self.spark.catalog.tableExists(table.name, self.database)
+            existed = self.spark.catalog.tableExists(f"{self.database}.{table.name}")
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
             rows.append((table.name, existed))
         return self.spark.createDataFrame(rows, "table_name string, dropped boolean")
@@ -110,8 +143,23 @@ class Warehouse:
         else:
             self.replace(name, assign_ids(rows.select(*table.schema.fieldNames()), table.key, 0))
 
-    def merge(self, name: str, incoming: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Merge incoming rows into a table with ``merge_fn(existing, incoming)``, copy-on-write."""
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+
+    def merge(self, name: str, incoming: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame],
+              key: str | None = None) -> None:
+        """Merge incoming rows into a table with ``merge_fn(existing, incoming)``, copy-on-write.
+
+        ``merge_fn`` must keep at most one row per ``key`` and be idempotent.  An
+        unpartitioned table is rewritten whole; a partitioned table (``key``
+        required) only in the partitions the merge can change.
+        """
+        partitions = self.partition_columns(name)
+        if partitions:
+            if key is None:
+                raise ValueError("merging into a partitioned table needs the merge key")
+            self._merge_partitions(name, incoming, merge_fn, key, partitions)
+            return
         existing = self.table(name)
         stored = [c for c in existing.columns if c != "id"]
         merged = merge_fn(existing.select(*stored), incoming.select(*stored))
@@ -119,6 +167,64 @@ class Warehouse:
             merged = merged.withColumn("id", F.lit(None).cast("bigint"))
         self.replace(name, merged)
 
+    def _merge_partitions(self, name: str, incoming: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame],
+                          key: str, partitions: list[str]) -> None:
+        """Rewrite only the partitions that hold an incoming key or receive an incoming row.
+
+        The keys of the incoming rows are matched against the table's key and
+        partition columns only (a one-column scan).  The join carries no hint:
+        adaptive execution broadcasts the incoming keys when their measured size
+        is small and otherwise shuffles both sides on the key.  The partitions
+        found are read with partition pruning, merged, written to a new version
+        folder and repointed; a partition left without rows is dropped.  Nothing
+        is repointed until every new file is written, so a failure while writing
+        leaves the table unchanged, and since the merge is idempotent a rerun
+        after a failure while repointing completes it.
+        """
+        existing = self.table(name)
+        stored = [c for c in existing.columns if c != "id"]
+        incoming = incoming.select(*stored)
+        table = self.qualified(name)
+        # The catalog's partition list: one row per partition, bounded by the partition count.
+        listed = {partition_values(r[0], partitions) for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        if not listed:
+            # An empty table: nothing to read back, and the partitions to point are those written.
+            touched, current = [], existing.select(*stored)
+        else:
+            keys = incoming.select(key).where(F.col(key).isNotNull()).distinct()
+            holders = existing.select(key, *partitions).join(keys, key, "left_semi")
+            touched = [tuple(r) for r in holders.select(*partitions).union(incoming.select(*partitions))
+                       .distinct().collect()]
+            if not touched:
+                return
+            chosen = None
+            for values in touched:
+                term = None
+                for c, v in zip(partitions, values):
+                    t = F.col(c).eqNullSafe(F.lit(v))
+                    term = t if term is None else term & t
+                chosen = term if chosen is None else chosen | term
+            current = existing.where(chosen).select(*stored)
+        merged = merge_fn(current, incoming)
+        version = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
+        merged.write.partitionBy(*partitions).parquet(version)
+        files = self.spark.read.schema(merged.schema).parquet(version).inputFiles()
+        written = written_partitions(files, partitions)
+        touched_text = {tuple(str(v) for v in values) for values in touched} | set(written)
+        gone = [v for v in touched_text if v not in written and v in listed]
+        added = [v for v in written if v not in listed]
+        moved = [v for v in written if v in listed]
+        if added:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
+                f"PARTITION ({_partition_spec(partitions, v)}) LOCATION '{written[v]}'" for v in added))
+        for v in moved:
+            self.spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(partitions, v)}) "
+                           f"SET LOCATION '{written[v]}'")
+        if gone:
+            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(
+                f"PARTITION ({_partition_spec(partitions, v)})" for v in gone))
+        self.spark.sql(f"REFRESH TABLE {table}")
+
     def row_counts(self, tables=WAREHOUSE_TABLES) -> DataFrame:
         parts = [self.table(t.name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows")
                  for t in tables]

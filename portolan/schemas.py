@@ -112,12 +112,14 @@ FLAG_MEANING = _schema("id string, description string")
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A warehouse table: its columns, its natural key and whether it carries a surrogate id."""
+    """A warehouse table: its columns, its natural key, whether it carries a surrogate id
+    and the columns its files are partitioned by (none for an unpartitioned table)."""
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     surrogate_id: bool
+    partition_by: tuple[str, ...] = ()
 
 
 # Creation order of the ten warehouse tables.

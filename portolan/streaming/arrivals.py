@@ -1,8 +1,9 @@
 """Streaming arrival jobs: files land in a folder and are processed as they arrive.
 
 Each job reads the landing folder with a file stream source and a declared
-schema, keeps its progress in a checkpoint folder, and writes through
-``foreachBatch`` to sinks whose per-batch output is keyed by the batch id.
+schema, keeps its progress (and any operator state) in a checkpoint folder,
+and writes through ``foreachBatch`` to sinks whose per-batch output is keyed
+by the batch id.
 A batch replayed after a restart overwrites its own earlier output instead
 of adding to it, so a restart neither loses nor repeats rows.
 """
@@ -74,35 +75,19 @@ def run_drop_repeats(spark: SparkSession, landing: str, checkpoint: str, sink: s
                      files_per_batch: int | None = None, trigger_once: bool = True):
     """Pass each distinct cleaned arrival row downstream once.
 
-    The sink is the durable record of rows already passed: a batch keeps its
-    distinct rows that no earlier batch wrote (a left anti join against the
-    sink's earlier batches), then writes them under its own batch id.
+    A streaming ``dropDuplicates`` over every column keeps the rows already
+    passed as state, hash-partitioned by row and saved with the checkpoint, so
+    each batch costs lookups for its own rows only, however much has passed
+    before.  A batch replayed after a restart starts from the state of the
+    batch before it and overwrites its own sink folder, so no row passes twice.
+    The number of state partitions is fixed by the first run of a checkpoint.
     """
-    cleaned = clean_arrivals(arrival_stream(spark, landing, files_per_batch))
-    columns = cleaned.columns
+    distinct = clean_arrivals(arrival_stream(spark, landing, files_per_batch)).dropDuplicates()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates()
-        try:
-            earlier = _sink_batches(spark, sink, cleaned.schema).where(F.col("batch") < batch_id).select(*columns)
-            has_earlier = True
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            has_earlier = False
-        if has_earlier:
-            fresh = fresh.join(earlier, _null_safe_on(fresh, earlier, columns), "left_anti")
-        _write_batch(fresh, sink, batch_id)
-
-    return _start(cleaned, checkpoint, publish, trigger_once)
-
+        _write_batch(batch, sink, batch_id)
 
-def _null_safe_on(left: DataFrame, right: DataFrame, columns):
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+    return _start(distinct, checkpoint, publish, trigger_once)
 
 
 def passed_rows(spark: SparkSession, sink: str, schema) -> DataFrame:
@@ -115,11 +100,13 @@ def run_upsert(spark: SparkSession, landing: str, checkpoint: str, warehouse: Wa
 
     The merge is idempotent and order-independent (the latest version wins
     under a fixed order), so a batch replayed after a restart changes nothing.
+    On a table partitioned by arrival month a batch rewrites only the months
+    holding its records.
     """
     cleaned = clean_arrivals(arrival_stream(spark, landing, files_per_batch))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        warehouse.merge(table, batch, merge_arrivals)
+        warehouse.merge(table, batch, merge_arrivals, key="cicid")
 
     return _start(cleaned, checkpoint, merge, trigger_once)
 

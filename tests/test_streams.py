@@ -51,13 +51,13 @@ def test_drop_repeats_and_upsert(spark, sf0001):
     want = collections.Counter(map(tuple, jobs.cleaned_arrivals(spark, sf0001).distinct().collect()))
     assert got == want
 
-    wh = jobs._fresh_warehouse(spark, "stream")
-    wh.create_tables([jobs._plain_table("immigration", IMMIGRATION)])
-    streams.run_upsert(spark, f"{base}/landing", f"{base}/ck2", wh, files_per_batch=1).awaitTermination()
-    table = collections.Counter(map(tuple, wh.table("immigration").collect()))
     latest = collections.Counter(map(tuple, jobs.upserted_arrivals(spark, sf0001).collect()))
-    assert table == latest
-    pass
+    for layout, ck in ((jobs.MERGED_IMMIGRATION, "ck2"), (jobs._plain_table("immigration", IMMIGRATION), "ck3")):
+        wh = jobs._fresh_warehouse(spark, "stream")
+        wh.create_tables([layout])
+        streams.run_upsert(spark, f"{base}/landing", f"{base}/{ck}", wh, files_per_batch=1).awaitTermination()
+        table = collections.Counter(map(tuple, wh.table("immigration").select(*IMMIGRATION.fieldNames()).collect()))
+        assert table == latest, layout.partition_by
 
 
 def test_validate_and_temperatures(spark, sf0001):

@@ -119,3 +119,56 @@ def test_full_load_and_resume(spark, sf0001):
         imm = wh.table("immigration")
         assert imm.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, full["immigration"],
                                                                                       full["immigration"])
+
+
+def _merged_table(spark):
+    wh = jobs._fresh_warehouse(spark, "merge")
+    wh.create_tables([jobs.MERGED_IMMIGRATION])
+    return wh
+
+
+def _rows(wh):
+    return collections.Counter(map(tuple, wh.table("immigration").select(*IMMIGRATION.fieldNames()).collect()))
+
+
+def test_partitioned_merge_rewrites_only_touched_months(spark, sf0001):
+    cleaned = jobs.cleaned_arrivals(spark, sf0001)
+    wh = _merged_table(spark)
+    wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
+    assert _rows(wh) == collections.Counter(map(tuple, jobs.upserted_arrivals(spark, sf0001).collect()))
+    before = {r.partition: r for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('immigration')}").collect()}
+    locations = {p: spark.sql(f"DESCRIBE FORMATTED {wh.qualified('immigration')} PARTITION "
+                              f"({p.replace('/', ', ')})").where("col_name = 'Location'").first().data_type
+                 for p in before}
+    one = cleaned.where((F.col("arrival_year") == 2016) & (F.col("arrival_month") == 4)).limit(1)
+    year, month, cicid = one.select("arrival_year", "arrival_month", "cicid").first()
+    # A newer version of one record that also moves it to another month.
+    newer = one.withColumn("log_date", F.lit("2999-01-01").cast("date")).withColumn("arrival_month", F.lit(11))
+    wh.merge("immigration", newer, merge_arrivals, key="cicid")
+    after = wh.table("immigration")
+    assert after.where(F.col("cicid") == cicid).select("arrival_month").collect() == [(11,)]
+    assert after.count() == jobs.upserted_arrivals(spark, sf0001).count()
+    for p, loc in locations.items():
+        now = spark.sql(f"DESCRIBE FORMATTED {wh.qualified('immigration')} PARTITION "
+                        f"({p.replace('/', ', ')})").where("col_name = 'Location'").first().data_type
+        changed = p in (f"arrival_year={year}/arrival_month={month}", f"arrival_year={year}/arrival_month=11")
+        assert (now != loc) == changed, p
+    # Merging an older version again changes nothing, and so does repeating the merge.
+    snapshot = _rows(wh)
+    wh.merge("immigration", one, merge_arrivals, key="cicid")
+    wh.merge("immigration", newer, merge_arrivals, key="cicid")
+    assert _rows(wh) == snapshot
+
+
+def test_partitioned_merge_drops_a_month_left_empty(spark):
+    wh = _merged_table(spark)
+    row = {f.name: None for f in IMMIGRATION.fields}
+    first = dict(row, cicid=1, arrival_year=2016, arrival_month=1, log_date=None)
+    import datetime as dt
+    first["log_date"] = dt.date(2016, 1, 5)
+    moved = dict(first, arrival_month=2, log_date=dt.date(2016, 2, 5))
+    wh.merge("immigration", spark.createDataFrame([first], IMMIGRATION), merge_arrivals, key="cicid")
+    wh.merge("immigration", spark.createDataFrame([moved], IMMIGRATION), merge_arrivals, key="cicid")
+    parts = [r.partition for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('immigration')}").collect()]
+    assert parts == ["arrival_year=2016/arrival_month=2"]
+    assert wh.table("immigration").select("cicid", "arrival_month").collect() == [(1, 2)]
