@@ -43,21 +43,25 @@ def city_climate_clusters(climatology: DataFrame, k: int = 6, seed: int = 11, ma
 
 
 def departure_features(latest: DataFrame) -> DataFrame:
-    """Label (matched departure) and raw features of each arrival record."""
+    """Label (1 for a matched departure record, flag ``M``; 0 otherwise, a missing flag
+    included) and raw features of each arrival record; a missing age is 0, as cleaning
+    writes it."""
     return latest.select(
-        "cicid", (F.col("match_flag") == "M").cast("double").alias("label"),
+        "cicid", F.when(F.col("match_flag") == "M", 1.0).otherwise(0.0).alias("label"),
         F.col("residence_code").cast("string").alias("residence"), F.col("visa_type").cast("string").alias("visa"),
         F.col("arrival_mode").cast("string").alias("mode"), F.coalesce("port_code", F.lit("?")).alias("port"),
-        F.col("age").cast("double").alias("age"), F.col("arrival_month").cast("string").alias("month"))
+        F.coalesce(F.col("age"), F.lit(0)).cast("double").alias("age"), F.col("arrival_month").cast("string").alias("month"))
 
 
 def departure_record_model(latest: DataFrame, test_share: float = 0.2, seed: int = 5) -> DataFrame:
     """Fit a logistic regression predicting a matched departure; report held-out quality.
 
     Records are split by a hash of their id, so the split is repeatable and
-    independent of partitioning.  Returns one row per metric.
+    independent of partitioning.  Returns one row per metric: held-out rows,
+    accuracy, the accuracy of always predicting the more common class, the
+    positive rate and the area under the ROC curve.
     """
-    data = departure_features(latest).where(F.col("label").isNotNull())
+    data = departure_features(latest)
     unit = F.xxhash64(F.lit(seed), F.col("cicid")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
     data = data.withColumn("_u", unit)
     train, test = data.where(F.col("_u") >= test_share), data.where(F.col("_u") < test_share)
@@ -75,9 +79,12 @@ def departure_record_model(latest: DataFrame, test_share: float = 0.2, seed: int
         F.count(F.lit(1)).alias("test_rows"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg("label").alias("positive_rate"))
+    # The accuracy of always predicting the more common class, to show the model's lift.
+    majority = F.greatest(F.col("positive_rate"), F.lit(1.0) - F.col("positive_rate"))
     stacked = summary.select(F.explode(F.array(
         F.struct(F.lit("test_rows").alias("metric"), F.col("test_rows").cast("double").alias("value")),
         F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
+        F.struct(F.lit("majority_accuracy").alias("metric"), majority.alias("value")),
         F.struct(F.lit("positive_rate").alias("metric"), F.col("positive_rate").alias("value")),
         F.struct(F.lit("auc").alias("metric"), F.lit(float(auc)).alias("value")),
     )).alias("m")).select("m.*")
