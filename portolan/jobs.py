@@ -21,7 +21,7 @@ from portolan.plans import destinations, models, profiling
 from portolan.plans import temperatures as temp_plans
 from portolan.plans.arrivals import (clean_arrivals, labels_are_small, latest_arrivals, merge_arrivals,
                                      quarantined_arrivals, star_arrivals)
-from portolan.plans.warehouse import LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse
+from portolan.plans.warehouse import LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse, loaded_key_report
 from portolan.schemas import IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
 from portolan.session import database_name, work_folder
 from portolan.sources import labels as label_sources
@@ -165,6 +165,17 @@ def full_warehouse_load(spark: SparkSession, source: str) -> DataFrame:
     return FullLoad(wh, _warehouse_sources(spark, source), build_star_view).run()
 
 
+def warehouse_key_report(spark: SparkSession, source: str) -> DataFrame:
+    """Run the full load, then report null and repeated declared keys and ids of the loaded tables.
+
+    The raw-input check (``key_uniqueness_report``) cannot see what cleaning and
+    loading do to keys; this one checks the tables as queries will read them.
+    """
+    wh = _fresh_warehouse(spark, "warehouse")
+    FullLoad(wh, _warehouse_sources(spark, source), build_star_view).run()
+    return loaded_key_report(wh)
+
+
 def resume_full_load(spark: SparkSession, source: str) -> DataFrame:
     """Stop the full load after a step, rerun it, and return the final rows per table."""
     wh = _fresh_warehouse(spark, "warehouse")
@@ -359,6 +370,12 @@ def arrivals_by_state_visa(spark: SparkSession, source: str) -> DataFrame:
     return reports.arrivals_by_state_visa(upserted_arrivals(spark, source), labels, bounded)
 
 
+def state_visit_seasonality(spark: SparkSession, source: str) -> DataFrame:
+    """Arrivals per destination state and month with the month's share of the state's year."""
+    labels, bounded = label_set(spark, source)
+    return reports.state_visit_seasonality(upserted_arrivals(spark, source), labels, bounded)
+
+
 def stay_length_by_visa(spark: SparkSession, source: str) -> DataFrame:
     return reports.stay_length_by_visa(upserted_arrivals(spark, source))
 

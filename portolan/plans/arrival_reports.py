@@ -70,6 +70,24 @@ def arrivals_by_state_visa(latest: DataFrame, labels: DataFrame, bounded: bool)
     return named.select("state_code", "state_name", "visa_type", "visa_category", "arrivals")
 
 
+def state_visit_seasonality(latest: DataFrame, labels: DataFrame, bounded: bool) -> DataFrame:
+    """Arrivals per destination state and calendar month with the month's share of the
+    state's arrivals in that year; unlisted states fold into '99'.
+
+    Fact rows are counted per (addr_code, year, month) first; the share is a window
+    partitioned by state and year over at most twelve aggregated rows.
+    """
+    pre = (latest.where(F.col("arrival_month").between(1, 12) & (F.col("arrival_year") > 0))
+           .groupBy("addr_code", "arrival_year", "arrival_month").agg(F.count(F.lit(1)).alias("n")))
+    folded = with_state_code(pre, labels, bounded)
+    counts = folded.groupBy("state_code", "arrival_year", "arrival_month").agg(
+        F.sum("n").cast("bigint").alias("arrivals"))
+    year = Window.partitionBy("state_code", "arrival_year")
+    shared = counts.withColumn("year_share", F.col("arrivals") / F.sum("arrivals").over(year))
+    named = _attach_label(shared, labels, "address_code", "state_code", "state_name", bounded)
+    return named.select("state_code", "state_name", "arrival_year", "arrival_month", "arrivals", "year_share")
+
+
 def stays(latest: DataFrame) -> DataFrame:
     """Records with both a real arrival and departure date, with ``stay`` in days."""
     return (latest.where(is_real_date("arrival_date") & is_real_date("departure_date"))

@@ -118,6 +118,15 @@ FROM folded f LEFT JOIN labels sn ON sn.table_name = 'address_code' AND sn.code
 LEFT JOIN labels v ON v.table_name = 'visatype' AND CAST(v.code AS INTEGER) = f.visa_type
 GROUP BY ALL"""
 
+STATE_VISIT_SEASONALITY_SQL = f"""WITH {LATEST_ARRIVALS_CTE}, {LABELS_CTE},
+folded AS (SELECT coalesce(s.code, '99') AS state_code, l.arrival_year, l.arrival_month FROM latest l
+  LEFT JOIN labels s ON s.table_name = 'address_code' AND s.code = l.addr_code
+  WHERE l.arrival_month BETWEEN 1 AND 12 AND l.arrival_year > 0),
+counts AS (SELECT state_code, arrival_year, arrival_month, count(*) AS arrivals FROM folded GROUP BY ALL)
+SELECT c.state_code, sn.label AS state_name, c.arrival_year, c.arrival_month, c.arrivals,
+  c.arrivals / sum(c.arrivals) OVER (PARTITION BY c.state_code, c.arrival_year) AS year_share
+FROM counts c LEFT JOIN labels sn ON sn.table_name = 'address_code' AND sn.code = c.state_code"""
+
 STAY_LENGTH_BY_VISA_SQL = f"""WITH {LATEST_ARRIVALS_CTE},
 s AS (SELECT visa_type, departure_date - arrival_date AS stay FROM latest
   WHERE arrival_date <> {_P} AND departure_date <> {_P})
@@ -610,3 +619,14 @@ WITH req(table_name, column_name) AS (VALUES ('arrival_records', 'cicid'), ('cit
 cols AS (SELECT table_name, column_name FROM information_schema.columns)
 SELECT r.table_name, r.column_name, EXISTS (SELECT 1 FROM cols c WHERE c.table_name = r.table_name
   AND c.column_name = r.column_name) AS present FROM req r"""
+
+# Declared keys of the loaded warehouse tables: the loaded immigration table keeps every cleaned
+# version of a record, label codes are unique per table by construction, and ids run 1..n.
+WAREHOUSE_KEY_REPORT_SQL = f"""WITH {CLEANED_ARRIVALS_CTE}, {LABELS_CTE}, {CLEANED_AIRPORTS_CTE},
+keyed AS (
+  SELECT 'immigration' AS table_name, 'cicid' AS key_column, CAST(cicid AS VARCHAR) AS key_value FROM cleaned
+  UNION ALL SELECT 'airport_code', 'identifier', identifier FROM airports
+  UNION ALL SELECT table_name, CASE WHEN table_name IN ('address_code', 'port_code', 'country_residence_code')
+    THEN 'code_id' ELSE 'id' END, code FROM labels)
+SELECT table_name, key_column, key_value, count(*) AS occurrences FROM keyed
+GROUP BY table_name, key_column, key_value HAVING key_value IS NULL OR count(*) > 1"""

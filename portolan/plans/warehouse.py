@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from portolan.operators.cleaning import conform
 from portolan.operators.identity import assign_ids, current_max_id
-from portolan.operators.quality import DataQualityError, require_rows
+from portolan.operators.quality import DataQualityError, duplicate_keys, require_rows
 from portolan.schemas import LABEL_SHEET_TABLES, WAREHOUSE_BY_NAME, WAREHOUSE_TABLES, WarehouseTable
 
 # Label tables and the column names their code and label take.
@@ -349,6 +349,26 @@ class FullLoad:
             raise LoadInterrupted(f"stopped after {step}")
 
 
+def loaded_key_report(wh: Warehouse, tables=WAREHOUSE_TABLES) -> DataFrame:
+    """Null and repeated values of each loaded table's declared key and surrogate id.
+
+    One row per table, key column and value that is null or held by more than
+    one row.  Each check is a partial aggregate over one column, so a hot key
+    costs one row per map task before the shuffle.
+    """
+    parts = []
+    for table in tables:
+        columns = list(table.key) + (["id"] if table.surrogate_id else [])
+        df = wh.table(table.name)
+        for column in columns:
+            found = duplicate_keys(df, F.col(column).cast("string"), table.name)
+            parts.append(found.select("table_name", F.lit(column).alias("key_column"), "key_value", "occurrences"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def require_label_sets(labels: DataFrame) -> None:
     from portolan.sources.labels import require_all_label_tables
     require_all_label_tables(labels)

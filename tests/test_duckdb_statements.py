@@ -14,6 +14,7 @@ CASES = [
     ("arrivals_by_port_day", jobs.arrivals_by_port_day, sql.ARRIVALS_BY_PORT_DAY_SQL),
     ("top_ports_per_month", jobs.top_ports_per_month, sql.TOP_PORTS_PER_MONTH_SQL),
     ("arrivals_by_state_visa", jobs.arrivals_by_state_visa, sql.ARRIVALS_BY_STATE_VISA_SQL),
+    ("state_visit_seasonality", jobs.state_visit_seasonality, sql.STATE_VISIT_SEASONALITY_SQL),
     ("stay_length_by_visa", jobs.stay_length_by_visa, sql.STAY_LENGTH_BY_VISA_SQL),
     ("overstay_candidates", jobs.overstay_candidates, sql.OVERSTAY_CANDIDATES_SQL),
     ("age_band_by_citizenship", jobs.age_band_by_citizenship, sql.AGE_BAND_BY_CITIZENSHIP_SQL),
@@ -78,6 +79,7 @@ CASES = [
     ("export_csv_with_header", jobs.export_csv_with_header, sql.CLEAN_AIRPORTS_SQL),
     ("incremental_month_load", jobs.incremental_month_load, sql.ARRIVALS_PER_MONTH_PARTITION_SQL),
     ("resume_full_load", jobs.resume_full_load, sql.WAREHOUSE_ROW_COUNTS_SQL),
+    ("warehouse_key_report", jobs.warehouse_key_report, sql.WAREHOUSE_KEY_REPORT_SQL),
     ("stream_upsert_arrivals", jobs.stream_upsert_arrivals, sql.UPSERT_ARRIVALS_SQL),
 ]
 
