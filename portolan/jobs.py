@@ -19,7 +19,7 @@ from portolan.plans import arrival_reports as reports
 from portolan.plans import demographics as demo_plans
 from portolan.plans import destinations, models, profiling
 from portolan.plans import temperatures as temp_plans
-from portolan.plans.arrivals import (clean_arrivals, labels_are_small, latest_arrivals, merge_arrivals,
+from portolan.plans.arrivals import (clean_arrivals, clean_month, labels_are_small, latest_arrivals, merge_arrivals,
                                      quarantined_arrivals, star_arrivals)
 from portolan.plans.warehouse import LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse, loaded_key_report
 from portolan.schemas import IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
@@ -269,12 +269,13 @@ def incremental_month_load(spark: SparkSession, source: str) -> DataFrame:
     """Load every month once in shuffled order, then each again; rows per partition of the store."""
     from portolan.sources.writers import load_month, partition_counts
     store = work_folder(spark, "immigration-by-month")
-    cleaned = cleaned_arrivals(spark, source)
-    months = [(r[0], r[1]) for r in cleaned.select("arrival_year", "arrival_month").distinct().collect()]
+    raw_df = raw(spark, source, "arrival_records")
+    # One row per month present: bounded by the calendar, not by the records.
+    months = [(r[0], r[1]) for r in clean_arrivals(raw_df).select("arrival_year", "arrival_month").distinct().collect()]
     order = months[:]
     random.Random(3).shuffle(order)
     for year, month in order + months:
-        load_month(cleaned, store, year, month)
+        load_month(clean_month(raw_df, year, month), store, year, month)
     return partition_counts(spark, store, IMMIGRATION, ["arrival_year", "arrival_month"])
 
 

@@ -70,6 +70,29 @@ def clean_arrivals(raw: DataFrame) -> DataFrame:
     return kept.select(*[exprs[f.name].cast(f.dataType).alias(f.name) for f in IMMIGRATION.fields])
 
 
+def _truncates_to(c: str, value: int) -> Column:
+    """Raw doubles that cleaning turns into ``value`` (truncation toward zero, 0 for missing),
+    written as plain comparisons where possible so the Parquet scan can skip row groups."""
+    col = F.col(c)
+    if value > 0:
+        return (col >= float(value)) & (col < float(value + 1))
+    if value < 0:
+        return (col > float(value - 1)) & (col <= float(value))
+    return col.isNull() | F.isnan(col) | ((col > -1.0) & (col < 1.0))
+
+
+def clean_month(raw: DataFrame, year: int, month: int) -> DataFrame:
+    """Cleaned arrivals of one (arrival_year, arrival_month).
+
+    The month is selected on the raw year and month before cleaning, by
+    comparisons the scan receives as pushed filters, so with files written in
+    arrival order a month reads only its own row groups.
+    """
+    kept = raw.where(_truncates_to("i94yr", year) & _truncates_to("i94mon", month))
+    cleaned = clean_arrivals(kept)
+    return cleaned.where((F.col("arrival_year") == F.lit(year)) & (F.col("arrival_month") == F.lit(month)))
+
+
 def version_preference() -> list[Column]:
     """Order of arrival record versions: latest file date, a real departure, the greatest
     departure date, the greatest admission number (all descending)."""
