@@ -532,42 +532,55 @@ def _arrival_landing(source: str) -> str:
     return f"{source.rstrip('/')}/arrival_records*.parquet"
 
 
-def stream_arrivals_port_day_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Run the port-day count stream over the landed arrival files; the current counts."""
+def stream_arrivals_port_day_counts(spark: SparkSession, source: str, landing: str | None = None,
+                                    files_per_batch: int | None = None) -> DataFrame:
+    """Run the port-day count stream over landed arrival files; the current counts.
+
+    ``landing`` is the folder (or glob) the files land in; by default the stored table itself.
+    """
     base = work_folder(spark, "stream-port-day")
-    arrival_streams.run_port_day_counts(spark, _arrival_landing(source), f"{base}/checkpoint",
-                                        f"{base}/sink").awaitTermination()
+    arrival_streams.run_port_day_counts(spark, landing or _arrival_landing(source), f"{base}/checkpoint",
+                                        f"{base}/sink", files_per_batch).awaitTermination()
     return arrival_streams.port_day_counts(spark, f"{base}/sink")
 
 
-def stream_drop_repeats(spark: SparkSession, source: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, source: str, landing: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Pass each distinct cleaned arrival row once while files land; the rows passed."""
     base = work_folder(spark, "stream-distinct")
-    arrival_streams.run_drop_repeats(spark, _arrival_landing(source), f"{base}/checkpoint",
-                                     f"{base}/sink").awaitTermination()
+    arrival_streams.run_drop_repeats(spark, landing or _arrival_landing(source), f"{base}/checkpoint",
+                                     f"{base}/sink", files_per_batch).awaitTermination()
     return arrival_streams.passed_rows(spark, f"{base}/sink", IMMIGRATION)
 
 
-def stream_upsert_arrivals(spark: SparkSession, source: str) -> DataFrame:
+def stream_upsert_arrivals(spark: SparkSession, source: str, landing: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Merge every landed batch into the immigration table by cicid; the table after the stream."""
     wh = _fresh_warehouse(spark, "stream_upsert")
     wh.create_tables([MERGED_IMMIGRATION])
-    arrival_streams.run_upsert(spark, _arrival_landing(source), f"{wh.root}/checkpoint", wh).awaitTermination()
+    arrival_streams.run_upsert(spark, landing or _arrival_landing(source), f"{wh.root}/checkpoint", wh,
+                               files_per_batch=files_per_batch).awaitTermination()
     return wh.table("immigration").select(*IMMIGRATION.fieldNames())
 
 
-def stream_validate_arrivals(spark: SparkSession, source: str) -> DataFrame:
+def stream_validate_arrivals(spark: SparkSession, source: str, landing: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Route landed arrival rows to quarantine or on to cleaning; rows per reason and 'valid'."""
     labels, bounded = label_set(spark, source)
     base = work_folder(spark, "stream-validate")
-    arrival_streams.run_validate(spark, _arrival_landing(source), f"{base}/checkpoint", f"{base}/quarantine",
-                                 f"{base}/valid", labels, bounded).awaitTermination()
+    arrival_streams.run_validate(spark, landing or _arrival_landing(source), f"{base}/checkpoint",
+                                 f"{base}/quarantine", f"{base}/valid", labels, bounded,
+                                 files_per_batch).awaitTermination()
     quarantine = spark.read.parquet(f"{base}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     valid = spark.read.parquet(f"{base}/valid").agg(F.lit("valid").alias("reason"), F.count(F.lit(1)).alias("rows"))
     return quarantine.unionByName(valid).where(F.col("rows") > 0)
 
 
-def stream_temperature_partitions(spark: SparkSession, source: str) -> DataFrame:
+def stream_temperature_partitions(spark: SparkSession, source: str, landing: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """Land streaming temperature files into per-country folders; rows written per country."""
     base = work_folder(spark, "stream-temperatures")
     temperature_streams.run_temperature_partitions(
-        spark, f"{source.rstrip('/')}/city_temperatures*.parquet", f"{base}/checkpoint",
-        f"{base}/out").awaitTermination()
+        spark, landing or f"{source.rstrip('/')}/city_temperatures*.parquet", f"{base}/checkpoint",
+        f"{base}/out", files_per_batch).awaitTermination()
     return temperature_streams.rows_per_country(spark, f"{base}/out")
-
