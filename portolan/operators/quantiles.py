@@ -8,7 +8,9 @@ table of per-partition totals (one row per partition and group) gives each
 partition its starting rank; a running sum inside each range partition then
 places every distinct value on the global rank axis of its group.  The
 quantile positions of each group (a handful of rows) are broadcast and
-matched to the value spans that contain them.
+matched to the value spans that contain them.  Both small tables grow with
+the number of groups, so they are broadcast only after a bounded count
+proves them small; otherwise the joins are left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, has_at_most
 from portolan.session import checkpoint_root
 
 
@@ -37,8 +40,10 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, quantiles:
     offsets = totals.select("_part", *keys, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
                             F.sum("_t").over(Window.partitionBy(*keys)).alias("_n"))
     running = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    # offsets has a row per partition and group, ends two per group and quantile.
+    small = has_at_most(offsets, MAX_BROADCAST_ROWS // max(1, 2 * len(quantiles)))
     placed = (ranged.withColumn("_cum", F.sum("_c").over(running))
-              .join(F.broadcast(offsets), ["_part", *keys])
+              .join(bounded_broadcast(offsets, small), ["_part", *keys])
               .select(*keys, value, (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
                       (F.col("_off") + F.col("_cum")).alias("_hi"), "_n"))
     sizes = offsets.groupBy(*keys).agg(F.first("_n").alias("_n"))
@@ -48,7 +53,7 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, quantiles:
         F.struct(F.lit("lo").alias("end"), F.floor("_pos").alias("rank")),
         F.struct(F.lit("hi").alias("end"), F.ceil("_pos").alias("rank")))).alias("e")).select(
         *keys, "q", "_pos", "e.end", "e.rank")
-    matched = placed.join(F.broadcast(ends), keys).where((F.col("rank") >= F.col("_lo")) & (F.col("rank") < F.col("_hi")))
+    matched = placed.join(bounded_broadcast(ends, small), keys).where((F.col("rank") >= F.col("_lo")) & (F.col("rank") < F.col("_hi")))
     paired = matched.groupBy(*keys, "q", "_pos").agg(
         F.max(F.when(F.col("end") == "lo", F.col(value))).alias("_a"),
         F.max(F.when(F.col("end") == "hi", F.col(value))).alias("_b"))
