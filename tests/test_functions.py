@@ -117,3 +117,36 @@ def test_exact_quantiles_match_brute_force(spark):
             want = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
             assert math.isclose(got[(g, q)], want), (g, q)
     assert not any(k[0] == "c" for k in got)
+
+
+def test_exact_quantiles_without_broadcast_match_brute_force(spark, monkeypatch):
+    import random
+
+    from portolan.operators import quantiles
+    # Force the many-groups path: no side is proven small enough to broadcast.
+    monkeypatch.setattr(quantiles, "MAX_BROADCAST_ROWS", 1)
+    rng = random.Random(9)
+    rows = [(f"g{i % 40}", float(rng.randint(-5, 5))) for i in range(800)] + [("hot", 1.0)] * 400
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {(r.g, r.q): r.quantile for r in quantiles.exact_quantiles(df, ["g"], "v", [0.1, 0.5, 0.75], 4).collect()}
+    groups = {k for k, _ in rows}
+    assert {k[0] for k in got} == groups
+    for g in groups:
+        vals = sorted(v for k, v in rows if k == g)
+        for q in (0.1, 0.5, 0.75):
+            pos = q * (len(vals) - 1)
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            assert math.isclose(got[(g, q)], vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)), (g, q)
+
+
+def test_star_model_is_the_same_without_broadcast_hints(spark, sf0001):
+    import collections
+
+    from portolan import jobs
+    from portolan.plans.arrivals import star_arrivals
+    labels, _ = jobs.label_set(spark, sf0001)
+    cleaned = jobs.cleaned_arrivals(spark, sf0001)
+    hinted = star_arrivals(cleaned, labels, True)
+    plain = star_arrivals(cleaned, labels, False)
+    assert collections.Counter(map(tuple, hinted.collect())) == collections.Counter(map(tuple, plain.collect()))
+    assert plain.count() == cleaned.count()
