@@ -21,5 +21,5 @@ def latest_per_key(df: DataFrame, key: str, preference: Sequence[Column]) -> Dat
     columns = df.columns
     ranked = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preference)],
                       F.struct(*columns).alias("_row"))
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
+    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("_best"))
     return best.select(*[F.col("_best._row")[c].alias(c) for c in columns])
