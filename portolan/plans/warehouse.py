@@ -131,17 +131,19 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
     def replace_with_ids(self, name: str, rows: DataFrame, continue_ids: bool = False) -> None:
-        """Replace (or extend) a table, numbering new rows after the current largest id in key order."""
+        """Replace (or extend) a table, numbering new rows after the current largest id, in key
+        order or, for a table declared so, in the order the rows are loaded."""
         table = WAREHOUSE_BY_NAME[name]
         if not table.surrogate_id:
             self.replace(name, rows)
             return
+        order = table.key if table.ids_in_key_order else ()
         if continue_ids:
             existing = self.table(name)
-            numbered = assign_ids(rows.select(*table.schema.fieldNames()), table.key, current_max_id(existing))
+            numbered = assign_ids(rows.select(*table.schema.fieldNames()), order, current_max_id(existing))
             self.replace(name, existing.unionByName(numbered))
         else:
-            self.replace(name, assign_ids(rows.select(*table.schema.fieldNames()), table.key, 0))
+            self.replace(name, assign_ids(rows.select(*table.schema.fieldNames()), order, 0))
 
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
@@ -290,9 +292,12 @@ class FullLoad:
         self.wh.replace_with_ids(name, df)
 
     def _load_labels(self) -> None:
+        """Write the six label tables as concurrent jobs; they share only the label frame."""
         labels = self.sources["labels"]()
-        for table_name in LABEL_SHEET_TABLES.values():
-            self.wh.replace_with_ids(table_name, label_rows(labels, table_name))
+        names = list(LABEL_SHEET_TABLES.values())
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for future in [pool.submit(self.wh.replace_with_ids, n, label_rows(labels, n)) for n in names]:
+                future.result()
 
     def _verify_ids(self) -> None:
         """Check in one job that every id table numbers its rows 1..n; renumber any that does not."""

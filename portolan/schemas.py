@@ -112,19 +112,22 @@ FLAG_MEANING = _schema("id string, description string")
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A warehouse table: its columns, its natural key, whether it carries a surrogate id
-    and the columns its files are partitioned by (none for an unpartitioned table)."""
+    """A warehouse table: its columns, its natural key, whether it carries a surrogate id,
+    the columns its files are partitioned by (none for an unpartitioned table) and whether
+    ids follow the key order (otherwise the order rows are loaded in, which needs no shuffle)."""
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     surrogate_id: bool
     partition_by: tuple[str, ...] = ()
+    ids_in_key_order: bool = True
 
 
 # Creation order of the ten warehouse tables.
 WAREHOUSE_TABLES: tuple[WarehouseTable, ...] = (
-    WarehouseTable("immigration", IMMIGRATION, ("cicid",), True),
+    # The fact table is numbered in load order: ordering it by cicid would range-shuffle every row.
+    WarehouseTable("immigration", IMMIGRATION, ("cicid",), True, ids_in_key_order=False),
     WarehouseTable("address_code", ADDRESS_CODE, ("code_id",), True),
     WarehouseTable("port_code", PORT_CODE, ("code_id",), True),
     WarehouseTable("country_residence_code", COUNTRY_RESIDENCE_CODE, ("code_id",), True),
