@@ -630,3 +630,10 @@ keyed AS (
     THEN 'code_id' ELSE 'id' END, code FROM labels)
 SELECT table_name, key_column, key_value, count(*) AS occurrences FROM keyed
 GROUP BY table_name, key_column, key_value HAVING key_value IS NULL OR count(*) > 1"""
+
+# The airport CSV export read back: clean airports, with empty strings back as null.
+EXPORTED_AIRPORTS_SQL = f"""WITH {CLEANED_AIRPORTS_CTE}
+SELECT identifier, nullif(ship_type, '') AS ship_type, nullif(name, '') AS name, elevation_ft,
+  nullif(country, '') AS country, nullif(state, '') AS state, nullif(municipality, '') AS municipality,
+  nullif(gps_code, '') AS gps_code, nullif(local_code, '') AS local_code, nullif(coordinates, '') AS coordinates
+FROM airports"""

@@ -79,7 +79,8 @@ def partition_by_country(full: DataFrame, input_path: str, output_path: str, mod
     reject_output_inside_input(input_path, output_path)
     columns = [f.name for f in TEMPERATURE_PARTITION.fields]
     (full.select(*columns, PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
-     .option("header", False).option("escape", '"').csv(output_path))
+     .option("header", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(output_path))
     written = read_country_partitions(spark, output_path)
     return written.groupBy(F.col(PARTITION_COLUMN).alias("country")).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -17,22 +17,29 @@ JDBC_BATCH_ROWS = 400
 
 def write_csv_with_header(df: DataFrame, out: str, sep: str = ",", mode: str = "overwrite") -> None:
     """Delimited text with a header row; fields holding the delimiter, a quote or a line break
-    are quoted with inner quotes doubled; nulls are empty fields."""
+    are quoted with inner quotes doubled; nulls are empty fields.  Leading and trailing spaces
+    are kept (Spark's writer trims them unless told not to)."""
     (df.write.mode(mode).option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").csv(out))
+     .option("nullValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(out))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
-    """Read files written by :func:`write_csv_with_header` back with their schema."""
+    """Read files written by :func:`write_csv_with_header` back with their schema.
+
+    Every value comes back as written, except that an empty string, like a null, comes back null.
+    """
     return (spark.read.schema(schema).option("header", True).option("sep", sep).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST").csv(path))
+            .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_partitioned_csv(df: DataFrame, column: str, out: str, mode: str = "overwrite") -> bool:
     """Headerless CSV in one folder per value of ``column``; False (nothing written) when it is absent."""
     if column not in df.columns:
         return False
-    df.write.mode(mode).partitionBy(column).option("header", False).option("escape", '"').csv(out)
+    (df.write.mode(mode).partitionBy(column).option("header", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
     return True
 
 

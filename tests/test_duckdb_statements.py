@@ -76,7 +76,7 @@ CASES = [
     ("parse_format_labels", jobs.parse_format_labels, sql.PARSE_FORMAT_LABELS_SQL),
     ("label_revision_diff", jobs.label_revision_diff, sql.LABEL_REVISION_DIFF_SQL),
     ("required_columns_check", jobs.required_columns_check, sql.REQUIRED_COLUMNS_CHECK_SQL),
-    ("export_csv_with_header", jobs.export_csv_with_header, sql.CLEAN_AIRPORTS_SQL),
+    ("export_csv_with_header", jobs.export_csv_with_header, sql.EXPORTED_AIRPORTS_SQL),
     ("incremental_month_load", jobs.incremental_month_load, sql.ARRIVALS_PER_MONTH_PARTITION_SQL),
     ("resume_full_load", jobs.resume_full_load, sql.WAREHOUSE_ROW_COUNTS_SQL),
     ("warehouse_key_report", jobs.warehouse_key_report, sql.WAREHOUSE_KEY_REPORT_SQL),

@@ -77,6 +77,21 @@ def test_csv_export_round_trip(spark, sf001):
     assert back.where(F.col("coordinates").contains(",")).count() == want.where(F.col("coordinates").contains(",")).count()
 
 
+def test_csv_round_trip_keeps_spaces_quotes_and_line_breaks(spark):
+    from portolan.session import work_folder
+    from portolan.sources.writers import read_csv_export, write_csv_with_header
+    schema = "k string, s string, n double"
+    rows = [("a", "  padded  ", 1.5), ("b", 'say "hi", then go', None), ("c", "two\nlines", -0.0),
+            ("d", None, 2.0), ("e", "", 3.0), ("f", " ", None), ("g", "semi;colon", 4.0)]
+    df = spark.createDataFrame(rows, schema)
+    for sep in (",", ";"):
+        out = work_folder(spark, "csv-odd")
+        write_csv_with_header(df, out, sep=sep)
+        back = {r.k: (r.s, r.n) for r in read_csv_export(spark, out, df.schema, sep=sep).collect()}
+        # Only the empty string changes: it comes back null, as a null does.
+        assert back == {k: (None if s == "" else s, n) for k, s, n in rows}, sep
+
+
 def test_partitioned_export_and_monthly_loads(spark, sf0001):
     cleaned = jobs.cleaned_arrivals(spark, sf0001)
     per_month = {(r[0], r[1]): r[2] for r in cleaned.groupBy("arrival_year", "arrival_month").count().collect()}
@@ -92,6 +107,23 @@ def test_temperature_partitions(spark, sf0001):
     assert counts == want
 
 
+def test_temperature_partitions_read_back_exactly(spark):
+    from portolan.plans.temperatures import partition_by_country, read_country_partitions
+    from portolan.schemas import CITY_TEMPERATURES
+    from portolan.session import work_folder
+    rows = [("1900-01-01", 1.5, 0.25, " Padded City ", "Aland", "1.00N", "2.00E"),
+            ("1900-02-01", None, None, 'Quote "Town", Here', "Aland", "1.00N", "2.00E"),
+            ("bad date", -3.0, 0.5, None, " Spaced ", "3.00S", "4.00W"),
+            ("1900-01-01", 1.5, 0.25, " Padded City ", "Aland", "1.00N", "2.00E"),
+            ("1901-01-01", 2.0, 0.1, "Nowhere", None, "5.00N", "6.00E")]
+    df = spark.createDataFrame(rows, CITY_TEMPERATURES)
+    out = work_folder(spark, "temperature-odd")
+    counts = {r.country: r.rows for r in partition_by_country(df, "/data/in", out).collect()}
+    assert counts == {"Aland": 3, " Spaced ": 1, None: 1}
+    back = collections.Counter(map(tuple, read_country_partitions(spark, out).select(*df.columns).collect()))
+    assert back == collections.Counter(map(tuple, df.collect()))
+
+
 def test_partition_rejects_output_inside_input(spark, sf0001):
     from portolan.operators.quality import DataQualityError
     from portolan.plans.temperatures import partition_by_country
