@@ -26,6 +26,7 @@ from portolan.operators.cleaning import conform
 from portolan.operators.identity import assign_ids, current_max_id
 from portolan.operators.quality import DataQualityError, duplicate_keys, require_rows
 from portolan.schemas import LABEL_SHEET_TABLES, WAREHOUSE_BY_NAME, WAREHOUSE_TABLES, WarehouseTable
+from portolan.session import checkpoint_root
 
 # Label tables and the column names their code and label take.
 LABEL_COLUMNS: dict[str, tuple[str, str]] = {
@@ -193,6 +194,11 @@ class Warehouse:
             # An empty table: nothing to read back, and the partitions to point are those written.
             touched, current = [], existing.select(*stored)
         else:
+            # Finding the partitions and merging read the incoming rows twice; staging them once
+            # in the shared checkpoint folder makes both passes see the same rows, so no month
+            # is written without having been read back first, whatever the incoming plan.
+            checkpoint_root(self.spark)
+            incoming = incoming.checkpoint(eager=True)
             keys = incoming.select(key).where(F.col(key).isNotNull()).distinct()
             holders = existing.select(key, *partitions).join(keys, key, "left_semi")
             touched = [tuple(r) for r in holders.select(*partitions).union(incoming.select(*partitions))

@@ -204,3 +204,52 @@ def test_partitioned_merge_drops_a_month_left_empty(spark):
     parts = [r.partition for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('immigration')}").collect()]
     assert parts == ["arrival_year=2016/arrival_month=2"]
     assert wh.table("immigration").select("cicid", "arrival_month").collect() == [(1, 2)]
+
+
+class _FailingSql:
+    """A session stand-in whose ``sql`` fails on the second partition repoint."""
+
+    def __init__(self, spark):
+        self._spark = spark
+        self.repoints = 0
+
+    def sql(self, statement):
+        if "SET LOCATION" in statement:
+            self.repoints += 1
+            if self.repoints == 2:
+                raise RuntimeError("stopped while repointing")
+        return self._spark.sql(statement)
+
+    def __getattr__(self, name):
+        return getattr(self._spark, name)
+
+
+def test_partitioned_merge_rerun_completes_after_a_stop_while_repointing(spark, sf0001):
+    cleaned = jobs.cleaned_arrivals(spark, sf0001)
+    wh = _merged_table(spark)
+    wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
+    sample = cleaned.where(F.col("arrival_month").isin(4, 5, 6)).dropDuplicates(["cicid"]).limit(30)
+    newer = sample.withColumn("log_date", F.lit("2999-01-01").cast("date")).withColumn("gender", F.lit("Z"))
+    newer = spark.createDataFrame(newer.collect(), newer.schema)
+    wh.spark = _FailingSql(spark)
+    with pytest.raises(RuntimeError):
+        wh.merge("immigration", newer, merge_arrivals, key="cicid")
+    wh.spark = spark
+    wh.merge("immigration", newer, merge_arrivals, key="cicid")
+    want = collections.Counter(map(tuple, merge_arrivals(cleaned, newer).collect()))
+    assert _rows(wh) == want
+    assert wh.table("immigration").where(F.col("gender") == "Z").count() == 30
+
+
+def test_partitioned_merge_loses_nothing_when_the_incoming_plan_is_not_repeatable(spark, sf0001):
+    cleaned = jobs.cleaned_arrivals(spark, sf0001)
+    wh = _merged_table(spark)
+    wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
+    # Which 30 records this picks can change each time it is evaluated.
+    sample = cleaned.where(F.col("arrival_month").isin(4, 5, 6)).dropDuplicates(["cicid"]).limit(30)
+    newer = sample.withColumn("log_date", F.lit("2999-01-01").cast("date")).withColumn("gender", F.lit("Z"))
+    wh.merge("immigration", newer, merge_arrivals, key="cicid")
+    table = wh.table("immigration")
+    distinct = cleaned.select("cicid").distinct().count()
+    assert table.count() == distinct == table.select("cicid").distinct().count()
+    assert table.where(F.col("gender") == "Z").count() == 30
