@@ -158,8 +158,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     hubs = (shared.join(weight, "doc_id").groupBy("bucket")
             .agg(F.max(F.struct("weight", "doc_id")).alias("top")).select("bucket", F.col("top.doc_id").alias("hub")))
     clusters = stored(shared.join(hubs, "bucket").select("hub", "doc_id").distinct(), "clusters")
-    sets = stored(_shingle_sets(docs.join(clusters.select("doc_id").distinct(), "doc_id", "left_semi"),
-                                shingle_words), "shingle-sets")
+    # The candidates grow with the corpus, so their ids are never broadcast.
+    candidates = clusters.select("doc_id").distinct().hint("merge")
+    sets = stored(_shingle_sets(docs.join(candidates, "doc_id", "left_semi"), shingle_words), "shingle-sets")
 
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     to_hub = (clusters.filter("hub != doc_id").join(sets.toDF("hub", "hub_shingles"), "hub").join(sets, "doc_id")
