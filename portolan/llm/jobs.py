@@ -5,12 +5,19 @@ Every job takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from portolan.llm.boilerplate import drop_site_boilerplate, page_lines, url_host
 from portolan.llm.decontamination import benchmark_overlap
+from portolan.llm.fingerprints import fingerprints_with_edits
+from portolan.llm.licenses import inherited_licenses, url_path
 from portolan.llm.near_duplicates import near_duplicate_groups
 from portolan.llm.packing import pack_documents
+from portolan.llm.repeated_passages import drop_repeated_passages
+from portolan.llm.surrogates import replace_private_data
+from portolan.llm.token_counts import prefix_token_counts
 from portolan.llm.tokens import tokenizer_file
 from portolan.llm.toxicity import learn_toxicity, toxicity_score
 
@@ -62,3 +69,33 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicate_groups(table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 4,096."""
+    counts = prefix_token_counts(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprints of every document and of an edited version of it."""
+    return (fingerprints_with_edits(table(spark, folder, "documents"))
+            .withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
+            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced; ``key`` defaults to a new one for each run."""
+    return replace_private_data(table(spark, folder, "documents"), key or secrets.token_bytes(32))
+
+
+def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that every web page states itself or has from a folder above it."""
+    pages = table(spark, folder, "pages")
+    return inherited_licenses(pages.select(url_path(F.col("url")).alias("path"), page_lines(F.col("html")).alias("text"), "page_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 20 words that occur earlier."""
+    return (drop_repeated_passages(table(spark, folder, "documents"), 20)
+            .select("doc_id", "n_words", "n_removed", "kept_sha256"))

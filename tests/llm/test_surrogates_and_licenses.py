@@ -1,0 +1,53 @@
+import re
+
+from portolan.llm.licenses import inherited_licenses, url_path
+from portolan.llm.surrogates import Surrogates, luhn, replace_private_data
+from pyspark.sql import functions as F
+
+# All addresses, numbers and names here are made up for the tests.
+TEXT = ("Write to jo.81@mail7.example.com or call +1 (136) 555-7479 from 64.147.79.24, card 4111 1111 1111 1111, "
+        'token = "b44e15e09fd311c3cf3163b66d5a9875b883d8ce", Mrs Anna Lindqvist, Mr. Ivo Hansen, version 2.0 of 2016.')
+
+
+def test_surrogates_keep_the_format():
+    new, n = Surrogates(b"key").replace(TEXT)
+    assert n == 7
+    shape = lambda t: re.sub(r"[a-z]", "a", re.sub(r"[A-Z]", "A", re.sub(r"\d+", "9", t)))
+    hexadecimal = re.compile('"[0-9a-f]{40}"')
+    assert shape(hexadecimal.sub("", new))[:95] == shape(hexadecimal.sub("", TEXT))[:95]
+    assert len(hexadecimal.findall(new)) == 1
+    assert luhn(re.search(r"card ([\d ]+)", new)[1])
+    assert "version 2.0 of 2016." in new and "Anna" not in new and "jo.81" not in new and "555-7479" not in new
+    assert Surrogates(b"key").replace(TEXT) == (new, n)
+    assert Surrogates(b"other").replace(TEXT)[0] != new
+
+
+def test_different_entities_stay_different():
+    surrogates = Surrogates(b"key")
+    for kind, values in {"ip": [f"10.0.{i // 250}.{i % 250}" for i in range(3000)], "phone": [f"555-{i:04}" for i in range(10_000)],
+                         "name": [f"{a}{b}na" for a in "bcdfghklmn" for b in "aeiou"] + ["anna", "maria", "ida", "eva"],
+                         "card": [f"{i:016}" for i in range(2000)], "email": [f"a{i}@b.example" for i in range(2000)]}.items():
+        assert len({surrogates.known(kind, v) for v in values}) == len(values)
+
+
+def test_replacement_in_a_table(spark):
+    rows = [(1, TEXT, 5), (1, TEXT, 5), (None, None, None), (3, "", 0), (4, "nothing here " * 3000, 0)]
+    got = replace_private_data(spark.createDataFrame(rows, "doc_id long, text string, n_replaced int"), b"k").collect()
+    assert [(r.doc_id, r.n_replaced) for r in got] == [(1, 7), (1, 7), (None, 0), (3, 0), (4, 0)]
+    assert got[0].text == got[1].text and got[2].text is None and got[3].text == "" and got[4].text == rows[4][1]
+
+
+def test_nearest_folder_gives_the_licence(spark):
+    files = [("h/LICENSE", "Released under the MIT License."), ("h/a/", "x\nLicensed under CC BY-NC 4.0."), ("h/a/b/c.html", "text"),
+             ("h/d.html", None), ("h/a/own", "This is licensed under the GNU General Public License, version 3."), ("other/x", "plain"),
+             ("h/no", "My driving licence was renewed last week by the office"), (None, "Released under the MIT License."), ("alone", "")]
+    got = {r.path: (r.licence, r.licence_from) for r in inherited_licenses(
+        spark.createDataFrame([(*f, 1) for f in files], "path string, text string, score int")).collect()}
+    assert got == {"h/LICENSE": ("MIT", "h/LICENSE"), "h/a/": ("CC-BY-NC-4.0", "h/a/"), "h/a/b/c.html": ("CC-BY-NC-4.0", "h/a/"),
+                   "h/d.html": ("MIT", "h/"), "h/a/own": ("GPL-3.0", "h/a/own"), "other/x": (None, None), "h/no": ("MIT", "h/"),
+                   None: (None, None), "alone": (None, None)}
+
+
+def test_paths_of_addresses(spark):
+    row = spark.range(1).select(url_path(F.lit("https://a.example/en/1.html?x=/y#z")).alias("p")).first()
+    assert row.p == "a.example/en/1.html"
