@@ -45,7 +45,7 @@ def next_ids(ids: DataFrame) -> DataFrame:
 
     Ids are ordered within blocks of 65,536 numbers, and only the blocks' ends over all of them.
     """
-    blocks = ids.withColumn("block", F.floor(F.col("doc_id") / _ID_BLOCK))
+    blocks = ids.withColumn("block", F.expr(f"doc_id div {_ID_BLOCK}"))
     inner = blocks.selectExpr("*", "lead(doc_id) over (partition by block order by doc_id desc) as inner_id")
     ends = (blocks.groupBy("block").agg(F.max("doc_id").alias("top"))
             .selectExpr("block", "coalesce(lead(top) over (order by block desc), max(top) over ()) as outer_id"))
@@ -66,17 +66,21 @@ def fingerprints_with_edits(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     length = F.char_length(_text(F.col("text")))
-    sizes = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.max(length).alias("n"))
+    named = docs.filter("doc_id is not null")
+    sizes = named.groupBy("doc_id").agg(F.max(length).alias("n"))
     link = next_ids(sizes).select(F.col("doc_id").alias("receiver"), F.col("next_id").alias("doc_id"),
                                   F.floor(F.col("n") / 3).cast("int").alias("wanted"))
     # Only the part of the next text that is used travels on.
-    following = (docs.join(link.hint("merge"), "doc_id")
+    following = (named.join(link.hint("merge"), "doc_id")
                  .select("receiver", F.substring(_text(F.col("text")), F.lit(1), F.col("wanted")).alias("start"),
                          merkle_fingerprint(F.col("text")).alias("next_fingerprint"))
                  .groupBy("receiver").agg(F.min(F.struct("start", "next_fingerprint")).alias("next")))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     own = F.substring(_text(F.col("text")), F.lit(1), (F.col("n_chars") - third).cast("int"))
-    return (docs.join(following.hint("merge"), F.col("doc_id") == F.col("receiver"), "left")
+    nameless = docs.filter("doc_id is null").withColumn("next", F.lit(None).cast(following.schema["next"].dataType))
+    # This join reads the same exchange of the texts as the one above.
+    return (named.join(following.hint("merge"), F.col("doc_id") == F.col("receiver"), "left")
+            .select("doc_id", "text", "next").union(nameless)
             .withColumn("n_chars", length.cast("long"))
             .withColumn("edited", F.concat(own, F.coalesce(F.substring(F.col("next.start"), F.lit(1), third), F.lit(""))))
             .withColumn("fingerprint", merkle_fingerprint(F.col("text")))

@@ -158,7 +158,7 @@ def _without_repeats(window: int):
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
-    """Remove from ``docs`` (doc_id, text) each word inside ``window`` words that also start earlier.
+    """Remove from ``docs`` (doc_id long, text) each word inside ``window`` words that also start earlier.
 
     Earlier means in a document with a smaller doc_id, or before in the same one; all windows
     are judged on the texts as given. Words are divided by ASCII white space. Returns per row
@@ -168,7 +168,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     repeat a doc_id count as one document: equal ones don't remove each other's words.
     ``window`` may be from 17 to 32.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select("doc_id", "text")
     named = docs.filter("doc_id is not null")
     anchors = stored(_anchors(named, window), "anchors")
     repeated = (anchors.filter("times > 0").selectExpr("doc_id", "anchor", "sum(times) over (partition by anchor) as n")
@@ -178,12 +178,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     shards = 1 + runs * (GRAM + window) // SHARD_WORDS
 
     # Both joins read one exchange of the texts.
-    passages = (docs.join(suspects.hint("merge"), "doc_id").mapInArrow(
+    passages = (named.join(suspects.hint("merge"), "doc_id").mapInArrow(
         _passages(window), "doc_id long, begin long, windows long, anchor long, words array<long>"))
     found = (passages.select("doc_id", "begin", "windows", "words", F.pmod("anchor", F.lit(shards)).alias("shard"))
              .groupBy("shard").applyInArrow(_passage_results(window), "doc_id long, begin long, windows long"))
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "windows")).alias("spans"))
-    return docs.join(spans.hint("merge"), "doc_id", "left").mapInArrow(
+    nameless = docs.filter("doc_id is null").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return named.join(spans.hint("merge"), "doc_id", "left").union(nameless).mapInArrow(
         _without_repeats(window), "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
 
 

@@ -24,7 +24,7 @@ _NORMAL, _USER_DEFINED = 1, 4
 class PrefixCounter(dict):
     """Maps a word, with the spaces before it, to the change of the count at each of its characters."""
 
-    def __init__(self, model: bytes, max_words: int = 300_000):
+    def __init__(self, model: bytes, max_words: int = 1_000_000):
         super().__init__()
         spec = sentencepiece_model_pb2.ModelProto()
         spec.ParseFromString(model)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -49,7 +50,7 @@ class WordTokenizer(dict):
     strings, and all texts for other kinds of vocabulary, by the library itself.
     """
 
-    def __init__(self, vocabulary: bytes, max_words: int = 300_000):
+    def __init__(self, vocabulary: bytes, max_words: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
         self.tokenizer.no_truncation()
@@ -60,7 +61,7 @@ class WordTokenizer(dict):
         self.max_words = max_words
 
     def _merged(self, text: str) -> bytes:
-        return np.array(self.merger.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.merger.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self._merged(" " + word)
