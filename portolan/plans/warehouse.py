@@ -5,29 +5,38 @@ under the warehouse root.  Writes that replace a table go to a new version
 folder and then repoint the table, so a job that fails midway leaves the
 table as it was, and a repeated write yields the same contents.
 
-A table declared with partition columns is merged one partition at a time:
-only the partitions that hold a merged key, or receive an incoming row, are
-rewritten (to new version folders) and repointed in the catalog; every other
-partition keeps its files.
+A table declared with partition columns is a view over its current version, a
+catalog table with one folder per partition.  A merge rewrites only the
+partitions that hold a merged key or receive an incoming row, registers a new
+version that shares every other partition's folder, and switches the view to
+it in one catalog step.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from portolan.operators.cleaning import conform
 from portolan.operators.identity import assign_ids, current_max_id
-from portolan.operators.quality import DataQualityError, duplicate_keys, require_rows
+from portolan.operators.quality import duplicate_keys, require_rows
 from portolan.schemas import LABEL_SHEET_TABLES, WAREHOUSE_BY_NAME, WAREHOUSE_TABLES, WarehouseTable
 from portolan.session import checkpoint_root
 
+log = logging.getLogger(__name__)
+
+# Property of a partitioned table's view that names the catalog table of its current version.
+CURRENT_VERSION = "portolan.current_version"
+
 # Label tables and the column names their code and label take.
 LABEL_COLUMNS: dict[str, tuple[str, str]] = {
     "address_code": ("code_id", "state"),
@@ -70,15 +79,6 @@ def partition_values(path: str, columns: Sequence[str]) -> tuple[str, ...]:
     return tuple(unquote(parts[c]) for c in columns)
 
 
-def written_partitions(files: Sequence[str], columns: Sequence[str]) -> dict[tuple[str, ...], str]:
-    """Partition values (as text) of written files, each with the folder that holds them."""
-    found: dict[tuple[str, ...], str] = {}
-    for path in files:
-        folder = path.rsplit("/", 1)[0]
-        found[partition_values(folder, columns)] = folder
-    return found
-
-
 class Warehouse:
     """Ten warehouse tables in one catalog database rooted at a shared folder."""
 
@@ -86,19 +86,42 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
+        self.locations: dict[str, str] = {}  # where this run put the tables it replaced
 
     # Table management -----------------------------------------------------------------
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def create_tables(self, tables=WAREHOUSE_TABLES) -> DataFrame:
-        """Create the tables if absent, in order; the first failure stops the run."""
+    def version_table(self, name: str) -> str:
+        """The catalog table that holds a table's rows: its current version if it is partitioned."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return next((r["value"] for r in properties if r["key"] == CURRENT_VERSION), name)
+
+    def _switch(self, name: str, version: str) -> None:
+        """Make a version the contents of a partitioned table, in one catalog step."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ('{CURRENT_VERSION}' = '{version}') "
+                       f"AS SELECT * FROM {self.qualified(version)}")
+
+    def _create_partitioned(self, table: WarehouseTable) -> None:
+        version = f"{table.name}__{uuid.uuid4().hex[:12]}"
+        self.spark.sql(create_table_sql(self.database, replace(table, name=version), f"{self.root}/{table.name}/{version}"))
+        self._switch(table.name, version)
+
+    def create_tables(self, tables=WAREHOUSE_TABLES, locations: Mapping[str, str] | None = None) -> DataFrame:
+        """Create the tables if absent, in order; the first failure stops the run.
+
+        A table named in ``locations`` is registered on the data already there.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_db'")
         rows = []
         for table in tables:
             existed = self.spark.catalog.tableExists(f"{self.database}.{table.name}")
-            self.spark.sql(create_table_sql(self.database, table, f"{self.root}/{table.name}/v-initial"))
+            if not table.partition_by:
+                location = (locations or {}).get(table.name, f"{self.root}/{table.name}/v-initial")
+                self.spark.sql(create_table_sql(self.database, table, location))
+            elif not existed:
+                self._create_partitioned(table)
             rows.append((table.name, not existed))
         return self.spark.createDataFrame(rows, "table_name string, created boolean")
 
@@ -107,7 +130,11 @@ class Warehouse:
         rows = []
         for table in tables:
             existed = self.spark.catalog.tableExists(f"{self.database}.{table.name}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
+            if existed and (version := self.version_table(table.name)) != table.name:
+                self.spark.sql(f"DROP VIEW {self.qualified(table.name)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
             rows.append((table.name, existed))
         return self.spark.createDataFrame(rows, "table_name string, dropped boolean")
 
@@ -130,6 +157,7 @@ class Warehouse:
         conformed.write.mode("overwrite").parquet(version)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{version}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self.locations[name] = version
 
     def replace_with_ids(self, name: str, rows: DataFrame, continue_ids: bool = False) -> None:
         """Replace (or extend) a table, numbering new rows after the current largest id, in key
@@ -147,7 +175,7 @@ class Warehouse:
             self.replace(name, assign_ids(rows.select(*table.schema.fieldNames()), order, 0))
 
     def partition_columns(self, name: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{self.version_table(name)}") if c.isPartition]
 
     def merge(self, name: str, incoming: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame],
               key: str | None = None) -> None:
@@ -178,16 +206,16 @@ class Warehouse:
         partition columns only (a one-column scan).  The join carries no hint:
         adaptive execution broadcasts the incoming keys when their measured size
         is small and otherwise shuffles both sides on the key.  The partitions
-        found are read with partition pruning, merged, written to a new version
-        folder and repointed; a partition left without rows is dropped.  Nothing
-        is repointed until every new file is written, so a failure while writing
-        leaves the table unchanged, and since the merge is idempotent a rerun
-        after a failure while repointing completes it.
+        found are read with partition pruning, merged and written to a new
+        version folder.  A new version is then registered with the written and
+        the untouched partitions, and the table switches to it in one step, so
+        a merge that fails anywhere leaves the table as it was.
         """
         existing = self.table(name)
         stored = [c for c in existing.columns if c != "id"]
         incoming = incoming.select(*stored)
-        table = self.qualified(name)
+        previous = self.version_table(name)
+        table = self.qualified(previous)
         # The catalog's partition list: one row per partition, bounded by the partition count.
         listed = {partition_values(r[0], partitions) for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         if not listed:
@@ -213,25 +241,28 @@ class Warehouse:
                     term = t if term is None else term & t
                 chosen = term if chosen is None else chosen | term
             current = existing.where(chosen).select(*stored)
-        merged = merge_fn(current, incoming)
-        version = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy(*partitions).parquet(version)
-        files = self.spark.read.schema(merged.schema).parquet(version).inputFiles()
-        written = written_partitions(files, partitions)
-        touched_text = {tuple(str(v) for v in values) for values in touched} | set(written)
-        gone = [v for v in touched_text if v not in written and v in listed]
-        added = [v for v in written if v not in listed]
-        moved = [v for v in written if v in listed]
-        if added:
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
-                f"PARTITION ({_partition_spec(partitions, v)}) LOCATION '{written[v]}'" for v in added))
-        for v in moved:
-            self.spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(partitions, v)}) "
-                           f"SET LOCATION '{written[v]}'")
-        if gone:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(
-                f"PARTITION ({_partition_spec(partitions, v)})" for v in gone))
-        self.spark.sql(f"REFRESH TABLE {table}")
+        # Each partition is written by as few tasks as its size allows.
+        merged = merge_fn(current, incoming).hint("rebalance", *partitions)
+        version = f"{name}__{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{name}/{version}"
+        merged.write.partitionBy(*partitions).parquet(folder)
+        # One row per partition written, not per file.
+        holders = (self.spark.read.schema(merged.schema).parquet(folder)
+                   .select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct())
+        written = {partition_values(r["folder"], partitions): r["folder"] for r in holders.collect()}
+        touched_text = {tuple(str(v) for v in values) for values in touched}
+        places = {v: self._partition_location(table, partitions, v) for v in listed - touched_text - set(written)} | written
+        declared = WarehouseTable(version, existing.schema, (), False, tuple(partitions))
+        self.spark.sql(create_table_sql(self.database, declared, f"{folder}-catalog"))
+        if places:
+            self.spark.sql(f"ALTER TABLE {self.qualified(version)} ADD " + " ".join(
+                f"PARTITION ({_partition_spec(partitions, v)}) LOCATION '{place}'" for v, place in places.items()))
+        self._switch(name, version)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def _partition_location(self, table: str, columns: Sequence[str], values: Sequence[str]) -> str:
+        described = self.spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({_partition_spec(columns, values)})")
+        return described.where("col_name = 'Location'").first()["data_type"]
 
     def row_counts(self, tables=WAREHOUSE_TABLES) -> DataFrame:
         parts = [self.table(t.name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows")
@@ -260,14 +291,26 @@ LOAD_STEPS = ("create_tables", "load_immigration", "load_demographic", "load_air
               "load_global_temperature", "load_labels", "assign_ids", "star_model")
 
 
+# Tables whose data each step may move.
+STEP_TABLES: dict[str, tuple[str, ...]] = {
+    "load_immigration": ("immigration",), "load_demographic": ("demographic",), "load_airport_code": ("airport_code",),
+    "load_global_temperature": ("global_temperature",), "load_labels": tuple(LABEL_SHEET_TABLES.values()),
+    "assign_ids": tuple(t.name for t in WAREHOUSE_TABLES if t.surrogate_id),
+}
+PROGRESS_SCHEMA = "run bigint, step string, locations map<string,string>"
+
+
 class FullLoad:
     """The whole load with a durable record of finished steps, so a rerun resumes.
 
     Each load writes its table's new version with ids assigned in the same
     pass (one write per table).  ``assign_ids`` then verifies that every id
     table numbers its rows 1..n without gaps, renumbering a table only when
-    it does not.  Steps are recorded in a progress table after they finish;
-    a rerun skips recorded steps, and every step is safe to repeat.
+    it does not.  Steps are recorded after they finish, with the folders of the
+    tables they wrote.  A rerun, also in a new process, registers the tables on
+    those folders and goes on with the missing steps; every step is safe to
+    repeat.  Once a run has finished all steps, the next one loads everything
+    anew and replaces the earlier contents.
     """
 
     def __init__(self, warehouse: Warehouse, sources: Mapping[str, Callable[[], DataFrame]],
@@ -278,19 +321,20 @@ class FullLoad:
         self.spark = warehouse.spark
         self.progress_path = f"{warehouse.root}/_progress"
 
-    def finished_steps(self) -> set[str]:
-        """Steps recorded as finished; each step records itself in its own folder."""
+    def _progress(self) -> list[dict]:
+        """Finished steps of all runs, oldest first, each with where it put the tables it wrote."""
         try:
-            done = self.spark.read.schema("step string").json(f"{self.progress_path}/*")
-            return {r["step"] for r in done.collect()}
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
+            done = self.spark.read.schema(PROGRESS_SCHEMA).json(f"{self.progress_path}/*/*").collect()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc):
+                return []
             raise
+        return sorted((r.asDict() for r in done), key=lambda r: (r["run"], LOAD_STEPS.index(r["step"])))
 
-    def _record(self, step: str) -> None:
-        (self.spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("overwrite")
-         .json(f"{self.progress_path}/{step}"))
+    def _record(self, run: int, step: str) -> None:
+        places = {t: self.wh.locations[t] for t in STEP_TABLES.get(step, ()) if t in self.wh.locations}
+        (self.spark.createDataFrame([(run, step, places)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite")
+         .json(f"{self.progress_path}/run-{run:06}/{step}"))
 
     def _load(self, name: str) -> None:
         df = self.sources[name]()
@@ -321,9 +365,14 @@ class FullLoad:
                 self.wh.replace_with_ids(row["table_name"], df.drop("id").checkpoint(eager=True))
 
     def run(self, stop_after: str | None = None) -> DataFrame:
-        done = self.finished_steps()
+        progress = self._progress()
+        run = max((r["run"] for r in progress), default=1)
+        done = {r["step"] for r in progress if r["run"] == run}
+        if done.issuperset(LOAD_STEPS):
+            run, done = run + 1, set()
+        places = {t: place for r in progress for t, place in (r["locations"] or {}).items()}
         actions: dict[str, Callable[[], object]] = {
-            "create_tables": lambda: self.wh.create_tables(),
+            "create_tables": lambda: self.wh.create_tables(locations=places),
             "load_immigration": lambda: self._load("immigration"),
             "load_demographic": lambda: self._load("demographic"),
             "load_airport_code": lambda: self._load("airport_code"),
@@ -333,30 +382,32 @@ class FullLoad:
             "star_model": lambda: self.star_builder(self.wh),
         }
         # Tables are re-registered on every run, so a new session finds them again.
-        if "create_tables" in done:
-            self.wh.create_tables()
-        self._step("create_tables", actions, done, stop_after)
+        self._step("create_tables", actions, run, done, stop_after, always=True)
         pending = [s for s in LOAD_STEPS if s.startswith("load_") and s not in done]
         if stop_after in pending:
             # Run loads one at a time up to the requested stop, so the stop point is exact.
             for step in pending:
-                self._step(step, actions, done, stop_after)
+                self._step(step, actions, run, done, stop_after)
         elif pending:
             # The five loads share no frames: run them as concurrent Spark jobs.
             with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-                for future in [pool.submit(self._step, step, actions, done, None) for step in pending]:
+                for future in [pool.submit(self._step, step, actions, run, done, None) for step in pending]:
                     future.result()
         for step in ("assign_ids", "star_model"):
-            self._step(step, actions, done, stop_after, always=(step == "star_model"))
-        return self.wh.row_counts()
+            self._step(step, actions, run, done, stop_after, always=(step == "star_model"))
+        counts = self.wh.row_counts()
+        for row in counts.collect():
+            log.info("%s: %d rows", row["table_name"], row["rows"])
+        return counts
 
-    def _step(self, step: str, actions, done: set[str], stop_after: str | None, always: bool = False) -> None:
+    def _step(self, step: str, actions, run: int, done: set[str], stop_after: str | None, always: bool = False) -> None:
         if step in done and not always:
             return
         actions[step]()
-        if step not in done:
-            self._record(step)
-        if stop_after == step:
+        new = step not in done
+        if new:
+            self._record(run, step)
+        if new and stop_after == step:
             raise LoadInterrupted(f"stopped after {step}")
 
 
@@ -378,13 +429,3 @@ def loaded_key_report(wh: Warehouse, tables=WAREHOUSE_TABLES) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def require_label_sets(labels: DataFrame) -> None:
-    from portolan.sources.labels import require_all_label_tables
-    require_all_label_tables(labels)
-
-
-def check_ids(df: DataFrame) -> None:
-    if df.where(F.col("id").isNull()).limit(1).count():
-        raise DataQualityError("rows without an id")

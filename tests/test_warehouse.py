@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portolan import jobs
 from portolan.operators.identity import assign_ids
 from portolan.plans.arrivals import merge_arrivals
-from portolan.plans.warehouse import LOAD_STEPS, FullLoad, LoadInterrupted
+from portolan.plans.warehouse import LOAD_STEPS, FullLoad, LoadInterrupted, Warehouse
 from portolan.schemas import IMMIGRATION
 from portolan.session import database_name, work_folder
 
@@ -153,6 +153,31 @@ def test_full_load_and_resume(spark, sf0001):
                                                                                       full["immigration"])
 
 
+def test_load_resumes_in_a_new_process(spark, sf0001):
+    """A new process with an in-memory catalog knows only the folder."""
+    full = _counts(jobs.full_warehouse_load(spark, sf0001))
+    for step in ("load_labels", "assign_ids", "star_model"):
+        wh = jobs._fresh_warehouse(spark, "resume")
+        with pytest.raises(LoadInterrupted):
+            FullLoad(wh, jobs._warehouse_sources(spark, sf0001), jobs.build_star_view).run(stop_after=step)
+        new = Warehouse(spark, database_name("resumed"), wh.root)
+        resumed = FullLoad(new, jobs._warehouse_sources(spark, sf0001), jobs.build_star_view).run()
+        assert _counts(resumed) == full, step
+
+
+def test_second_load_replaces_the_first(spark, sf0001):
+    wh = jobs._fresh_warehouse(spark, "twice")
+    sources = jobs._warehouse_sources(spark, sf0001)
+    FullLoad(wh, sources, jobs.build_star_view).run()
+    fewer = dict(sources, immigration=lambda: jobs.cleaned_arrivals(spark, sf0001).where("arrival_month = 4"))
+    expected = fewer["immigration"]().count()
+    assert 0 < expected < wh.table("immigration").count()
+    assert _counts(FullLoad(wh, fewer, jobs.build_star_view).run())["immigration"] == expected
+    new = Warehouse(spark, database_name("again"), wh.root)
+    new.create_tables(locations={"immigration": wh.locations["immigration"]})
+    assert new.table("immigration").count() == expected
+
+
 def _merged_table(spark):
     wh = jobs._fresh_warehouse(spark, "merge")
     wh.create_tables([jobs.MERGED_IMMIGRATION])
@@ -168,8 +193,8 @@ def test_partitioned_merge_rewrites_only_touched_months(spark, sf0001):
     wh = _merged_table(spark)
     wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
     assert _rows(wh) == collections.Counter(map(tuple, jobs.upserted_arrivals(spark, sf0001).collect()))
-    before = {r.partition: r for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('immigration')}").collect()}
-    locations = {p: spark.sql(f"DESCRIBE FORMATTED {wh.qualified('immigration')} PARTITION "
+    before = {r.partition: r for r in spark.sql(f"SHOW PARTITIONS {wh.qualified(wh.version_table('immigration'))}").collect()}
+    locations = {p: spark.sql(f"DESCRIBE FORMATTED {wh.qualified(wh.version_table('immigration'))} PARTITION "
                               f"({p.replace('/', ', ')})").where("col_name = 'Location'").first().data_type
                  for p in before}
     one = cleaned.where((F.col("arrival_year") == 2016) & (F.col("arrival_month") == 4)).limit(1)
@@ -181,7 +206,7 @@ def test_partitioned_merge_rewrites_only_touched_months(spark, sf0001):
     assert after.where(F.col("cicid") == cicid).select("arrival_month").collect() == [(11,)]
     assert after.count() == jobs.upserted_arrivals(spark, sf0001).count()
     for p, loc in locations.items():
-        now = spark.sql(f"DESCRIBE FORMATTED {wh.qualified('immigration')} PARTITION "
+        now = spark.sql(f"DESCRIBE FORMATTED {wh.qualified(wh.version_table('immigration'))} PARTITION "
                         f"({p.replace('/', ', ')})").where("col_name = 'Location'").first().data_type
         changed = p in (f"arrival_year={year}/arrival_month={month}", f"arrival_year={year}/arrival_month=11")
         assert (now != loc) == changed, p
@@ -201,44 +226,46 @@ def test_partitioned_merge_drops_a_month_left_empty(spark):
     moved = dict(first, arrival_month=2, log_date=dt.date(2016, 2, 5))
     wh.merge("immigration", spark.createDataFrame([first], IMMIGRATION), merge_arrivals, key="cicid")
     wh.merge("immigration", spark.createDataFrame([moved], IMMIGRATION), merge_arrivals, key="cicid")
-    parts = [r.partition for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('immigration')}").collect()]
+    parts = [r.partition for r in spark.sql(f"SHOW PARTITIONS {wh.qualified(wh.version_table('immigration'))}").collect()]
     assert parts == ["arrival_year=2016/arrival_month=2"]
     assert wh.table("immigration").select("cicid", "arrival_month").collect() == [(1, 2)]
 
 
 class _FailingSql:
-    """A session stand-in whose ``sql`` fails on the second partition repoint."""
+    """A session stand-in whose ``sql`` fails at the given catalog change."""
 
-    def __init__(self, spark):
+    def __init__(self, spark, fail_at):
         self._spark = spark
-        self.repoints = 0
+        self.fail_at = fail_at
 
     def sql(self, statement):
-        if "SET LOCATION" in statement:
-            self.repoints += 1
-            if self.repoints == 2:
-                raise RuntimeError("stopped while repointing")
+        if statement.startswith(("CREATE", "ALTER", "DROP")):
+            self.fail_at -= 1
+            if self.fail_at < 0:
+                raise RuntimeError("stopped")
         return self._spark.sql(statement)
 
     def __getattr__(self, name):
         return getattr(self._spark, name)
 
 
-def test_partitioned_merge_rerun_completes_after_a_stop_while_repointing(spark, sf0001):
+def test_partitioned_merge_stopped_at_any_step_is_all_or_nothing(spark, sf0001):
     cleaned = jobs.cleaned_arrivals(spark, sf0001)
     wh = _merged_table(spark)
     wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
     sample = cleaned.where(F.col("arrival_month").isin(4, 5, 6)).dropDuplicates(["cicid"]).limit(30)
     newer = sample.withColumn("log_date", F.lit("2999-01-01").cast("date")).withColumn("gender", F.lit("Z"))
     newer = spark.createDataFrame(newer.collect(), newer.schema)
-    wh.spark = _FailingSql(spark)
-    with pytest.raises(RuntimeError):
-        wh.merge("immigration", newer, merge_arrivals, key="cicid")
-    wh.spark = spark
+    before, after = _rows(wh), collections.Counter(map(tuple, merge_arrivals(cleaned, newer).collect()))
+    assert before != after
+    for step in range(4):
+        wh.spark = _FailingSql(spark, step)
+        with pytest.raises(RuntimeError):
+            wh.merge("immigration", newer, merge_arrivals, key="cicid")
+        wh.spark = spark
+        assert _rows(wh) == (before if step < 3 else after), step
     wh.merge("immigration", newer, merge_arrivals, key="cicid")
-    want = collections.Counter(map(tuple, merge_arrivals(cleaned, newer).collect()))
-    assert _rows(wh) == want
-    assert wh.table("immigration").where(F.col("gender") == "Z").count() == 30
+    assert _rows(wh) == after
 
 
 def test_partitioned_merge_loses_nothing_when_the_incoming_plan_is_not_repeatable(spark, sf0001):
