@@ -46,6 +46,6 @@ def integer_text(c: ColumnLike) -> Column:
 
     Anything that is not a whole number gives null.
     """
-    as_double = F.trim(as_column(c)).try_cast("double")
-    whole = as_double.isNotNull() & ~F.isnan(as_double) & (as_double == F.floor(as_double))
-    return F.when(whole, as_double.try_cast("bigint").cast("string"))
+    text = F.trim(as_column(c).cast("string"))
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1)
+    return F.when(digits != "", digits.try_cast("bigint").cast("string"))

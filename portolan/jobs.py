@@ -102,8 +102,7 @@ def clean_temperatures_job(spark: SparkSession, source: str) -> DataFrame:
 def partition_temperatures_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Write every temperature row as headerless CSV under a folder per country; rows per country."""
     input_path = table_path(source, "city_temperatures")
-    full = spark.read.schema(RAW_TABLES["city_temperatures"]).parquet(input_path)
-    return temp_plans.partition_by_country(full, input_path, work_folder(spark, "temperature-partitions"))
+    return temp_plans.partition_by_country(raw(spark, source, "city_temperatures"), input_path, work_folder(spark, "temperature-partitions"))
 
 
 def load_label_tables(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portolan.functions.text import region_state
 from portolan.operators.cleaning import filter_equals
+from portolan.operators.quality import require_columns
 from portolan.schemas import AIRPORT_CODE
 
 DEFAULT_FILTER = {"iso_country": "US"}
@@ -17,6 +18,7 @@ DEFAULT_FILTER = {"iso_country": "US"}
 def clean_airports(raw: DataFrame, filters: Mapping[str, object] | None = None) -> DataFrame:
     """Keep one country's airports (exact match on every filter), reduce the region to a state code,
     rename and drop columns.  ``None`` uses the default filter; an empty map keeps all rows."""
+    require_columns(raw, ["ident", "type", "iso_country", "iso_region"], what="airport codes")
     kept = filter_equals(raw, DEFAULT_FILTER if filters is None else filters)
     exprs = {
         "identifier": F.col("ident"), "ship_type": F.col("type"), "country": F.col("iso_country"),

@@ -71,14 +71,15 @@ def clean_arrivals(raw: DataFrame) -> DataFrame:
 
 
 def _truncates_to(c: str, value: int) -> Column:
-    """Raw doubles that cleaning turns into ``value`` (truncation toward zero, 0 for missing),
+    """Raw doubles that cleaning turns into ``value`` (truncation toward zero, 0 for missing or too large),
     written as plain comparisons where possible so the Parquet scan can skip row groups."""
     col = F.col(c)
     if value > 0:
         return (col >= float(value)) & (col < float(value + 1))
     if value < 0:
         return (col > float(value - 1)) & (col <= float(value))
-    return col.isNull() | F.isnan(col) | ((col > -1.0) & (col < 1.0))
+    too_large = (col >= 2.0 ** 31) | (col <= -2.0 ** 31 - 1)
+    return col.isNull() | F.isnan(col) | ((col > -1.0) & (col < 1.0)) | too_large
 
 
 def clean_month(raw: DataFrame, year: int, month: int) -> DataFrame:

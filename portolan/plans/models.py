@@ -22,21 +22,28 @@ MONTHS = list(range(1, 13))
 
 
 def climate_profiles(climatology: DataFrame) -> DataFrame:
-    """One row per series with its twelve monthly mean temperatures (series missing a month are left out)."""
+    """One row per series with its twelve monthly mean temperatures, null for a month without readings."""
     wide = climatology.groupBy(*SERIES).pivot("month", MONTHS).agg(F.first("mean_temp"))
-    wide = wide.select(*SERIES, *[F.col(str(m)).alias(f"m{m:02d}") for m in MONTHS])
-    return wide.na.drop(subset=[f"m{m:02d}" for m in MONTHS])
+    return wide.select(*SERIES, *[F.col(str(m)).alias(f"m{m:02d}") for m in MONTHS])
 
 
-def city_climate_clusters(climatology: DataFrame, k: int = 6, seed: int = 11, max_iter: int = 50) -> DataFrame:
-    """Cluster series by their monthly profile with k-means, iterating until the centres settle."""
+def city_climate_clusters(climatology: DataFrame, k: int = 6, seed: int = 11, max_iter: int = 10_000) -> DataFrame:
+    """Cluster series by their monthly profile with k-means, iterating until the centres settle.
+
+    Fails if they haven't after ``max_iter`` rounds.  A series without readings in some calendar
+    month belongs to no cluster: its cluster is null.  Fewer distinct profiles than ``k`` give
+    fewer clusters.
+    """
     profiles = climate_profiles(climatology).checkpoint(eager=True)
-    k = max(1, min(k, profiles.count()))
     features = [f"m{m:02d}" for m in MONTHS]
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(profiles)
+    is_complete = " and ".join(f"{m} is not null" for m in features)
+    complete = VectorAssembler(inputCols=features, outputCol="features").transform(profiles.where(is_complete))
+    partial = profiles.where(f"not ({is_complete})").withColumn("cluster", F.lit(None).cast("int"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features",
-                   predictionCol="cluster").fit(assembled)
-    clustered = model.transform(assembled)
+                   predictionCol="cluster").fit(complete)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"cluster centres still move after {max_iter} iterations")
+    clustered = model.transform(complete).drop("features").unionByName(partial)
     annual = sum(F.col(c) for c in features) / len(features)
     return clustered.select(*SERIES, F.col("cluster").cast("int"), annual.alias("annual_mean"),
                             F.col("m01").alias("january_mean"), F.col("m07").alias("july_mean"))

@@ -79,6 +79,7 @@ def partition_by_country(full: DataFrame, input_path: str, output_path: str, mod
     reject_output_inside_input(input_path, output_path)
     columns = [f.name for f in TEMPERATURE_PARTITION.fields]
     (full.select(*columns, PARTITION_COLUMN).write.mode(mode).partitionBy(PARTITION_COLUMN)
+     .option("partitionOverwriteMode", "static")  # folders of countries that are gone go too
      .option("header", False).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(output_path))
     written = read_country_partitions(spark, output_path)
@@ -149,8 +150,9 @@ def gap_fill(readings_df: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES).orderBy("m")
     before = F.last(F.when(F.col("reading").isNotNull(), F.struct("m", "reading")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(F.when(F.col("reading").isNotNull(), F.struct("m", "reading")), ignorenulls=True).over(
-        w.rowsBetween(0, Window.unboundedFollowing))
+    # Looks back from the other end: a frame up to a group's end would be read anew for each row.
+    after = F.last(F.when(F.col("reading").isNotNull(), F.struct("m", "reading")), ignorenulls=True).over(
+        Window.partitionBy(*SERIES).orderBy(F.desc("m")).rowsBetween(Window.unboundedPreceding, 0))
     framed = full.select(*SERIES, "m", "reading", before.alias("b"), after.alias("a"))
     slope = (F.col("a.reading") - F.col("b.reading")) / (F.col("a.m") - F.col("b.m"))
     interpolated = F.col("b.reading") + slope * (F.col("m") - F.col("b.m"))

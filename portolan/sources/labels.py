@@ -31,7 +31,9 @@ def _table_name_of(column: Column, mapping: dict[str, str]) -> Column:
 
 
 def _numeric_code(table: Column, code: Column) -> Column:
-    return F.when(table.isin(*sorted(NUMERIC_LABEL_TABLES)), integer_text(code)).otherwise(code)
+    # A number too large for the tables' int columns can't be a code of theirs.
+    number = F.when(integer_text(code).try_cast("int").isNotNull(), integer_text(code))
+    return F.when(table.isin(*sorted(NUMERIC_LABEL_TABLES)), number).otherwise(code)
 
 
 def load_label_tables(label_sheets: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def _intervals(markers: DataFrame, open_flag: str, close_flag: str) -> DataFrame
     """
     by_file = Window.partitionBy("file").orderBy("line_no")
     before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_file.rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("file").orderBy(F.desc("line_no")).rowsBetween(Window.unboundedPreceding, -1)
     flagged = markers.select(
         "*",
         F.max(F.when(F.col(open_flag), F.col("line_no"))).over(before).alias("_prev_open"),
@@ -165,7 +167,7 @@ def parse_format_lines(lines: DataFrame) -> DataFrame:
     visa_entries = visa_lines.select(
         "file", F.lit("i94visa").alias("format_name"), "line_no",
         F.regexp_extract(text, _COMMENT_ENTRY, 1).alias("code"),
-        strip_space(F.regexp_extract(text, _COMMENT_ENTRY, 2)).alias("label"),
+        strip_space(F.regexp_replace(F.regexp_extract(text, _COMMENT_ENTRY, 2), r"\*/.*$", "")).alias("label"),
     )
 
     entries = block_entries.unionByName(visa_entries)

@@ -15,8 +15,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw input table stored as Parquet under ``folder``, with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(folder, name))
+    """Read one raw input table stored as Parquet under ``folder``.
+
+    Declared columns have their declared types.  A declared column that the files
+    lack (by exact name) is absent from the result, so that checks can name it.
+    """
+    path, declared = table_path(folder, name), {f.name: f for f in RAW_TABLES[name].fields}
+    found = spark.read.parquet(path).schema
+    return spark.read.schema(T.StructType([declared.get(f.name, f) for f in found.fields])).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
