@@ -105,8 +105,8 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(model.slope) * x + F.lit(model.intercept))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_share: float = 0.02,
-                   min_ratio: float = 20.0) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_share: float = 0.1,
+                   min_ratio: float = 5.0) -> ToxicityModel:
     """Learn a lexicon from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
     Fits on ``max_rows`` labelled documents, chosen by a hash of their id. A word enters
@@ -134,7 +134,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
     error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
     # At most 1 / min_share words for each word of an average toxic document can pass.
     lexicon = {r["item"]: r["weight"] for r in counted(F.col("words")).withColumn("weight", ratio)
-               .filter((F.col("t") >= max(3, min_share * toxic)) & (ratio - 2 * error > float(np.log(min_ratio))))
+               .filter((F.col("t") >= max(5, min_share * toxic)) & (ratio - 2 * error > float(np.log(min_ratio))))
                .select("item", "weight").collect()}
     exceptions: tuple[str, ...] = ()
     if lexicon:
