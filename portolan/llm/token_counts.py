@@ -41,12 +41,16 @@ class PrefixCounter(dict):
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text: the pair with the best score merges first, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == -np.inf:
+        parts, scores = list(text), self.scores
+        while True:
+            best, at = None, 0
+            for i in range(len(parts) - 1):
+                score = scores.get(parts[i] + parts[i + 1])
+                if score is not None and (best is None or score > best):
+                    best, at = score, i
+            if best is None:
                 break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -59,12 +63,14 @@ class PrefixCounter(dict):
 
     def counts(self, word: str) -> list[int]:
         """Number of tokens of each prefix of ``word``, the empty one first."""
-        counts, last = [0], [""]
+        counts, last, scores = [0], [""], self.scores
         for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - self.longest), end):
+            # Only one piece fits; most are short.
+            for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
                 piece = word[begin:end]
-                if (piece in self.scores or begin == end - 1) and self._stay_apart(last[begin], piece):
-                    counts.append(counts[begin] + (1 if piece in self.scores else len(piece.encode())))
+                known = piece in scores
+                if (known or begin == end - 1) and self._stay_apart(last[begin], piece):
+                    counts.append(counts[begin] + (1 if known else len(piece.encode())))
                     last.append(piece)
                     break
         return counts
