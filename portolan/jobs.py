@@ -19,9 +19,10 @@ from portolan.plans import arrival_reports as reports
 from portolan.plans import demographics as demo_plans
 from portolan.plans import destinations, models, profiling
 from portolan.plans import temperatures as temp_plans
-from portolan.plans.arrivals import (clean_arrivals, clean_month, labels_are_small, latest_arrivals, merge_arrivals,
-                                     quarantined_arrivals, star_arrivals)
-from portolan.plans.warehouse import LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse, loaded_key_report
+from portolan.plans.arrivals import (clean_arrivals, clean_month, labels_are_small, latest_arrivals, loadable_arrivals,
+                                     merge_arrivals, quarantined_arrivals, star_arrivals)
+from portolan.plans.warehouse import (LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse, loaded_key_report, stored_labels,
+                                      write_label_tables)
 from portolan.schemas import IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
 from portolan.session import database_name, work_folder
 from portolan.sources import labels as label_sources
@@ -72,31 +73,51 @@ def temperature_readings(spark: SparkSession, source: str) -> DataFrame:
 
 # Cleaning and loading -----------------------------------------------------------------
 
+def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` as stored in a warehouse table of their own."""
+    wh = _fresh_warehouse(spark, name)
+    wh.create_tables([_plain_table(name, WAREHOUSE_BY_NAME[name].schema)])
+    wh.replace(name, rows)
+    return wh.table(name)
+
+
 def clean_arrivals_job(spark: SparkSession, source: str) -> DataFrame:
-    """Raw arrival records cleaned into the immigration layout; fails on empty input or output."""
+    """Clean raw arrival records into the immigration table; fails on empty input or output."""
     raw_df = raw(spark, source, "arrival_records")
     require_rows(raw_df, "arrival records")
     cleaned = clean_arrivals(raw_df)
     require_rows(cleaned, "cleaned arrival records")
-    return cleaned
+    return _written(spark, "immigration", cleaned)
 
 
 def clean_demographics_job(spark: SparkSession, source: str) -> DataFrame:
+    """Clean the census extract into the demographic table."""
     raw_df = raw(spark, source, "city_demographics")
     require_rows(raw_df, "city demographics")
-    return demo_plans.clean_demographics(raw_df)
+    return _written(spark, "demographic", demo_plans.clean_demographics(raw_df))
 
 
 def clean_airports_job(spark: SparkSession, source: str) -> DataFrame:
+    """Clean the airport list into the airport_code table."""
     raw_df = raw(spark, source, "airport_codes")
     require_rows(raw_df, "airport codes")
-    return airport_plans.clean_airports(raw_df)
+    return _written(spark, "airport_code", airport_plans.clean_airports(raw_df))
 
 
-def clean_temperatures_job(spark: SparkSession, source: str) -> DataFrame:
-    cleaned = cleaned_temperatures(spark, source)
+def clean_temperatures_job(spark: SparkSession, source: str, partition_first: bool = False) -> DataFrame:
+    """Clean one country's readings into the global_temperature table.
+
+    With ``partition_first`` the whole set is first written as one folder per country,
+    and only the chosen country's folder is read back.
+    """
+    if partition_first:
+        folder = work_folder(spark, "temperature-partitions")
+        temp_plans.partition_by_country(raw(spark, source, "city_temperatures"), table_path(source, "city_temperatures"), folder)
+        cleaned = temp_plans.clean_temperatures_from_partitions(spark, folder)
+    else:
+        cleaned = cleaned_temperatures(spark, source)
     require_rows(cleaned, "temperature rows of the chosen country")
-    return cleaned
+    return _written(spark, "global_temperature", cleaned)
 
 
 def partition_temperatures_by_country(spark: SparkSession, source: str) -> DataFrame:
@@ -105,13 +126,21 @@ def partition_temperatures_by_country(spark: SparkSession, source: str) -> DataF
     return temp_plans.partition_by_country(raw(spark, source, "city_temperatures"), input_path, work_folder(spark, "temperature-partitions"))
 
 
-def load_label_tables(spark: SparkSession, source: str) -> DataFrame:
-    """The six label tables as (table_name, code, label); fails when any would be empty."""
+def complete_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The label set of the workbook; fails when any of the six tables would be empty."""
     labels = label_sources.load_label_tables(raw(spark, source, "label_sheets"))
     label_sources.require_all_label_tables(labels)
     return labels
 
 
+def load_label_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Write the six label tables; their rows as (table_name, code, label)."""
+    wh = _fresh_warehouse(spark, "labels")
+    wh.create_tables([WAREHOUSE_BY_NAME[name] for name in LABEL_COLUMNS])
+    write_label_tables(wh, complete_labels(spark, source))
+    return stored_labels(wh)
+
+
 def parse_format_labels(spark: SparkSession, source: str) -> DataFrame:
     """Code-label entries of the SAS format source text."""
     return label_sources.parse_format_lines(raw(spark, source, "format_lines"))
@@ -129,9 +158,10 @@ def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def star_arrivals_model(spark: SparkSession, source: str) -> DataFrame:
-    """Every cleaned arrival with its codes decoded through the label tables."""
-    labels, bounded = label_set(spark, source)
-    return star_arrivals(cleaned_arrivals(spark, source), labels, bounded)
+    """Load the warehouse, then decode the codes of every loaded arrival; the view ``star_arrivals``."""
+    wh = _fresh_warehouse(spark, "warehouse")
+    FullLoad(wh, _warehouse_sources(spark, source), build_star_view).run()
+    return spark.table("star_arrivals")
 
 
 def _warehouse_sources(spark: SparkSession, source: str):
@@ -140,18 +170,13 @@ def _warehouse_sources(spark: SparkSession, source: str):
         "demographic": lambda: cleaned_demographics(spark, source),
         "airport_code": lambda: cleaned_airports(spark, source),
         "global_temperature": lambda: cleaned_temperatures(spark, source),
-        "labels": lambda: load_label_tables(spark, source),
+        "labels": lambda: complete_labels(spark, source),
     }
 
 
 def build_star_view(wh: Warehouse) -> DataFrame:
     """The star model over the loaded tables, registered as the view ``star_arrivals``."""
-    labels = None
-    for table_name, (code_col, label_col) in LABEL_COLUMNS.items():
-        part = wh.table(table_name).select(F.lit(table_name).alias("table_name"),
-                                           F.col(code_col).cast("string").alias("code"),
-                                           F.col(label_col).alias("label"))
-        labels = part if labels is None else labels.unionByName(part)
+    labels = stored_labels(wh)
     fact = wh.table("immigration").drop("id")
     star = star_arrivals(fact, labels, labels_are_small(labels))
     star.createOrReplaceTempView("star_arrivals")
@@ -284,9 +309,10 @@ def _raw_inputs(spark: SparkSession, source: str, names) -> dict[str, DataFrame]
     return {n: raw(spark, source, n) for n in names}
 
 
-def required_columns_check(spark: SparkSession, source: str) -> DataFrame:
+def required_columns_check(spark: SparkSession, source: str, fail: bool = False) -> DataFrame:
+    """Whether each input has the columns its jobs need; with ``fail``, an error that names missing ones."""
     tables = _raw_inputs(spark, source, profiling.REQUIRED_COLUMNS.keys())
-    return profiling.required_columns_check(tables)
+    return profiling.required_columns_check(tables, fail=fail)
 
 
 def input_row_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -304,9 +330,21 @@ def orphan_codes_report(spark: SparkSession, source: str) -> DataFrame:
                                          cleaned_airports(spark, source), cleaned_temperatures(spark, source))
 
 
+def load_valid_arrivals(wh: Warehouse, source: str) -> None:
+    """Clean the loadable arrival records into ``immigration``; the others go to ``arrival_quarantine`` with a reason."""
+    labels, bounded = label_set(wh.spark, source)
+    records = raw(wh.spark, source, "arrival_records")
+    held_back = quarantined_arrivals(records, labels, bounded)
+    wh.create_tables([_plain_table("arrival_quarantine", held_back.schema), _plain_table("immigration", IMMIGRATION)])
+    wh.replace("arrival_quarantine", held_back)
+    wh.replace("immigration", clean_arrivals(loadable_arrivals(records, labels, bounded)))
+
+
 def quarantine_bad_arrivals(spark: SparkSession, source: str) -> DataFrame:
-    labels, bounded = label_set(spark, source)
-    return quarantined_arrivals(raw(spark, source, "arrival_records"), labels, bounded)
+    """Load the valid arrival records and hold back the others; the rows held back."""
+    wh = _fresh_warehouse(spark, "arrivals")
+    load_valid_arrivals(wh, source)
+    return wh.table("arrival_quarantine")
 
 
 def column_presence_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -206,27 +206,24 @@ def arrival_mode_share_by_port(latest: DataFrame) -> DataFrame:
 def travellers_present_daily(latest: DataFrame) -> DataFrame:
     """Daily arrivals, departures and the running number of travellers present.
 
-    Events are aggregated per day first; the day spine spans the real date
-    range (bounded by the readable SAS day range, about 210,000 days), so the
-    running sum over days is a window over a bounded number of rows.
+    Every record becomes an arrival and, if it left, a departure, so one pass counts
+    both per day. The windows run over those days, whose number is bounded by the
+    readable SAS day range (about 210,000); days without events follow the day before.
     """
-    spark = latest.sparkSession
-    arrived = latest.where(is_real_date("arrival_date"))
-    arrivals = arrived.groupBy(F.col("arrival_date").alias("day")).agg(F.count(F.lit(1)).alias("arrivals"))
-    departures = (arrived.where(is_real_date("departure_date") & (F.col("departure_date") >= F.col("arrival_date")))
-                  .groupBy(F.col("departure_date").alias("day")).agg(F.count(F.lit(1)).alias("departures")))
-    bounds = arrivals.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "day date, arrivals bigint, departures bigint, present bigint")
-    dep_hi = departures.agg(F.max("day")).first()[0]
-    hi = max(bounds["hi"], dep_hi) if dep_hi is not None else bounds["hi"]
-    n_days = (hi - bounds["lo"]).days + 1
-    spine = spark.range(n_days).select(F.date_add(F.lit(bounds["lo"]), F.col("id").cast("int")).alias("day"))
-    daily = (spine.join(arrivals, "day", "left").join(departures, "day", "left")
-             .fillna(0, subset=["arrivals", "departures"]))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return daily.select("day", F.col("arrivals").cast("bigint"), F.col("departures").cast("bigint"),
-                        F.sum(F.col("arrivals") - F.col("departures")).over(running).cast("bigint").alias("present"))
+    arrival, departure = F.col("arrival_date"), F.col("departure_date")
+    left = F.when(is_real_date("departure_date") & (departure >= arrival), departure)
+    events = latest.where(is_real_date("arrival_date")).select(F.explode(F.array(
+        F.struct(arrival.alias("day"), F.lit(1).alias("arrived")), F.struct(left.alias("day"), F.lit(0).alias("arrived")))).alias("event"))
+    daily = (events.select("event.*").where(F.col("day").isNotNull()).groupBy("day")
+             .agg(F.sum("arrived").alias("arrivals"), F.sum(1 - F.col("arrived")).alias("departures")))
+    order = Window.orderBy("day")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.date_sub(F.lead("day").over(order), 1), F.col("day"))
+    spans = daily.select("*", until.alias("until"), F.sum(F.col("arrivals") - F.col("departures")).over(running).alias("present"))
+    days = spans.withColumn("date", F.explode(F.sequence("day", "until")))
+    first = F.col("date") == F.col("day")
+    return days.select(F.col("date").alias("day"), F.when(first, F.col("arrivals")).otherwise(0).cast("bigint").alias("arrivals"),
+                       F.when(first, F.col("departures")).otherwise(0).cast("bigint").alias("departures"), "present")
 
 
 def port_traffic_rank(latest: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from urllib.parse import unquote
 from concurrent.futures import ThreadPoolExecutor
 
@@ -160,17 +161,17 @@ class Warehouse:
         self.locations[name] = version
 
     def replace_with_ids(self, name: str, rows: DataFrame, continue_ids: bool = False) -> None:
-        """Replace (or extend) a table, numbering new rows after the current largest id, in key
-        order or, for a table declared so, in the order the rows are loaded."""
+        """Replace a table or, with ``continue_ids``, append to it, numbering new rows after the
+        current largest id, in key order or, for a table declared so, in the order the rows are
+        loaded. Appending leaves the files of earlier rows as they are."""
         table = WAREHOUSE_BY_NAME[name]
         if not table.surrogate_id:
             self.replace(name, rows)
             return
         order = table.key if table.ids_in_key_order else ()
         if continue_ids:
-            existing = self.table(name)
-            numbered = assign_ids(rows.select(*table.schema.fieldNames()), order, current_max_id(existing))
-            self.replace(name, existing.unionByName(numbered))
+            rows = conform(rows, table.schema)
+            self.append(name, assign_ids(rows, order, current_max_id(self.table(name))))
         else:
             self.replace(name, assign_ids(rows.select(*table.schema.fieldNames()), order, 0))
 
@@ -282,6 +283,21 @@ def label_rows(labels: DataFrame, table_name: str) -> DataFrame:
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def write_label_tables(wh: Warehouse, labels: DataFrame) -> None:
+    """Write the six label tables as concurrent jobs; they share only the label frame."""
+    names = list(LABEL_SHEET_TABLES.values())
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        for future in [pool.submit(wh.replace_with_ids, n, label_rows(labels, n)) for n in names]:
+            future.result()
+
+
+def stored_labels(wh: Warehouse) -> DataFrame:
+    """The six label tables as one frame (table_name, code, label)."""
+    parts = [wh.table(name).select(F.lit(name).alias("table_name"), F.col(code).cast("string").alias("code"),
+                                   F.col(label).alias("label")) for name, (code, label) in LABEL_COLUMNS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 class LoadInterrupted(RuntimeError):
     """Raised to stop a load after a named step (used to exercise resuming)."""
 
@@ -342,21 +358,21 @@ class FullLoad:
         self.wh.replace_with_ids(name, df)
 
     def _load_labels(self) -> None:
-        """Write the six label tables as concurrent jobs; they share only the label frame."""
-        labels = self.sources["labels"]()
-        names = list(LABEL_SHEET_TABLES.values())
-        with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            for future in [pool.submit(self.wh.replace_with_ids, n, label_rows(labels, n)) for n in names]:
-                future.result()
+        write_label_tables(self.wh, self.sources["labels"]())
 
     def _verify_ids(self) -> None:
-        """Check in one job that every id table numbers its rows 1..n; renumber any that does not."""
+        """Check in one job that every id table numbers its rows 1..n; renumber any that does not.
+
+        Ids are marked in one small bitmap per 32,768 of them, so only bitmaps are shuffled.
+        """
         id_tables = [t for t in WAREHOUSE_TABLES if t.surrogate_id]
         stats = None
         for table in id_tables:
-            part = self.wh.table(table.name).agg(
-                F.lit(table.name).alias("table_name"), F.count(F.lit(1)).alias("n"),
-                F.count_distinct("id").alias("d"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+            marks = self.wh.table(table.name).groupBy(F.bitmap_bucket_number("id").alias("bucket")).agg(
+                F.count(F.lit(1)).alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("id"))).alias("d"),
+                F.min("id").alias("lo"), F.max("id").alias("hi"))
+            part = marks.agg(F.lit(table.name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                             F.sum("d").alias("d"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
             stats = part if stats is None else stats.unionByName(part)
         for row in stats.collect():
             ok = row["n"] == 0 or (row["n"] == row["d"] and row["lo"] == 1 and row["hi"] == row["n"])

@@ -2,12 +2,13 @@
 
 Jobs that write intermediate or output files place them under the shared
 folder the cluster names in ``spark.checkpoint.dir``.  When a session has no
-checkpoint folder (a local run), one is derived from the catalog's warehouse
-folder, never from a machine-local temporary folder.
+checkpoint folder, a local run derives one from the catalog's warehouse folder;
+on a cluster that folder may lie on one machine, so the job fails instead.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,12 +44,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set from the warehouse folder when unset."""
+    """The shared checkpoint folder of the session; a local run sets it from the warehouse folder when unset."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)

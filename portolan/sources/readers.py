@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,19 +10,29 @@ from pyspark.sql import types as T
 from portolan.operators.quality import require_columns
 from portolan.schemas import RAW_TABLES
 
+# Extracts that don't separate their columns by commas.
+CSV_SEPARATORS = {"city_demographics": ";"}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw input table stored as Parquet under ``folder``.
+    """Read one raw input table under ``folder``: ``name.parquet`` or else ``name.csv``, with a header.
 
     Declared columns have their declared types.  A declared column that the files
     lack (by exact name) is absent from the result, so that checks can name it.
     """
     path, declared = table_path(folder, name), {f.name: f for f in RAW_TABLES[name].fields}
-    found = spark.read.parquet(path).schema
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        text = read_csv_text(spark, f"{folder.rstrip('/')}/{name}.csv", sep=CSV_SEPARATORS.get(name, ","))
+        return text.select(*[F.col(f"`{c}`").try_cast(declared[c].dataType).alias(c) if c in declared else F.col(f"`{c}`")
+                             for c in text.columns])
     return spark.read.schema(T.StructType([declared.get(f.name, f) for f in found.fields])).parquet(path)
 
 
