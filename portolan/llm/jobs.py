@@ -16,6 +16,7 @@ from portolan.llm.licenses import inherited_licenses, url_path
 from portolan.llm.near_duplicates import near_duplicate_groups
 from portolan.llm.packing import pack_documents
 from portolan.llm.repeated_passages import drop_repeated_passages
+from portolan.llm.storage import stored
 from portolan.llm.surrogates import replace_private_data
 from portolan.llm.token_counts import prefix_token_counts
 from portolan.llm.tokens import tokenizer_file
@@ -40,9 +41,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every web page without the lines that its site repeats."""
-    pages = table(spark, folder, "pages")
-    return drop_site_boilerplate(pages.select("page_id", url_host(F.col("url")).alias("site"),
-                                              page_lines(F.col("html")).alias("text")))
+    texts = table(spark, folder, "pages").select("page_id", url_host(F.col("url")).alias("site"), page_lines(F.col("html")).alias("text"))
+    # The texts are read twice; taking them out of the markup costs more than storing them.
+    return drop_site_boilerplate(stored(texts, "page-texts"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
