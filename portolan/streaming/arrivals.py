@@ -17,6 +17,8 @@ from portolan.plans.arrivals import clean_arrivals, merge_arrivals, with_quarant
 from portolan.plans.warehouse import Warehouse
 from portolan.schemas import ARRIVAL_RECORDS
 
+REPEAT_PARTS = 32
+
 
 def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw arrival files as a stream, read in arrival order of the files."""
@@ -81,8 +83,14 @@ def run_drop_repeats(spark: SparkSession, landing: str, checkpoint: str, sink: s
     before.  A batch replayed after a restart starts from the state of the
     batch before it and overwrites its own sink folder, so no row passes twice.
     The number of state partitions is fixed by the first run of a checkpoint.
+
+    Copies are first dropped within each of ``REPEAT_PARTS`` parts that the rows are
+    dealt to at random, so one row that makes up much of a batch is spread over many
+    tasks, and each part passes it on once at most.
     """
-    distinct = clean_arrivals(arrival_stream(spark, landing, files_per_batch)).dropDuplicates()
+    rows = clean_arrivals(arrival_stream(spark, landing, files_per_batch))
+    distinct = (rows.withColumn("_part", F.floor(F.rand(1) * REPEAT_PARTS)).dropDuplicates()
+                .drop("_part").dropDuplicates())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, sink, batch_id)

@@ -60,6 +60,17 @@ def test_drop_repeats_and_upsert(spark, sf0001):
         assert table == latest, layout.partition_by
 
 
+def test_a_row_repeated_in_every_file_passes_once(spark, sf0001):
+    base = folders()
+    table = pq.read_table(f"{sf0001}/arrival_records.parquet")
+    for i in range(2):
+        pq.write_table(table.take([0] * 500 + [i + 1]), f"{base}/landing/part-{i}.parquet")
+    streams.run_drop_repeats(spark, f"{base}/landing", f"{base}/ck", f"{base}/sink", 1).awaitTermination()
+    passed = streams.passed_rows(spark, f"{base}/sink", IMMIGRATION)
+    want = jobs.clean_arrivals(spark.read.parquet(f"{base}/landing")).distinct()
+    assert collections.Counter(map(tuple, passed.collect())) == collections.Counter(map(tuple, want.collect()))
+
+
 def test_validate_and_temperatures(spark, sf0001):
     base = folders()
     land(f"{sf0001}/arrival_records.parquet", f"{base}/landing", 2, 0, 2)
