@@ -12,6 +12,8 @@ import re
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from portolan.llm.storage import stored
+
 # Customary short notices, by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -84,7 +86,7 @@ def inherited_licenses(files: DataFrame, least: float = 0.6) -> DataFrame:
     for null paths. They replace columns of the same name. Files with the same path share
     their statements; of equally good matches the last licence by name is taken.
     """
-    found = stated_licenses(files.filter("path is not null"), least)
+    found = stored(stated_licenses(files.filter("path is not null"), least), "stated-licences")
     folder = F.regexp_replace("path", r"[^/]*$", "")
     folders = (found.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("licence_from"))
                .agg(F.max(F.struct("score", "licence")).alias("inherited")))
