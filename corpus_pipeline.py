@@ -25,8 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that their source repeats; n_chars follows the new text."""
-    kept = drop_site_boilerplate(docs.withColumn("site", F.col("source")))
+    """Documents without the lines that their source repeats; n_chars follows the new text.
+
+    A source holds many sites, so a line on one in a hundred of its documents is a repeated one.
+    """
+    kept = drop_site_boilerplate(docs.withColumn("site", F.col("source")), max_ratio=0.01)
     changed = F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", changed).select(docs.columns)
 

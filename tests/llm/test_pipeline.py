@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 from portolan.llm import jobs
 
@@ -8,3 +10,16 @@ def test_stages_keep_the_columns_and_most_documents(spark, odd):
     assert 0.6 * docs.count() < packed.select("doc_id").distinct().count() < docs.count()
     name, first = corpus_pipeline.STAGES[0]
     assert first(spark, docs, odd).schema == docs.schema
+
+
+def test_lines_that_a_source_repeats_go(spark, sf001):
+    docs = jobs.table(spark, sf001, "documents")
+    lines = lambda text: [x.strip() for x in (text or "").split("\n") if x.strip()]
+    before = {r.doc_id: (r.source, r.text) for r in docs.collect()}
+    sources = Counter(source for source, _ in set(before.values()))
+    pages = Counter((source, line) for source, text in set(before.values()) for line in set(lines(text)))
+    repeated = {k for k, n in pages.items() if n >= 5 and n > 0.01 * sources[k[0]]}
+    after = {r.doc_id: lines(r.text) for r in corpus_pipeline.drop_repeated_lines(spark, docs, sf001).collect()}
+    expected = {i: [x for x in lines(text) if (source, x) not in repeated] for i, (source, text) in before.items()}
+    assert after == expected
+    assert sum(len(lines(text)) for _, text in before.values()) - sum(map(len, after.values())) > 100
