@@ -26,18 +26,23 @@ SHARD_WORDS = 1_500_000
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grams(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Hashes of the ``GRAM`` words from each word on, and of ``window`` empty places after them."""
+    n = len(hashes) + window
+    padded, grams = np.concatenate([hashes, np.zeros(2 * window, np.uint64)]), np.zeros(n, np.uint64)
+    for j in range(GRAM):
+        grams = grams * _STEP + padded[j:j + n]
+    return mixed(grams)
+
+
+def anchored_runs(words: Words, window: int, grams: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of consecutive windows with the same anchor: (first word, number of windows, anchor)."""
-    h, n = words.hashes, len(words.hashes)
+    n = len(words.hashes)
     left = np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(n)
     whole = left >= window
     if not whole.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    padded = np.concatenate([h, np.zeros(2 * window, np.uint64)])
-    least = np.zeros(n + window, np.uint64)
-    for j in range(GRAM):
-        least = least * _STEP + padded[j:j + n + window]
-    least, span, width = mixed(least), window - GRAM + 1, 1
+    least, span, width = _grams(words.hashes, window) if grams is None else grams, window - GRAM + 1, 1
     while width < span:
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
@@ -51,19 +56,31 @@ def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np
     return starts, counts, anchor[starts]
 
 
+def _may_repeat_inside(grams: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
+    """Runs that have their anchor at two places, as every run with two equal windows does."""
+    places = np.zeros(len(starts), np.int32)
+    for j in range(MAX_RUN + window - GRAM):
+        places += (grams[np.minimum(starts + j, len(grams) - 1)] == anchors) & (j < counts + window - GRAM)
+    return places > 1
+
+
 def _anchors(docs: DataFrame, window: int) -> DataFrame:
-    """(anchor, doc_id, times): of the same anchors in one block of texts the first has their number, the others 0."""
+    """(anchor, doc_id, times): of the same anchors in one block of texts the first has their number, the others 0.
+
+    A run that may have equal windows itself counts twice.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for row, data, at in text_blocks(batch.column("text"), 4 << 20):
                 words = words_of(data, at)
-                starts, _, anchors = anchored_runs(words, window)
+                grams = _grams(words.hashes, window)
+                starts, counts, anchors = anchored_runs(words, window, grams)
                 text = np.searchsorted(words.offsets, starts, side="right") - 1
-                _, first, count = np.unique(anchors, return_index=True, return_counts=True)
+                _, first, group = np.unique(anchors, return_index=True, return_inverse=True)
                 times = np.zeros(len(anchors), np.int32)
-                times[first] = count
+                times[first] = np.bincount(group, 1 + _may_repeat_inside(grams, starts, counts, anchors, window), len(first))
                 yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(ids[row + text]), pa.array(times)],
                                                  names=["anchor", "doc_id", "times"])
 

@@ -49,6 +49,14 @@ def test_odd_rows(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_short_texts_that_repeat_only_themselves(spark):
+    rows = [(1, "one " * 25), (2, "two " * 21), (3, "three " * 20), (4, "a b c " * 9), (5, " ".join(f"w{i}" for i in range(40))), (6, "six " * 51)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in drop_repeated_passages(docs).collect()}
+    assert got == brute_force(rows, 20)
+    assert [got[i][1] for i in range(1, 7)] == [24, 20, 0, 24, 0, 50]
+
+
 def test_index_finds_first_occurrences():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(1, 3, 900), 0)
