@@ -2,14 +2,17 @@
 
 Texts are folded first, so that look-alike letters and digits written for letters
 match the plain word. All lexicon words are found in one pass (Aho-Corasick); words
-inside an exception phrase don't count. The summed weights, relative to the text's
-length, give the score.
+inside an exception phrase don't count. The lexicon also has beginnings of words, for
+languages that inflect and compound; they count in texts that use them often. The summed
+weights, relative to the text's length, give the score.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
@@ -39,6 +42,8 @@ def _folding() -> dict[int, str]:
 
 
 FOLDING = _folding()
+OFTEN = 3  # times that a text must have a beginning
+SHORTEST, LONGEST = 5, 12  # letters of a beginning
 
 
 def fold(text: str) -> str:
@@ -47,19 +52,22 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of lexicon words, phrases in which they don't count, and the score's curve."""
+    """Weights of lexicon words and of beginnings of words, phrases in which they don't count, and the score's curve."""
 
     weights: dict[str, float]
     exceptions: tuple[str, ...]
     slope: float
     intercept: float
+    beginnings: dict[str, float] = field(default_factory=dict)
 
     def matcher(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
+        for beginning, weight in self.beginnings.items():
+            automaton.add_word(fold(beginning), (len(beginning), weight, beginning))
         for word, weight in self.weights.items():
-            automaton.add_word(fold(word), (len(word), weight))
+            automaton.add_word(fold(word), (len(word), weight, ""))
         for phrase in self.exceptions:
-            automaton.add_word(fold(phrase), (len(phrase), None))
+            automaton.add_word(fold(phrase), (len(phrase), None, ""))
         if len(automaton):
             automaton.make_automaton()
         return automaton
@@ -70,26 +78,49 @@ def weight_per_word(text: str | None, matcher: ahocorasick.Automaton) -> float:
     if not text or not len(matcher):
         return 0.0
     found, excepted = [], []
-    for last, (length, weight) in matcher.iter(fold(text)):
+    for last, (length, weight, beginning) in matcher.iter(fold(text)):
         begin, end = last + 1 - length, last + 1
-        if (begin and text[begin - 1].isalnum()) or (end < len(text) and text[end].isalnum()):
+        if (begin and text[begin - 1].isalnum()) or (not beginning and end < len(text) and text[end].isalnum()):
             continue
         if weight is None:
             excepted.append((begin, end))
         else:
-            found.append((begin, end, weight))
+            found.append((begin, end, weight, beginning))
     if not found:
         return 0.0
     total, spans, at = 0.0, sorted(excepted), 0
-    reach = -1
-    for begin, end, weight in sorted(found):
+    reach, begun = -1, Counter()
+    for begin, end, weight, beginning in sorted(found):
         while at < len(spans) and spans[at][0] <= begin:
             reach = max(reach, spans[at][1])
             at += 1
-        total += weight if end > reach else 0.0
+        if end > reach and beginning:
+            begun[beginning, weight] += 1
+        elif end > reach:
+            total += weight
+    total += sum(weight * times for (_, weight), times in begun.items() if times >= OFTEN)
     return 1000 * total / len(text.split())
 
 
+def frequent_beginnings(text: str | None) -> list[str]:
+    """Beginnings that at least ``OFTEN`` words of a text have, of every length from ``SHORTEST`` to ``LONGEST``."""
+    words = [w for w in re.findall(r"[^\W_]+", (text or "").lower()) if len(w) >= SHORTEST]
+    found = []
+    for length in range(SHORTEST, LONGEST + 1):
+        often = {b for b, times in Counter(w[:length] for w in words).items() if times >= OFTEN}
+        found += sorted(often)
+        words = [w for w in words if len(w) > length and w[:length] in often]
+    return found
+
+
+def _beginnings_of(text: Column) -> Column:
+    @pandas_udf("array<string>")
+    def find(texts: pd.Series) -> pd.Series:
+        return texts.map(frequent_beginnings)
+
+    return find(text)
+
+
 def _weights_of(model: ToxicityModel, text: Column) -> Column:
     @pandas_udf("double")
     def measure(texts: pd.Series) -> pd.Series:
@@ -105,13 +136,15 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(model.slope) * x + F.lit(model.intercept))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_share: float = 0.1,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_docs: int = 5,
                    min_ratio: float = 5.0) -> ToxicityModel:
     """Learn a lexicon from ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
     Fits on ``max_rows`` labelled documents, chosen by a hash of their id. A word enters
-    the lexicon when at least ``min_share`` of the toxic documents have it and it is, with
-    confidence, ``min_ratio`` times as frequent in them as in others. Two-word phrases
+    the lexicon when at least ``min_docs`` toxic documents have it and it is, with
+    confidence, ``min_ratio`` times as frequent in them as in others. So does a beginning of
+    words, judged by the documents that have it often. Of a beginning and the entries that
+    start with it, the surer ones stay. Two-word phrases
     around a lexicon word that are rather found in harmless documents become exceptions.
     Labels without an id or value are left out. Without toxic examples every text scores 0.5
     at most.
@@ -132,10 +165,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
 
     ratio = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
     error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
-    # At most 1 / min_share words for each word of an average toxic document can pass.
-    lexicon = {r["item"]: r["weight"] for r in counted(F.col("words")).withColumn("weight", ratio)
-               .filter((F.col("t") >= max(5, min_share * toxic)) & (ratio - 2 * error > float(np.log(min_ratio))))
-               .select("item", "weight").collect()}
+
+    def telling(items: Column) -> list[tuple[float, str, float]]:
+        # At most max_rows / min_docs items for each one of an average toxic document can pass.
+        rows = (counted(items).select("item", ratio.alias("weight"), (ratio - 2 * error).alias("sure"), "t")
+                .filter((F.col("t") >= min_docs) & (F.col("sure") > float(np.log(min_ratio)))).collect())
+        return [(r["sure"], r["item"], r["weight"]) for r in rows]
+
+    lexicon, beginnings = _without_overlap(telling(F.col("words")), telling(_beginnings_of(F.col("text"))))
     exceptions: tuple[str, ...] = ()
     if lexicon:
         pairs = F.filter(F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 1, F.lit(1))), lambda i: F.when(
@@ -143,10 +180,24 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
             F.concat_ws(" ", F.get("words", i - 1), F.get("words", i)))), lambda x: x.isNotNull())
         exceptions = tuple(r["item"] for r in counted(pairs).filter((ratio + error < 0) & (F.col("c") >= 3))
                            .select("item").orderBy("item").collect())
-    model = ToxicityModel(lexicon, exceptions, 1.0, 0.0)
+    model = ToxicityModel(lexicon, exceptions, 1.0, 0.0, beginnings)
     points = sample.select("toxic", F.log1p(_weights_of(model, F.col("text"))).alias("x")).toPandas()
     slope, intercept = _curve(points["x"].to_numpy(), points["toxic"].to_numpy(float))
-    return ToxicityModel(lexicon, exceptions, slope, intercept)
+    return ToxicityModel(lexicon, exceptions, slope, intercept, beginnings)
+
+
+def _without_overlap(words: list[tuple[float, str, float]],
+                     beginnings: list[tuple[float, str, float]]) -> tuple[dict[str, float], dict[str, float]]:
+    """Weights of words and beginnings, given as (confidence, item, weight), so that no word of a text counts for a beginning and another entry."""
+    kept_words, kept_beginnings, covered = {}, {}, set()
+    entries = [(*x, False) for x in words] + [(*x, True) for x in beginnings]
+    for _, item, weight, begins in sorted(entries, key=lambda x: (-x[0], -len(x[1]), x[1], x[3])):
+        starts = [item[:n] for n in range(1, len(item) + 1)]
+        if any(s in kept_beginnings for s in starts) or (begins and item in covered):
+            continue
+        (kept_beginnings if begins else kept_words)[item] = weight
+        covered.update(starts)
+    return kept_words, kept_beginnings
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

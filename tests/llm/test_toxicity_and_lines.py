@@ -37,6 +37,19 @@ def test_learning_ignores_odd_labels(spark):
     assert learn_toxicity(docs, labels.limit(0)).weights == {}
 
 
+def test_beginnings_of_words(spark):
+    # Invented words: the toxic texts inflect one stem, which harmless ones use now and then.
+    rng = random.Random(2)
+    other = lambda: "".join(rng.choices("abdeiklmnorstu", k=rng.randint(3, 9)))
+    texts = [(i, " ".join([other() for _ in range(40)] + ["Grömpf" + other() for _ in range(4 if i % 5 == 0 else i % 2)])) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i, _ in texts[:200]], "doc_id long, toxic int")
+    model = learn_toxicity(docs, labels)
+    assert (list(model.weights), list(model.beginnings)) == ([], ["grömpf"])
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity_score(model, F.col("text")).alias("s")).collect()}
+    assert all((scores[i] > 0.7) == (i % 5 == 0) for i in scores)
+
+
 def test_lines_on_many_pages_of_a_site_go(spark):
     pages = [("a", f"Menu\nstory {i}\n\nfooter ", i) for i in range(10)] + [("a", "Menu\nstory 0\n\nfooter ", 0)] * 30
     pages += [("a", "Menu\nfooter", 7), ("a", None, 8), ("a", "", 9), ("b", "Menu\nother", 1), (None, "Menu", 1)]
