@@ -3,7 +3,9 @@
 A passage repeats when ``window`` consecutive words do. Each window is filed under its
 anchor, the smallest hash of any ``GRAM`` words in it, so equal windows have equal
 anchors. Only windows whose anchor occurs twice travel on: they are dealt by anchor to
-shards, and each shard indexes its passages and looks up every window in them.
+shards, and each shard indexes its passages and looks up every window in them. An anchor
+with more words than a shard should hold has its windows dealt one by one instead, by a
+hash of all their words.
 """
 
 from __future__ import annotations
@@ -87,8 +89,42 @@ def _anchors(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(find, "anchor long, doc_id long, times int")
 
 
-def _passages(window: int):
-    """Cut the windows with repeated anchors out of the texts; those that repeat in one block are decided there."""
+def _joined(doc: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted single windows as runs: (doc_id, first word, number of windows)."""
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (begin[1:] != begin[:-1] + 1)
+    edges = np.flatnonzero(new)
+    return doc[edges], begin[edges], np.diff(np.append(edges, len(doc)))
+
+
+def _single_windows(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, doc: np.ndarray,
+                    begin: np.ndarray, window: int) -> pa.RecordBatch:
+    """The windows of sorted runs one by one, with anchor and hash in place of their words; later equal ones are decided."""
+    run = np.repeat(np.arange(len(starts)), counts)
+    step = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts, anchors, doc, begin = starts[run] + step, anchors[run], doc[run], begin[run] + step
+    value = np.zeros(len(starts), np.uint64)
+    for j in range(window):
+        value = value * _STEP + hashes[starts + j]
+    value = mixed(value)
+    _, first, group = np.unique(value, return_index=True, return_inverse=True)
+    first = first[group]
+    later = (doc[first] != doc) | (begin[first] != begin)
+    past_doc, past_begin, past_windows = _joined(doc[later], begin[later])
+    doc, begin, anchors, value = doc[~later], begin[~later], anchors[~later], value[~later]
+    none, ones = np.zeros(len(past_doc), np.int64), np.ones(len(doc), np.int64)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate([past_doc, doc])), pa.array(np.concatenate([past_begin, begin])),
+         pa.array(np.concatenate([past_windows, ones])), pa.array(np.concatenate([past_doc, value.view(np.int64)])),
+         lists(np.column_stack([anchors, value]).ravel(), np.concatenate([none, 2 * np.arange(len(doc) + 1)]))],
+        names=["doc_id", "begin", "windows", "anchor", "words"])
+
+
+def _passages(window: int, crowded: np.ndarray):
+    """Cut the windows with repeated anchors out of the texts; those that repeat in one block are decided there.
+
+    Runs with ``crowded`` anchors are given as single windows.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +139,11 @@ def _passages(window: int):
                 text = np.searchsorted(words.offsets, starts, side="right") - 1
                 doc, begin = ids[row + text], starts - words.offsets[text]
                 order = np.lexsort((begin, doc))
-                starts, counts, anchors, doc, begin = (x[order] for x in (starts, counts, anchors, doc, begin))
+                runs = [x[order] for x in (starts, counts, anchors, doc, begin)]
+                single = np.isin(runs[2], crowded)
+                if single.any():
+                    yield _single_windows(words.hashes, *(x[single] for x in runs), window)
+                starts, counts, anchors, doc, begin = (x[~single] for x in runs)
                 value = counts.astype(np.uint64)
                 for j in range(MAX_RUN + window - 1):
                     inside = j < counts + window - 1
@@ -142,16 +182,28 @@ def _repeats(window: int):
         own, other = passage(at), passage(first[at])
         start = begin[own] + at - begins[own]
         later = (doc[other] != doc[own]) | (begin[other] + first[at] - begins[other] != start)
-        own, start = own[later], start[later]
-        new = np.ones(len(own), bool)
-        new[1:] = (own[1:] != own[:-1]) | (start[1:] != start[:-1] + 1)
-        edges = np.flatnonzero(new)
-        return pa.table({"doc_id": pa.array(doc[own[edges]], pa.int64()), "begin": pa.array(start[edges], pa.int64()),
-                         "windows": pa.array(np.diff(np.append(edges, len(own))), pa.int64())})
+        return _spans(*_joined(doc[own[later]], start[later]))
 
     return search
 
 
+def _spans(doc: np.ndarray, begin: np.ndarray, windows: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": pa.array(doc, pa.int64()), "begin": pa.array(begin, pa.int64()), "windows": pa.array(windows, pa.int64())})
+
+
+def _repeated_singles(shard: pa.Table) -> pa.Table:
+    """The single windows that an earlier one equals."""
+    doc, begin = shard["doc_id"].to_numpy(), shard["begin"].to_numpy()
+    anchor, value = pa.compute.list_flatten(shard["words"]).to_numpy().reshape(-1, 2).T
+    order = np.lexsort((begin, doc, value, anchor))
+    doc, begin, anchor, value = doc[order], begin[order], anchor[order], value[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (value[1:] != value[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))
+    later = (doc[first] != doc) | (begin[first] != begin)
+    return _spans(doc[later], begin[later], np.ones(later.sum(), np.int64))
+
+
 def _without_repeats(window: int):
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,10 +245,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     suspects = stored(repeated.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "repeated-anchors")
     runs = suspects.agg(F.sum(F.size("anchors"))).first()[0] or 0
     shards = 1 + runs * (GRAM + window) // SHARD_WORDS
+    # Fewer anchors than shards can be crowded.
+    crowded = [r["anchor"] for r in suspects.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
+               .filter(F.col("count") * (GRAM + window) > SHARD_WORDS).collect()] if shards > 1 else []
 
     # Both joins read one exchange of the texts.
     passages = (named.join(suspects.hint("merge"), "doc_id").mapInArrow(
-        _passages(window), "doc_id long, begin long, windows long, anchor long, words array<long>"))
+        _passages(window, np.array(crowded, np.int64).view(np.uint64)), "doc_id long, begin long, windows long, anchor long, words array<long>"))
     found = (passages.select("doc_id", "begin", "windows", "words", F.pmod("anchor", F.lit(shards)).alias("shard"))
              .groupBy("shard").applyInArrow(_passage_results(window), "doc_id long, begin long, windows long"))
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "windows")).alias("spans"))
@@ -206,13 +261,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _passage_results(window: int):
-    """Passages decided before (without words) as they are, and what the others repeat."""
+    """Passages decided before (without words) as they are, and what the others and the single windows repeat."""
     search = _repeats(window)
 
     def results(shard: pa.Table) -> pa.Table:
         sizes = pa.compute.list_value_length(shard["words"])
         decided = shard.filter(pa.compute.equal(sizes, 0)).select(["doc_id", "begin", "windows"])
-        open_ones = shard.filter(pa.compute.greater(sizes, 0))
-        return pa.concat_tables([decided, search(open_ones)]) if len(open_ones) else decided
+        singles, open_ones = shard.filter(pa.compute.equal(sizes, 2)), shard.filter(pa.compute.greater(sizes, 2))
+        found = [decided] + [_repeated_singles(singles)] * (len(singles) > 0)
+        return pa.concat_tables(found + [search(open_ones)] if len(open_ones) else found)
 
     return results

@@ -57,6 +57,29 @@ def test_short_texts_that_repeat_only_themselves(spark):
     assert [got[i][1] for i in range(1, 7)] == [24, 20, 0, 24, 0, 50]
 
 
+def test_a_passage_of_very_many_documents_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_WORDS", 1000)
+    sizes = spark.sparkContext.accumulator(0)
+    index = repeated_passages._repeats
+
+    def counting(window):
+        search = index(window)
+
+        def count(shard):
+            sizes.add(len(shard))
+            return search(shard)
+
+        return count
+
+    monkeypatch.setattr(repeated_passages, "_repeats", counting)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(i, f"{' '.join(f'a{i}-{j}' for j in range(15))} {passage} {' '.join(f'b{i}-{j}' for j in range(15))}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: tuple(r)[1:] for r in drop_repeated_passages(docs).collect()}
+    assert got == brute_force(rows, 20)
+    assert sizes.value < 50
+
+
 def test_index_finds_first_occurrences():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(1, 3, 900), 0)
