@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from portolan.llm.boilerplate import drop_site_boilerplate, page_lines, url_host
 from portolan.llm.decontamination import benchmark_overlap
+from portolan.llm.fill_in_middle import fill_in_middle, restored_text
 from portolan.llm.fingerprints import fingerprints_with_edits
+from portolan.llm.importance import importance_resample
 from portolan.llm.licenses import inherited_licenses, url_path
 from portolan.llm.near_duplicates import near_duplicate_groups
 from portolan.llm.packing import pack_documents
 from portolan.llm.repeated_passages import drop_repeated_passages
+from portolan.llm.secret_scan import find_secrets
 from portolan.llm.storage import stored
 from portolan.llm.surrogates import replace_private_data
 from portolan.llm.token_counts import prefix_token_counts
@@ -100,3 +103,31 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of 20 words that occur earlier."""
     return (drop_repeated_passages(table(spark, folder, "documents"), 20)
             .select("doc_id", "n_words", "n_removed", "kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of likely credentials in every document, with a digest of those in known notations."""
+    def joined(findings: F.Column) -> F.Column:
+        return F.array_join(F.transform(findings, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("findings", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("findings", lambda s: s["kind"] != "entropy")
+    return find_secrets(table(spark, folder, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("findings")).alias("spans"), count("entropy"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 % of the documents drawn for their likeness to the benchmark texts, with every document's weight."""
+    drawn = importance_resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=5)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle sample, with digests of the sample and of the text rebuilt from it."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    samples = fill_in_middle(table(spark, folder, "documents"))
+    return samples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                          digest(restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
