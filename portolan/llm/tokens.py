@@ -14,6 +14,10 @@ from tokenizers import Tokenizer
 # How byte-level vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The fast merger's splitter can't take about a million white space characters in a row.
+# Any run of twice this length fills one of the blocks of a text.
+SPACE_BLOCK = 100_000
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The contents of a vocabulary file, to send to the tasks; the folder defaults to TOKENIZER_DIR."""
@@ -47,7 +51,8 @@ class WordTokenizer(dict):
     A byte-level vocabulary always cuts before a single space, so a text's ids are those
     of its first word, then those of each other word with the space before it. Texts with
     several spaces in a row are encoded in one piece; texts with the vocabulary's special
-    strings, and all texts for other kinds of vocabulary, by the library itself.
+    strings or very long white space, and all texts for other kinds of vocabulary, by the
+    library itself.
     """
 
     def __init__(self, vocabulary: bytes, max_words: int = 1_000_000):
@@ -73,7 +78,8 @@ class WordTokenizer(dict):
 
     def ids(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit numbers."""
-        if self.merger is None or any(s in text for s in self.special):
+        if (self.merger is None or any(s in text for s in self.special)
+                or any(text[i:i + SPACE_BLOCK].isspace() for i in range(0, len(text) - SPACE_BLOCK + 1, SPACE_BLOCK))):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if "  " in text:
             return self._merged(text)

@@ -33,6 +33,12 @@ def test_ids_equal_the_library(vocabulary, library):
         assert np.frombuffer(word_tokenizer(vocabulary).ids(text), "<u4").tolist() == expected_ids(library, text), text
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\n "])
+def test_very_long_white_space(vocabulary, library, space):
+    text = f"a b{space * (1_200_000 // len(space))}c"
+    assert word_tokenizer(vocabulary).ids(text) == np.array(expected_ids(library, text), "<u4").tobytes()
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from("ab'tsL .,\n\t  é1½<|>_-漢"), max_size=40))
 def test_ids_equal_the_library_on_any_text(text):
