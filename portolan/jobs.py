@@ -9,6 +9,7 @@ checkpoint folder; jobs that manage catalog tables use a fresh database there.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from portolan.plans import destinations, models, profiling
 from portolan.plans import temperatures as temp_plans
 from portolan.plans.arrivals import (clean_arrivals, clean_month, labels_are_small, latest_arrivals, loadable_arrivals,
                                      merge_arrivals, quarantined_arrivals, star_arrivals)
+from portolan.plans.loads import column_fill, load_table
 from portolan.plans.warehouse import (LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse, loaded_key_report, stored_labels,
                                       write_label_tables)
 from portolan.schemas import IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
@@ -73,35 +75,29 @@ def temperature_readings(spark: SparkSession, source: str) -> DataFrame:
 
 # Cleaning and loading -----------------------------------------------------------------
 
-def _written(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """``rows`` as stored in a warehouse table of their own."""
+def _loaded(spark: SparkSession, name: str, rows: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A warehouse table of its own, loaded with cleaned ``rows``; logs rows read and written."""
     wh = _fresh_warehouse(spark, name)
     wh.create_tables([_plain_table(name, WAREHOUSE_BY_NAME[name].schema)])
-    wh.replace(name, rows)
+    load_table(wh, name, rows, clean)
     return wh.table(name)
 
 
 def clean_arrivals_job(spark: SparkSession, source: str) -> DataFrame:
     """Clean raw arrival records into the immigration table; fails on empty input or output."""
-    raw_df = raw(spark, source, "arrival_records")
-    require_rows(raw_df, "arrival records")
-    cleaned = clean_arrivals(raw_df)
-    require_rows(cleaned, "cleaned arrival records")
-    return _written(spark, "immigration", cleaned)
+    loaded = _loaded(spark, "immigration", raw(spark, source, "arrival_records"), clean_arrivals)
+    require_rows(loaded, "cleaned arrival records")
+    return loaded
 
 
 def clean_demographics_job(spark: SparkSession, source: str) -> DataFrame:
     """Clean the census extract into the demographic table."""
-    raw_df = raw(spark, source, "city_demographics")
-    require_rows(raw_df, "city demographics")
-    return _written(spark, "demographic", demo_plans.clean_demographics(raw_df))
+    return _loaded(spark, "demographic", raw(spark, source, "city_demographics"), demo_plans.clean_demographics)
 
 
 def clean_airports_job(spark: SparkSession, source: str) -> DataFrame:
     """Clean the airport list into the airport_code table."""
-    raw_df = raw(spark, source, "airport_codes")
-    require_rows(raw_df, "airport codes")
-    return _written(spark, "airport_code", airport_plans.clean_airports(raw_df))
+    return _loaded(spark, "airport_code", raw(spark, source, "airport_codes"), airport_plans.clean_airports)
 
 
 def clean_temperatures_job(spark: SparkSession, source: str, partition_first: bool = False) -> DataFrame:
@@ -110,14 +106,36 @@ def clean_temperatures_job(spark: SparkSession, source: str, partition_first: bo
     With ``partition_first`` the whole set is first written as one folder per country,
     and only the chosen country's folder is read back.
     """
+    full = raw(spark, source, "city_temperatures")
     if partition_first:
         folder = work_folder(spark, "temperature-partitions")
-        temp_plans.partition_by_country(raw(spark, source, "city_temperatures"), table_path(source, "city_temperatures"), folder)
-        cleaned = temp_plans.clean_temperatures_from_partitions(spark, folder)
+        temp_plans.partition_by_country(full, table_path(source, "city_temperatures"), folder)
+        country = temp_plans.country_partition(spark, folder, temp_plans.DEFAULT_COUNTRY)
     else:
-        cleaned = cleaned_temperatures(spark, source)
-    require_rows(cleaned, "temperature rows of the chosen country")
-    return _written(spark, "global_temperature", cleaned)
+        country = full.where(F.col(temp_plans.PARTITION_COLUMN) == F.lit(temp_plans.DEFAULT_COUNTRY))
+    return _loaded(spark, "global_temperature", country, temp_plans.clean_temperatures)
+
+
+def load_extracts(spark: SparkSession, source: str) -> DataFrame:
+    """Load four warehouse tables and report, per column, what arrived.
+
+    ``source`` may hold text extracts (``NAME.csv``) instead of Parquet tables. One row per
+    table and column: rows read from the input, rows loaded, present values (neither null
+    nor NaN) and different ones. Fails on an input without rows, and names a missing column.
+    """
+    wh = _fresh_warehouse(spark, "extracts")
+    report = None
+    for table, name, clean in (("immigration", "arrival_records", clean_arrivals),
+                               ("demographic", "city_demographics", demo_plans.clean_demographics),
+                               ("airport_code", "airport_codes", airport_plans.clean_airports),
+                               ("global_temperature", "city_temperatures", temp_plans.clean_temperatures)):
+        wh.create_tables([_plain_table(table, WAREHOUSE_BY_NAME[table].schema)])
+        read, loaded = load_table(wh, table, raw(spark, source, name), clean)
+        part = column_fill(wh.table(table)).select(
+            F.lit(table).alias("table_name"), "column_name", F.lit(read).cast("bigint").alias("rows_read"),
+            F.lit(loaded).cast("bigint").alias("rows_loaded"), "present", "distinct_values")
+        report = part if report is None else report.unionByName(part)
+    return report
 
 
 def partition_temperatures_by_country(spark: SparkSession, source: str) -> DataFrame:

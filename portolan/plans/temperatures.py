@@ -20,7 +20,7 @@ from portolan.functions.dates import is_real_date, strict_date
 from portolan.functions.text import title_case
 from portolan.operators.quality import DataQualityError, require_rows
 from portolan.schemas import GLOBAL_TEMPERATURE, TEMPERATURE_PARTITION
-from portolan.sources.readers import read_partition
+from portolan.sources.readers import CSV_OPTIONS, read_partition
 
 SERIES = ("country", "city", "latitude", "longitude")
 DEFAULT_COUNTRY = "United States"
@@ -89,15 +89,19 @@ def partition_by_country(full: DataFrame, input_path: str, output_path: str, mod
 def read_country_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Every per-country folder read back with the positional schema; Country stays text."""
     schema = T.StructType(list(TEMPERATURE_PARTITION.fields) + [T.StructField(PARTITION_COLUMN, T.StringType())])
-    return (spark.read.schema(schema).option("header", False).option("escape", '"')
-            .option("basePath", root).csv(root))
+    return spark.read.schema(schema).options(header=False, basePath=root, **CSV_OPTIONS).csv(root)
+
+
+def country_partition(spark: SparkSession, root: str, country: str) -> DataFrame:
+    """One country's rows, read from its own folder alone, with the positional schema."""
+    return read_partition(spark, root, PARTITION_COLUMN, country, schema=TEMPERATURE_PARTITION)
 
 
 def clean_temperatures_from_partitions(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Read only one country's folder with the positional schema and clean it; fail if it is empty."""
-    part = read_partition(spark, root, PARTITION_COLUMN, country, schema=TEMPERATURE_PARTITION)
+    part = country_partition(spark, root, country)
     require_rows(part, f"temperature partition {country}")
-    return _cleaned(part, F.lit(country)).select(*GLOBAL_TEMPERATURE.fieldNames())
+    return clean_temperatures(part, country).select(*GLOBAL_TEMPERATURE.fieldNames())
 
 
 def readings(raw: DataFrame) -> DataFrame:

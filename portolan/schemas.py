@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 _TYPES = {
     "string": T.StringType(), "double": T.DoubleType(), "float": T.FloatType(), "int": T.IntegerType(),
-    "bigint": T.LongType(), "date": T.DateType(), "boolean": T.BooleanType(),
+    "bigint": T.LongType(), "date": T.DateType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
 }
 
 
@@ -124,6 +124,10 @@ class WarehouseTable:
     ids_in_key_order: bool = True
 
 
+# One row per load of a single table.
+LOAD_LOG = WarehouseTable("load_log", _schema(
+    "load_id string, table_name string, finished timestamp, rows_read bigint, rows_written bigint, error string"), (), False)
+
 # Creation order of the ten warehouse tables.
 WAREHOUSE_TABLES: tuple[WarehouseTable, ...] = (
     # The fact table is numbered in load order: ordering it by cicid would range-shuffle every row.

@@ -13,6 +13,12 @@ from portolan.schemas import RAW_TABLES
 # Extracts that don't separate their columns by commas.
 CSV_SEPARATORS = {"city_demographics": ";"}
 
+# Text extracts keep every value as it is: white space, and separators, quotes (doubled) and line
+# breaks inside quotes. A null is an empty field, an empty text is "". The null mark is a text that
+# no file holds; with an empty one, the reader would turn empty texts into nulls.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\x01null\x01", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -30,9 +36,7 @@ def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        text = read_csv_text(spark, f"{folder.rstrip('/')}/{name}.csv", sep=CSV_SEPARATORS.get(name, ","))
-        return text.select(*[F.col(f"`{c}`").try_cast(declared[c].dataType).alias(c) if c in declared else F.col(f"`{c}`")
-                             for c in text.columns])
+        return read_csv_extract(spark, f"{folder.rstrip('/')}/{name}.csv", RAW_TABLES[name], sep=CSV_SEPARATORS.get(name, ","))
     return spark.read.schema(T.StructType([declared.get(f.name, f) for f in found.fields])).parquet(path)
 
 
@@ -44,27 +48,38 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+def read_csv_extract(spark: SparkSession, path: str, declared: T.StructType, sep: str = ",") -> DataFrame:
+    """CSV with a header, in any column order; columns of ``declared`` have their types, others are text.
+
+    A record with too few or too many fields, or a value that its type can't hold, fails the
+    read.  A quoted field may hold line breaks, so one file is read by one task: large
+    extracts should come as several files, all with the same header.
+    """
+    types = {f.name: f for f in declared.fields}
+    names = spark.read.options(header=True, sep=sep, **CSV_OPTIONS).csv(path).columns
+    schema = T.StructType([types.get(c, T.StructField(c, T.StringType())) for c in names])
+    return (spark.read.schema(schema).options(header=True, sep=sep, mode="FAILFAST", enforceSchema=False, columnPruning=False, **CSV_OPTIONS)
+            .csv(path))
+
+
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV with a header row and inferred types; doubled quotes are unescaped.
+    """CSV with a header row and inferred types.
 
     Inference costs an extra pass over the data; production loads should pass a
-    schema to :func:`read_csv_with_schema` instead.
+    schema to :func:`read_csv_extract` instead.
     """
-    return (spark.read.option("header", True).option("sep", sep).option("inferSchema", True)
-            .option("quote", '"').option("escape", '"').csv(path))
+    return spark.read.options(header=True, sep=sep, inferSchema=True, mode="FAILFAST", **CSV_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
     """CSV with every column read as a string."""
-    return (spark.read.option("header", header).option("sep", sep)
-            .option("quote", '"').option("escape", '"').csv(path))
+    return spark.read.options(header=header, sep=sep, mode="FAILFAST", **CSV_OPTIONS).csv(path)
 
 
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType, header: bool = False,
                          sep: str = ",") -> DataFrame:
     """CSV with a positional schema; malformed values become null (permissive mode)."""
-    return (spark.read.schema(schema).option("header", header).option("sep", sep)
-            .option("mode", "PERMISSIVE").option("quote", '"').option("escape", '"').csv(path))
+    return spark.read.schema(schema).options(header=header, sep=sep, mode="PERMISSIVE", **CSV_OPTIONS).csv(path)
 
 
 def read_source(spark: SparkSession, path: str, file_type: str = "csv", sep: str = ",",
@@ -96,7 +111,7 @@ def read_partition(spark: SparkSession, root: str, column: str, value: str,
     """
     reader = spark.read.option("basePath", root)
     if fmt == "csv":
-        reader = reader.option("header", False).option("mode", "PERMISSIVE").option("escape", '"')
+        reader = reader.options(header=False, mode="PERMISSIVE", **CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(column, T.StringType())]))
     df = reader.format(fmt).load(root)
