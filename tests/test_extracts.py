@@ -51,7 +51,7 @@ def test_columns_in_another_order_and_a_missing_one(spark, tmp_path):
 def test_unreadable_records_stop_the_load(spark, tmp_path, record):
     folder = extract(tmp_path, f"ident,type,elevation_ft\nA1,heliport,12\n{record}\n")
     with pytest.raises(Exception, match="(?i)malformed"):
-        read_raw_table(spark, folder, "airport_codes").select("ident").collect()
+        read_raw_table(spark, folder, "airport_codes").collect()
 
 
 def test_loads_are_logged(spark):
