@@ -8,6 +8,7 @@ checkpoint folder; jobs that manage catalog tables use a fresh database there.
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections.abc import Callable
 
@@ -18,7 +19,7 @@ from portolan.operators.quality import require_rows
 from portolan.plans import airports as airport_plans
 from portolan.plans import arrival_reports as reports
 from portolan.plans import demographics as demo_plans
-from portolan.plans import destinations, models, profiling
+from portolan.plans import destinations, history, models, places, profiling
 from portolan.plans import temperatures as temp_plans
 from portolan.plans.arrivals import (clean_arrivals, clean_month, labels_are_small, latest_arrivals, loadable_arrivals,
                                      merge_arrivals, quarantined_arrivals, star_arrivals)
@@ -270,6 +271,34 @@ def upsert_arrivals(spark: SparkSession, source: str) -> DataFrame:
     return wh.table("immigration").select(*IMMIGRATION.fieldNames())
 
 
+def arrival_version_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of each arrival record with the time it was valid and what changed.
+
+    The history table first gets the records logged before the newest month, then that month's.
+    """
+    wh = _fresh_warehouse(spark, "history")
+    wh.create_tables([history.HISTORY])
+    cleaned = cleaned_arrivals(spark, source)
+    newest = cleaned.agg(F.trunc(F.max("log_date"), "month")).first()[0]
+    if newest is not None:
+        for part in (cleaned.where(F.col("log_date") < F.lit(newest)), cleaned.where(F.col("log_date") >= F.lit(newest))):
+            history.record_versions(wh, part)
+    return history.versions(wh)
+
+
+def withdraw_delivery(spark: SparkSession, source: str, day: dt.date | None = None) -> DataFrame:
+    """Take the records logged on ``day`` (default: the day with the most) back out of the immigration table.
+
+    One row per record delivered that day with what became of it.
+    """
+    wh = _fresh_warehouse(spark, "withdrawal")
+    wh.create_tables([MERGED_IMMIGRATION, history.HISTORY])
+    cleaned = cleaned_arrivals(spark, source)
+    wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
+    history.record_versions(wh, cleaned)
+    return history.withdraw_day(wh, day or history.busiest_delivery(cleaned))
+
+
 def append_arrivals_table(spark: SparkSession, source: str) -> DataFrame:
     """Append cleaned arrivals twice, by column name, to a table declared with reversed columns."""
     from pyspark.sql import types as T
@@ -426,6 +455,16 @@ def arrivals_by_state_visa(spark: SparkSession, source: str) -> DataFrame:
     return reports.arrivals_by_state_visa(upserted_arrivals(spark, source), labels, bounded)
 
 
+def arrivals_as_published(spark: SparkSession, source: str) -> DataFrame:
+    """Arrivals per month as they were known at every month end, with the change since the one before."""
+    return history.arrivals_as_published(cleaned_arrivals(spark, source))
+
+
+def stay_survival_by_visa(spark: SparkSession, source: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of travellers of each visa type still present after each number of days."""
+    return history.stay_survival(upserted_arrivals(spark, source), as_of)
+
+
 def state_visit_seasonality(spark: SparkSession, source: str) -> DataFrame:
     """Arrivals per destination state and month with the month's share of the state's year."""
     labels, bounded = label_set(spark, source)
@@ -516,6 +555,13 @@ def arrivals_state_airports(spark: SparkSession, source: str) -> DataFrame:
     return destinations.arrivals_state_airports(cleaned_arrivals(spark, source), cleaned_airports(spark, source))
 
 
+def place_temperature_series(spark: SparkSession, source: str) -> DataFrame:
+    """Each temperature series with the state of its nearest airport and the population of its city there."""
+    labels, _ = label_set(spark, source)
+    return places.place_series(cleaned_temperatures(spark, source), cleaned_airports(spark, source),
+                               label_sources.label_table(labels, "address_code"), cleaned_demographics(spark, source))
+
+
 def city_climate_demographics(spark: SparkSession, source: str) -> DataFrame:
     return destinations.city_climate_demographics(cleaned_demographics(spark, source),
                                                   cleaned_temperatures(spark, source))

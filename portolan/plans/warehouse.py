@@ -179,18 +179,18 @@ class Warehouse:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{self.version_table(name)}") if c.isPartition]
 
     def merge(self, name: str, incoming: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame],
-              key: str | None = None) -> None:
+              key: str | None = None, also_keys: DataFrame | None = None) -> None:
         """Merge incoming rows into a table with ``merge_fn(existing, incoming)``, copy-on-write.
 
-        ``merge_fn`` must keep at most one row per ``key`` and be idempotent.  An
-        unpartitioned table is rewritten whole; a partitioned table (``key``
-        required) only in the partitions the merge can change.
+        ``merge_fn`` may change only rows whose ``key`` is among the incoming rows or in
+        ``also_keys``, and must be idempotent.  An unpartitioned table is rewritten whole; a
+        partitioned table (``key`` required) only in the partitions the merge can change.
         """
         partitions = self.partition_columns(name)
         if partitions:
             if key is None:
                 raise ValueError("merging into a partitioned table needs the merge key")
-            self._merge_partitions(name, incoming, merge_fn, key, partitions)
+            self._merge_partitions(name, incoming, merge_fn, key, partitions, also_keys)
             return
         existing = self.table(name)
         stored = [c for c in existing.columns if c != "id"]
@@ -200,8 +200,8 @@ class Warehouse:
         self.replace(name, merged)
 
     def _merge_partitions(self, name: str, incoming: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame],
-                          key: str, partitions: list[str]) -> None:
-        """Rewrite only the partitions that hold an incoming key or receive an incoming row.
+                          key: str, partitions: list[str], also_keys: DataFrame | None) -> None:
+        """Rewrite only the partitions that hold a key to merge or receive an incoming row.
 
         The keys of the incoming rows are matched against the table's key and
         partition columns only (a one-column scan).  The join carries no hint:
@@ -228,7 +228,8 @@ class Warehouse:
             # is written without having been read back first, whatever the incoming plan.
             checkpoint_root(self.spark)
             incoming = incoming.checkpoint(eager=True)
-            keys = incoming.select(key).where(F.col(key).isNotNull()).distinct()
+            keys = incoming.select(key) if also_keys is None else incoming.select(key).union(also_keys.select(key))
+            keys = keys.where(F.col(key).isNotNull()).distinct()
             holders = existing.select(key, *partitions).join(keys, key, "left_semi")
             touched = [tuple(r) for r in holders.select(*partitions).union(incoming.select(*partitions))
                        .distinct().collect()]
