@@ -15,18 +15,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.functions.dates import is_missing_number, is_real_date
 from portolan.operators.quality import require_rows
 from portolan.plans import airports as airport_plans
 from portolan.plans import arrival_reports as reports
 from portolan.plans import demographics as demo_plans
-from portolan.plans import destinations, history, models, places, profiling
+from portolan.plans import deliveries, destinations, history, models, places, profiling
 from portolan.plans import temperatures as temp_plans
 from portolan.plans.arrivals import (clean_arrivals, clean_month, labels_are_small, latest_arrivals, loadable_arrivals,
                                      merge_arrivals, quarantined_arrivals, star_arrivals)
 from portolan.plans.loads import column_fill, load_table
 from portolan.plans.warehouse import (LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse, loaded_key_report, stored_labels,
                                       write_label_tables)
-from portolan.schemas import IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
+from portolan.schemas import DELIVERY_LOG, IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
 from portolan.session import database_name, work_folder
 from portolan.sources import labels as label_sources
 from portolan.sources.readers import read_raw_table, table_path
@@ -145,6 +146,29 @@ def partition_temperatures_by_country(spark: SparkSession, source: str) -> DataF
     return temp_plans.partition_by_country(raw(spark, source, "city_temperatures"), input_path, work_folder(spark, "temperature-partitions"))
 
 
+def load_temperatures_by_country(spark: SparkSession, source: str) -> DataFrame:
+    """Split the temperatures into a partition per country and load each from its own.
+
+    One row per country: rows in its partition and in the table, readings among these, and
+    their first and last real date. Rows without a country aren't loaded.
+    """
+    folder = work_folder(spark, "temperature-partitions")
+    counts = temp_plans.partition_by_country(raw(spark, source, "city_temperatures"), table_path(source, "city_temperatures"), folder)
+    written = {r["country"]: r["rows"] for r in counts.where("country != ''").collect()}  # bounded by the number of countries
+    wh = _fresh_warehouse(spark, "temperatures")
+    wh.create_tables([temp_plans.BY_COUNTRY])
+    partitions = temp_plans.read_country_partitions(spark, folder)
+    for country in written:
+        temp_plans.load_country(wh, partitions, country)
+    real = F.when(is_real_date("date"), F.col("date"))
+    loaded = wh.table("global_temperature").groupBy("country").agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.count_if(~is_missing_number("avg")).alias("readings"),
+        F.min(real).alias("first_date"), F.max(real).alias("last_date"))
+    return (spark.createDataFrame(list(written.items()), "country string, partition_rows bigint").join(loaded, "country", "left")
+            .select("country", "partition_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("loaded_rows", "readings")],
+                    "first_date", "last_date"))
+
+
 def complete_labels(spark: SparkSession, source: str) -> DataFrame:
     """The label set of the workbook; fails when any of the six tables would be empty."""
     labels = label_sources.load_label_tables(raw(spark, source, "label_sheets"))
@@ -299,6 +323,25 @@ def withdraw_delivery(spark: SparkSession, source: str, day: dt.date | None = No
     return history.withdraw_day(wh, day or history.busiest_delivery(cleaned))
 
 
+def delivery_load_log(spark: SparkSession, source: str) -> DataFrame:
+    """Load the arrival records month by month of their log date; what each delivery read, added and replaced."""
+    wh = _fresh_warehouse(spark, "deliveries")
+    wh.create_tables([MERGED_IMMIGRATION, DELIVERY_LOG])
+    for month, rows in deliveries.deliveries(raw(spark, source, "arrival_records")):
+        deliveries.load_delivery(wh, month, rows)
+    return wh.table(DELIVERY_LOG.name)
+
+
+def expire_table_versions(spark: SparkSession, source: str, keep: int = 3) -> DataFrame:
+    """Merge the deliveries one by one, then delete what the newest ``keep`` table versions don't use; these versions."""
+    wh = Warehouse(spark, database_name("versions"), work_folder(spark, "versions"), keep_versions=True)
+    wh.create_tables([MERGED_IMMIGRATION])
+    for _, rows in deliveries.deliveries(raw(spark, source, "arrival_records")):
+        wh.merge("immigration", clean_arrivals(rows), merge_arrivals, key="cicid")
+    wh.expire_versions("immigration", keep)
+    return deliveries.version_report(wh)
+
+
 def append_arrivals_table(spark: SparkSession, source: str) -> DataFrame:
     """Append cleaned arrivals twice, by column name, to a table declared with reversed columns."""
     from pyspark.sql import types as T
@@ -356,8 +399,8 @@ def _raw_inputs(spark: SparkSession, source: str, names) -> dict[str, DataFrame]
     return {n: raw(spark, source, n) for n in names}
 
 
-def required_columns_check(spark: SparkSession, source: str, fail: bool = False) -> DataFrame:
-    """Whether each input has the columns its jobs need; with ``fail``, an error that names missing ones."""
+def required_columns_check(spark: SparkSession, source: str, fail: bool = True) -> DataFrame:
+    """Check that each input has the columns its jobs need; fails, naming the missing ones, unless told to report them."""
     tables = _raw_inputs(spark, source, profiling.REQUIRED_COLUMNS.keys())
     return profiling.required_columns_check(tables, fail=fail)
 

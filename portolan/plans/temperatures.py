@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 from portolan.functions.dates import is_real_date, strict_date
 from portolan.functions.text import title_case
 from portolan.operators.quality import DataQualityError, require_rows
-from portolan.schemas import GLOBAL_TEMPERATURE, TEMPERATURE_PARTITION
+from portolan.plans.loads import load_table
+from portolan.plans.warehouse import Warehouse
+from portolan.schemas import GLOBAL_TEMPERATURE, TEMPERATURE_PARTITION, WarehouseTable
 from portolan.sources.readers import CSV_OPTIONS, read_partition
 
 SERIES = ("country", "city", "latitude", "longitude")
@@ -104,6 +106,21 @@ def clean_temperatures_from_partitions(spark: SparkSession, root: str, country:
     return clean_temperatures(part, country).select(*GLOBAL_TEMPERATURE.fieldNames())
 
 
+# The temperature table with a folder per country, so that one can be loaded alone.
+BY_COUNTRY = WarehouseTable("global_temperature", GLOBAL_TEMPERATURE, (), False, ("country",))
+
+
+def load_country(wh: Warehouse, partitions: DataFrame, country: str) -> None:
+    """Load one country's rows from its partition and replace only these in ``global_temperature``.
+
+    Fails if there is no partition of exactly that name.
+    """
+    part = partitions.where(F.col(PARTITION_COLUMN) == F.lit(country))
+    require_rows(part, f"temperature partition {country!r}")
+    load_table(wh, BY_COUNTRY.name, part, lambda rows: clean_temperatures(rows, country),
+               lambda rows: wh.replace_partition(BY_COUNTRY.name, {"country": country}, rows))
+
+
 def readings(raw: DataFrame) -> DataFrame:
     """Cleaned rows of every country, exact repeats once, with a real date and a temperature."""
     return (clean_all_countries(raw).where(is_real_date("date") & F.col("avg").isNotNull())

@@ -15,6 +15,7 @@ it in one catalog step.
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
@@ -37,6 +38,8 @@ log = logging.getLogger(__name__)
 
 # Property of a partitioned table's view that names the catalog table of its current version.
 CURRENT_VERSION = "portolan.current_version"
+# Properties of a version: its number, and the version that it replaced.
+VERSION_NUMBER, REPLACED_VERSION = "portolan.version_number", "portolan.replaced_version"
 
 # Label tables and the column names their code and label take.
 LABEL_COLUMNS: dict[str, tuple[str, str]] = {
@@ -80,14 +83,25 @@ def partition_values(path: str, columns: Sequence[str]) -> tuple[str, ...]:
     return tuple(unquote(parts[c]) for c in columns)
 
 
+def _plain_path(folder: str) -> str:
+    """A folder without the differing ways to write its file system."""
+    return re.sub(r"^file:/+", "/", folder)
+
+
 class Warehouse:
-    """Ten warehouse tables in one catalog database rooted at a shared folder."""
+    """Ten warehouse tables in one catalog database rooted at a shared folder.
 
-    def __init__(self, spark: SparkSession, database: str, root: str):
+    With ``keep_versions``, merges into partitioned tables leave the versions they replace
+    readable until :meth:`expire_versions`.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, root: str, keep_versions: bool = False):
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
+        self.keep_versions = keep_versions
         self.locations: dict[str, str] = {}  # where this run put the tables it replaced
+        self._made: dict[str, set[str]] = {}  # folders of partitions this run wrote, by the version folder they are in
 
     # Table management -----------------------------------------------------------------
 
@@ -96,8 +110,10 @@ class Warehouse:
 
     def version_table(self, name: str) -> str:
         """The catalog table that holds a table's rows: its current version if it is partitioned."""
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return next((r["value"] for r in properties if r["key"] == CURRENT_VERSION), name)
+        return self._properties(name).get(CURRENT_VERSION, name)
+
+    def _properties(self, name: str) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
 
     def _switch(self, name: str, version: str) -> None:
         """Make a version the contents of a partitioned table, in one catalog step."""
@@ -259,8 +275,74 @@ class Warehouse:
         if places:
             self.spark.sql(f"ALTER TABLE {self.qualified(version)} ADD " + " ".join(
                 f"PARTITION ({_partition_spec(partitions, v)}) LOCATION '{place}'" for v, place in places.items()))
+        number = int(self._properties(previous).get(VERSION_NUMBER, 0)) + 1
+        self.spark.sql(f"ALTER TABLE {self.qualified(version)} SET TBLPROPERTIES "
+                       f"('{VERSION_NUMBER}' = '{number}', '{REPLACED_VERSION}' = '{previous}')")
+        self._made[folder] = set(written.values())
         self._switch(name, version)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if not self.keep_versions:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def versions(self, name: str) -> dict[int, str]:
+        """Catalog tables of the versions of a partitioned table that can be read, newest first."""
+        found: dict[int, str] = {}
+        version = self.version_table(name)
+        while version and self.spark.catalog.tableExists(f"{self.database}.{version}"):
+            properties = self._properties(version)
+            found[int(properties.get(VERSION_NUMBER, 0))] = version
+            version = properties.get(REPLACED_VERSION)
+        return found
+
+    def expire_versions(self, name: str, keep: int = 3) -> tuple[int, int]:
+        """Delete stored data that none of the newest ``keep`` versions uses; files and bytes deleted.
+
+        Versions share the folders of partitions that a merge left alone, so a folder goes only
+        when no kept version reads it. Files go before the versions are dropped, oldest first:
+        after a stop midway the next call finds the rest. Only folders that this warehouse
+        object wrote are deleted.
+        """
+        if keep < 1:
+            raise ValueError("the current version can't expire")
+        known = self.versions(name)
+        numbers = sorted(known, reverse=True)
+        used = {unquote(file.rsplit("/", 1)[0]) for n in numbers[:keep] for file in self.spark.table(self.qualified(known[n])).inputFiles()}
+        used = {_plain_path(folder) for folder in used}
+        files = size = 0
+        for version in [known[n] for n in reversed(numbers[keep:])]:
+            root = f"{self.root}/{name}/{version}"
+            made = self._made.get(root, set())
+            unused = {folder for folder in made if _plain_path(unquote(folder)) not in used}
+            for folder in [root] if made and unused == made else sorted(unused):
+                n, length = self._delete(folder)
+                files, size = files + n, size + length
+            self._made[root] = made - unused
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
+        log.info("%s: %d files of expired versions deleted, %d bytes", name, files, size)
+        return files, size
+
+    def _delete(self, folder: str) -> tuple[int, int]:
+        """Delete a folder that this object wrote; its files and bytes, none if it is gone already."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not store.exists(path):
+            return 0, 0
+        content = store.getContentSummary(path)
+        counts = content.getFileCount(), content.getLength()
+        store.delete(path, True)
+        return counts
+
+    def replace_partition(self, name: str, values: Mapping[str, str], rows: DataFrame) -> None:
+        """Replace the rows of one partition of a partitioned table, leaving the others untouched.
+
+        The rows go to a new folder, to which the partition then points in one step.
+        """
+        table = self.qualified(self.version_table(name))
+        folder = f"{self.root}/{name}/p-{uuid.uuid4().hex[:12]}"
+        stored = [c for c in self.table(name).columns if c not in values]
+        rows.select(*stored).write.parquet(folder)
+        spec = _partition_spec(list(values), list(values.values()))
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{folder}'")
 
     def _partition_location(self, table: str, columns: Sequence[str], values: Sequence[str]) -> str:
         described = self.spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({_partition_spec(columns, values)})")

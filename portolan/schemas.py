@@ -128,6 +128,11 @@ class WarehouseTable:
 LOAD_LOG = WarehouseTable("load_log", _schema(
     "load_id string, table_name string, finished timestamp, rows_read bigint, rows_written bigint, error string"), (), False)
 
+# One row per delivery of arrival records.
+DELIVERY_LOG = WarehouseTable("delivery_log", _schema(
+    "delivery int, month date, rows_read bigint, missing_key bigint, added bigint, replaced bigint, superseded bigint, "
+    "table_rows bigint"), ("delivery",), False)
+
 # Creation order of the ten warehouse tables.
 WAREHOUSE_TABLES: tuple[WarehouseTable, ...] = (
     # The fact table is numbered in load order: ordering it by cicid would range-shuffle every row.

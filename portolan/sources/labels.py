@@ -76,6 +76,9 @@ _ENTRY = r"^\s*(?:'((?:[^']|'')*)'|(\d+))[ \t]*=[ \t]*'((?:[^']|'')*)'"
 _COMMENT_ENTRY = r"^\s*(\d+)[ \t]*=[ \t]*(.*\S)\s*$"
 _OPEN_COMMENT = r"/\*(?:(?!\*/).)*$"
 
+# Lines of one file that are read in order by one task.
+PART_LINES = 50_000
+
 
 def format_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Read SAS format files as ``(file, line_no, text)``, one row per line numbered from 1."""
@@ -85,34 +88,37 @@ def format_lines_from_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
 
 
-def _intervals(markers: DataFrame, open_flag: str, close_flag: str) -> DataFrame:
-    """Open/close intervals from sparse marker lines of each file.
+def _with_state(marked: DataFrame) -> DataFrame:
+    """Add what each line finds open: ``block`` (its name) and ``closed`` (the last earlier line with ``*/``, 0 if none).
 
-    An opener counts only when the previous opener is already closed; its
-    interval ends at the first closing line after it (or at the file's end).
-    The window runs over marker lines only, a small fraction of the text.
+    A marker line sets the state whatever it was before, so a part of a file is summed up by
+    its last markers. Parts are read separately, and each begins with the last markers of the
+    parts before it; a long file thus uses many tasks.
     """
-    by_file = Window.partitionBy("file").orderBy("line_no")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("file").orderBy(F.desc("line_no")).rowsBetween(Window.unboundedPreceding, -1)
-    flagged = markers.select(
-        "*",
-        F.max(F.when(F.col(open_flag), F.col("line_no"))).over(before).alias("_prev_open"),
-        F.max(F.when(F.col(close_flag), F.col("line_no"))).over(before).alias("_prev_close"),
-        F.min(F.when(F.col(close_flag), F.col("line_no"))).over(after).alias("_next_close"),
-    )
-    valid = F.col(open_flag) & (F.col("_prev_open").isNull()
-                                | (F.col("_prev_close").isNotNull() & (F.col("_prev_close") > F.col("_prev_open"))))
-    payload = [c for c in markers.columns if c not in ("file", "line_no")]
-    return flagged.where(valid).select("file", F.col("line_no").alias("start"),
-                                       F.col("_next_close").alias("end"), *payload)
-
-
-def _cover(intervals: DataFrame, last_line: DataFrame, payload: list[str]) -> DataFrame:
-    """Explode intervals into the ``(file, line_no)`` they cover."""
-    bounded = intervals.join(last_line, "file").select(
-        "file", "start", F.coalesce(F.col("end"), F.col("_last")).alias("end"), *payload)
-    return bounded.select("file", F.explode(F.sequence(F.col("start"), F.col("end"))).alias("line_no"), *payload)
+    marks = marked.withColumns({
+        "part": F.floor(F.col("line_no") / PART_LINES),
+        "_block": F.when(F.col("_start") | F.col("_semi"), F.struct("line_no", F.when(F.col("_start"), F.lower("_name")).alias("name"))),
+        "_end": F.when(F.col("_cclose"), F.col("line_no"))})
+    earlier = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (marks.groupBy("file", "part").agg(F.max("_block").alias("b"), F.max("_end").alias("e"))
+             .select("file", "part", F.max("b").over(earlier).alias("_block_before"), F.max("e").over(earlier).alias("_end_before")))
+    # By line number, so a repeated line doesn't see its own copy.
+    above = Window.partitionBy("file", "part").orderBy("line_no").rangeBetween(Window.unboundedPreceding, -1)
+    return marks.join(parts, ["file", "part"]).select(
+        *marked.columns, F.coalesce(F.max("_block").over(above), "_block_before")["name"].alias("block"),
+        F.coalesce(F.max("_end").over(above), "_end_before", F.lit(0)).alias("closed"))
+
+
+def _visa_comments(lines: DataFrame) -> DataFrame:
+    """Comments over several lines that mention I94VISA: the closing line before each, and where it starts."""
+    since = F.when(F.col("_cclose"), F.col("line_no")).otherwise(F.col("closed"))
+    starts = lines.where("_copen").groupBy("file", since.alias("closed")).agg(F.min("line_no").alias("begins"))
+    # A line may end one comment and open the next; what follows its last opening belongs to the next.
+    opened = F.regexp_extract("text", _OPEN_COMMENT, 0)
+    names_visa = lambda part: F.upper(part).contains("I94VISA")
+    mentions = lines.where(names_visa(F.col("text"))).select("file", "line_no", F.explode(F.array(
+        F.when(names_visa(F.regexp_replace("text", _OPEN_COMMENT, "")), F.col("closed")), F.when(names_visa(opened), since))).alias("closed"))
+    return mentions.join(starts, ["file", "closed"]).where("line_no >= begins").select("file", "closed", "begins").distinct()
 
 
 def parse_format_lines(lines: DataFrame) -> DataFrame:
@@ -120,59 +126,33 @@ def parse_format_lines(lines: DataFrame) -> DataFrame:
 
     Entries are read inside ``value`` blocks; outside blocks, lines ``DIGITS =
     WORDS`` inside a comment that mentions I94VISA are entries of ``i94visa``.
+    A block ends with the first later line that has a ``;`` outside quotes; that line
+    may open the next block, and a block that lacks its ``;`` ends where another opens.
     When a code repeats in a block, the entry with the greatest line_no wins.
     """
     text = F.col("text")
     unquoted = F.regexp_replace(text, _QUOTED, "")
-    marked = lines.select(
+    state = _with_state(lines.select(
         "file", "line_no", "text",
         F.regexp_extract(text, _BLOCK_START, 1).alias("_name"),
         unquoted.contains(";").alias("_semi"),
         unquoted.contains("*/").alias("_cclose"),
         # The line leaves a comment open: a '/*' with no '*/' after it on the line.
         unquoted.rlike(_OPEN_COMMENT).alias("_copen"),
-        F.upper(text).contains("I94VISA").alias("_visa"),
-    ).withColumn("_start", F.col("_name") != "")
-    last_line = lines.groupBy("file").agg(F.max("line_no").alias("_last"))
-
-    block_markers = marked.where(F.col("_start") | F.col("_semi")).select(
-        "file", "line_no", "_start", "_semi", F.lower(F.col("_name")).alias("format_name"))
-    blocks = _intervals(block_markers, "_start", "_semi").select("file", "start", "end", "format_name")
-    block_lines = _cover(blocks, last_line, ["format_name"])
-
-    comment_markers = marked.where(F.col("_copen") | F.col("_cclose")).select(
-        "file", "line_no", "_copen", "_cclose")
-    comments = _intervals(comment_markers, "_copen", "_cclose").select("file", "start", "end")
-    comment_lines = _cover(comments.withColumn("_cid", F.col("start")), last_line, ["_cid"])
-    visa_comments = (comment_lines.join(marked.select("file", "line_no", "_visa"), ["file", "line_no"])
-                     .groupBy("file", "_cid").agg(F.max(F.col("_visa").cast("int")).alias("_mentions"))
-                     .where(F.col("_mentions") == 1))
-
-    in_block = marked.join(block_lines, ["file", "line_no"], "inner")
-    block_entries = in_block.select(
-        "file", "format_name", "line_no",
-        F.coalesce(F.regexp_extract(text, _ENTRY, 1), F.lit("")).alias("_qcode"),
-        F.regexp_extract(text, _ENTRY, 2).alias("_dcode"),
-        F.regexp_extract(text, _ENTRY, 3).alias("_label"),
-        text.rlike(_ENTRY).alias("_is_entry"),
-    ).where("_is_entry").select(
-        "file", "format_name", "line_no",
-        strip_space(F.when(F.col("_dcode") != "", F.col("_dcode")).otherwise(F.col("_qcode"))).alias("code"),
-        strip_space(F.regexp_replace(F.col("_label"), "''", "'")).alias("label"),
-    )
-
-    outside = marked.join(block_lines.select("file", "line_no"), ["file", "line_no"], "left_anti")
-    visa_lines = (outside.join(comment_lines, ["file", "line_no"]).join(visa_comments, ["file", "_cid"])
-                  .where(text.rlike(_COMMENT_ENTRY)))
-    visa_entries = visa_lines.select(
+    ).withColumn("_start", F.col("_name") != ""))
+
+    digits = F.regexp_extract(text, _ENTRY, 2)
+    block_entries = state.where(F.col("block").isNotNull() & text.rlike(_ENTRY)).select(
+        "file", F.col("block").alias("format_name"), "line_no",
+        strip_space(F.when(digits != "", digits).otherwise(F.regexp_extract(text, _ENTRY, 1))).alias("code"),
+        strip_space(F.regexp_replace(F.regexp_extract(text, _ENTRY, 3), "''", "'")).alias("label"))
+    visa_entries = (state.where(F.col("block").isNull() & text.rlike(_COMMENT_ENTRY)).join(_visa_comments(state), ["file", "closed"])
+                    .where("line_no >= begins").select(
         "file", F.lit("i94visa").alias("format_name"), "line_no",
         F.regexp_extract(text, _COMMENT_ENTRY, 1).alias("code"),
-        strip_space(F.regexp_replace(F.regexp_extract(text, _COMMENT_ENTRY, 2), r"\*/.*$", "")).alias("label"),
-    )
+        strip_space(F.regexp_replace(F.regexp_extract(text, _COMMENT_ENTRY, 2), r"\*/.*$", "")).alias("label")))
 
-    entries = block_entries.unionByName(visa_entries)
-    ranked = F.struct(F.col("line_no"), F.col("label"))
-    best = entries.groupBy("file", "format_name", "code").agg(F.max(ranked).alias("_best"))
+    best = block_entries.unionByName(visa_entries).groupBy("file", "format_name", "code").agg(F.max(F.struct("line_no", "label")).alias("_best"))
     return best.select("file", "format_name", "code", F.col("_best.label").alias("label"),
                        F.col("_best.line_no").cast("int").alias("line_no"))
 

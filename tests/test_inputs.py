@@ -29,8 +29,11 @@ def incomplete(spark, sf0001):
 
 
 def test_missing_columns_are_reported(spark, incomplete):
-    absent = {(r.table_name, r.column_name) for r in jobs.required_columns_check(spark, incomplete).where("not present").collect()}
-    assert absent == set(LACKING.items())
+    report = jobs.required_columns_check(spark, incomplete, fail=False)
+    assert {(r.table_name, r.column_name) for r in report.where("not present").collect()} == set(LACKING.items())
+    with pytest.raises(DataQualityError) as failure:
+        jobs.required_columns_check(spark, incomplete)
+    assert all(f"{table}.{column}" in str(failure.value) for table, column in LACKING.items())
 
 
 def test_cleaning_names_a_missing_column(spark, incomplete):

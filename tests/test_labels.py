@@ -1,5 +1,8 @@
 """Label sheets and SAS format text, on made-up dictionary rows."""
 
+import pytest
+
+from portolan.sources import labels
 from portolan.sources.labels import format_label_tables, label_revision_diff, load_label_tables, parse_format_lines
 
 # Made-up format source: a numeric block ending with ' ;' on its last entry, a
@@ -44,6 +47,16 @@ def test_format_entries(spark):
     assert len(rows) == 8
 
 
+@pytest.mark.parametrize("part_lines", [1, 3, 50_000])
+def test_a_line_that_ends_one_block_may_open_the_next(spark, monkeypatch, part_lines):
+    monkeypatch.setattr(labels, "PART_LINES", part_lines)
+    text = ["value a", "1='x'", "value b ;", "2='y'", ";", "3='none'", "/* I94CIT", "4 = no visa", "*/ /* I94VISA", "5 = Study */ /* other", "6 = no", "*/",
+            "/* first", "7 = Work", "I94VISA */", "8 = after", "value c", "9 = 'z'", "value d", "10 = 'w' ;", "11 = 'none'"]
+    lines = lines_frame(spark, text=text)
+    rows = {(r.format_name, r.code, r.label) for r in parse_format_lines(lines.unionByName(lines)).collect()}
+    assert rows == {("a", "1", "x"), ("b", "2", "y"), ("i94visa", "5", "Study"), ("i94visa", "7", "Work"), ("c", "9", "z"), ("d", "10", "w")}
+
+
 def test_doubled_quotes_and_padding(spark):
     text = ["value $p", "  'AB1' = 'O''X TOWN, MN   ' ;"]
     rows = parse_format_lines(lines_frame(spark, text=text)).collect()
