@@ -346,7 +346,7 @@ class Warehouse:
 
     def _partition_location(self, table: str, columns: Sequence[str], values: Sequence[str]) -> str:
         described = self.spark.sql(f"DESCRIBE FORMATTED {table} PARTITION ({_partition_spec(columns, values)})")
-        return described.where("col_name = 'Location'").first()["data_type"]
+        return next(r["data_type"] for r in described.collect() if r["col_name"] == "Location")
 
     def row_counts(self, tables=WAREHOUSE_TABLES) -> DataFrame:
         parts = [self.table(t.name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t.name).alias("table_name"), "rows")
