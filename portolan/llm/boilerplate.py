@@ -19,13 +19,14 @@ def url_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1))
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 5) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 5, keep_pure: bool = False) -> DataFrame:
     """Drop lines of ``text`` found on more than ``max_ratio`` of the pages of their ``site``.
 
     A line's ratio is the number of the site's pages that contain it divided by all its
     pages; pages with the same text count once, so copies of one page don't make its lines
-    boilerplate. Lines on fewer than ``min_pages`` pages always stay, as do blank ones. A
-    page that has no other lines keeps them all.
+    boilerplate. A line must also be on ``min_pages`` pages or, on a smaller site of at least
+    three, on all of them. Blank lines always stay. A page that has no other lines is left
+    empty or, with ``keep_pure``, as it was.
 
     Returns ``pages`` with ``text`` replaced, and the columns n_lines and n_dropped, which
     replace any of the same name. A null
@@ -38,10 +39,10 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_pages: i
                       .groupBy("site", "page").agg(F.first("lines").alias("lines")), "page-lines")
     totals = distinct.groupBy("site").agg(F.count("*").alias("pages"))
     frequent = (distinct.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
-                .agg(F.count("*").alias("containing")).filter(F.col("containing") >= min_pages))
+                .agg(F.count("*").alias("containing")).filter(F.col("containing") >= min(3, min_pages)))
     # A site keeps at most its mean number of lines divided by max_ratio here.
     repeated = stored(frequent.alias("f").join(totals.alias("t"), F.col("f.site").eqNullSafe(F.col("t.site")))
-                      .filter(F.col("containing") > max_ratio * F.col("pages"))
+                      .filter((F.col("containing") > max_ratio * F.col("pages")) & (F.col("containing") >= F.least(F.lit(min_pages), "pages")))
                       .groupBy(F.col("f.site").alias("repeated_site")).agg(F.collect_list("line").alias("repeated_lines")),
                       "site-boilerplate")
     blank = lambda x: F.trim(x) == ""
@@ -49,7 +50,8 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_pages: i
     result = (pages.select(F.struct(*pages.columns).alias("page"), split.alias("lines"))
               .join(repeated, F.col("page.site").eqNullSafe(F.col("repeated_site")), "left")
               .withColumn("kept", F.when(F.col("repeated_lines").isNotNull(), kept))
-              .withColumn("kept", F.when(F.exists("kept", lambda x: ~blank(x)), F.col("kept")))
+              .withColumn("kept", F.when(F.exists("kept", lambda x: ~blank(x)), F.col("kept"))
+                          .when(F.exists("lines", lambda x: ~blank(x)) & F.lit(not keep_pure), F.when(F.col("kept").isNotNull(), F.array(F.lit("")))))
               .withColumn("n_lines", F.when(F.col("page.text").isNull(), 0).otherwise(F.size("lines")))
               .withColumn("n_dropped", F.when(F.col("kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("kept"))))
     text = F.when(F.col("n_dropped") > 0, F.array_join("kept", "\n")).otherwise(F.col("page.text"))

@@ -56,11 +56,21 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     df = spark.createDataFrame(pages, "site string, text string, kept int")
     got = [(r.site, r.text, r.n_dropped) for r in drop_site_boilerplate(df).collect()]
     expected = [("a", f"story {i}\n", 2) for i in range(10)] + [("a", "story 0\n", 2)] * 30
-    expected += [("a", "Menu\nfooter", 0), ("a", None, 0), ("a", "", 0), ("b", "Menu\nother", 0), (None, "Menu", 0)]
-    assert sorted(got, key=str) == sorted(expected, key=str)
+    others = [("a", None, 0), ("a", "", 0), ("b", "Menu\nother", 0), (None, "Menu", 0)]
+    assert sorted(got, key=str) == sorted([*expected, ("a", "", 1), *others], key=str)
+    got = [(r.site, r.text, r.n_dropped) for r in drop_site_boilerplate(df, keep_pure=True).collect()]
+    assert sorted(got, key=str) == sorted([*expected, ("a", "Menu\nfooter", 0), *others], key=str)
     assert drop_site_boilerplate(df.limit(0)).count() == 0
 
 
+def test_lines_on_all_pages_of_a_small_site_go(spark):
+    pages = [(site, f"Menu\nstory {i} of {site}" + ("\nshared" if i < 2 else "")) for site, n in (("two", 2), ("three", 3), ("four", 4)) for i in range(n)]
+    got = drop_site_boilerplate(spark.createDataFrame(pages, "site string, text string")).collect()
+    with_menu = lambda site: [r.text.startswith("Menu") for r in got if r.site == site]
+    assert with_menu("two") == [True] * 2 and with_menu("three") == [False] * 3 and with_menu("four") == [False] * 4
+    assert sum("shared" in r.text for r in got) == 6
+
+
 def test_page_text(spark):
     html = "<html><head><title>T</title><script>var a='<p>';</script></head><body><p>One <b>two</b></p><!-- <p>x --><div>three</div></body>"
     row = spark.range(1).select(page_lines(F.lit(html)).alias("text"), url_host(F.lit("HTTP://u:p@Www.A.example:80/x")).alias("host")).first()
