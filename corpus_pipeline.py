@@ -7,13 +7,14 @@ columns of ``documents``. Each result is written as Parquet before the next step
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from portolan.llm.boilerplate import drop_site_boilerplate
 from portolan.llm.decontamination import benchmark_overlap
 from portolan.llm.jobs import TOXIC_FROM, table, toxicity_model
 from portolan.llm.near_duplicates import near_duplicate_groups
 from portolan.llm.packing import pack_documents
+from portolan.llm.storage import stored
 from portolan.llm.tokens import tokenizer_file
 from portolan.llm.toxicity import toxicity_score
 from portolan.session import work_folder
@@ -29,21 +30,37 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     A source holds many sites, so a line on one in a hundred of its documents is a repeated one.
     """
-    kept = drop_site_boilerplate(docs.withColumn("site", F.col("source")), max_ratio=0.01)
+    kept = drop_site_boilerplate(docs.withColumn("site", F.col("source")), max_ratio=0.01, keep_pure=True)
     changed = F.when(F.col("n_dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return kept.withColumn("n_chars", changed).select(docs.columns)
 
 
+def row_key() -> Column:
+    """Tells rows apart that share a doc_id but not their text, in the order of their ids; rows without one come first."""
+    text = F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF))
+    return (F.coalesce("doc_id", F.lit(-1)).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + text).cast("decimal(38,0)")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    dropped = near_duplicate_groups(docs, shingle_words=5, percent=80).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One document of each group that shares 80 % of its five-word shingles, and one of equal rows.
+
+    Rows with the same doc_id and other texts are documents of their own.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    kept = keyed.join(groups.filter("not kept").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti")
+    # Equal rows have one key, so none of them goes as the copy of another.
+    repeated = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select(F.col("doc_id").alias("row_key")), "repeated-rows")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "row_key", "left_anti").union(kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of ten words of a benchmark item."""
-    hit = benchmark_overlap(docs, table(spark, folder, "benchmark"), 10).filter("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    keyed = docs.withColumn("row_key", row_key())
+    found = benchmark_overlap(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"), 10)
+    return keyed.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
