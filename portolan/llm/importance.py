@@ -24,7 +24,7 @@ FREQUENT_WORDS = 20_000
 
 
 def frequent_words(docs: DataFrame, n: int = FREQUENT_WORDS) -> list[bytes]:
-    """The ``n`` most frequent words of all texts, most frequent first."""
+    """Words that make up one in ``n`` words of all texts or more, so at most ``n``, most frequent first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -32,8 +32,10 @@ def frequent_words(docs: DataFrame, n: int = FREQUENT_WORDS) -> list[bytes]:
                 counts = read_words(data, offsets).words.value_counts()
                 yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
 
-    counts = docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
+    counts = stored(docs.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                    "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [bytes(r["word"]) for r in counts.filter(F.col("n") * n >= total).orderBy(F.desc("n"), "word").collect()]
 
 
 def bucket_counts(docs: DataFrame, vocabulary, buckets: int) -> np.ndarray:
