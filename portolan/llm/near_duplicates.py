@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from portolan.llm.components import connected_components
 from portolan.llm.storage import stored
@@ -93,8 +93,7 @@ def _links_between_components(percent: int):
     """For one block of a cluster: links that join components, at most one less than there are documents."""
 
     def links(key: tuple, block: pa.Table) -> pa.Table:
-        _, first, second = (k.as_py() for k in key)
-        ids, part = block["doc_id"].to_pylist(), block["part"].to_numpy()
+        ids, outer = block["doc_id"].to_pylist(), block["is_outer"].to_numpy()
         sets = block["shingles"].combine_chunks()
         sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
         counts = np.diff(sets.offsets.to_numpy())
@@ -104,7 +103,7 @@ def _links_between_components(percent: int):
         row, column = row[shared], (np.cumsum(times > 1) - 1)[values[shared]]
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
-        left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+        left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
         common = np.zeros((len(left), len(right)), np.float32)
         width = 4096
         for low in range(0, int((times > 1).sum()), width):
@@ -171,16 +170,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     # What the hubs left apart is compared in blocks, skipping pairs that are joined already.
     member = clusters.join(found.toDF("doc_id", "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    apart = (member.groupBy("hub").agg(F.count("*").alias("members"), F.count_distinct("component").alias("parts"))
-             .filter("members > 2 and parts > 1").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    blocks = (member.join(apart, "hub").withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .join(sets, "doc_id")
-              .select("hub", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
-                      "doc_id", "component", "part", "shingles"))
+    # Only documents outside a cluster's largest component are compared, each with all members.
+    sizes = member.groupBy("hub", "component").agg(F.count("*").alias("n"))
+    apart = (sizes.groupBy("hub").agg(F.sum("n").alias("members"), F.max(F.struct("n", "component")).alias("main"))
+             .filter("members > 2 and members > main.n")
+             .select("hub", F.col("main.component").alias("main"), F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"),
+                     F.ceil((F.col("members") - F.col("main.n")) / BLOCK).cast("int").alias("outer_blocks")))
+
+    def part(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+    def place(outer: Column, inner: Column, is_outer: bool) -> Column:
+        return F.struct(outer.alias("outer_block"), inner.alias("block"), F.lit(is_outer).alias("is_outer"))
+
+    as_member = F.transform(F.sequence(F.lit(0), F.col("outer_blocks") - 1), lambda i: place(i, part("blocks"), False))
+    as_outer = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: place(part("outer_blocks"), i, True))
+    places = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.concat(as_member, as_outer))
+    blocks = (member.join(apart, "hub").select("hub", "doc_id", "component", F.inline(places)).join(sets, "doc_id")
+              .select("hub", "outer_block", "block", "doc_id", "component", "is_outer", "shingles"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    more = blocks.groupBy("hub", "first", "second").applyInArrow(
+    more = blocks.groupBy("hub", "outer_block", "block").applyInArrow(
         _links_between_components(percent), f"a {kind}, b {kind}")
     groups = connected_components(found.toDF("a", "b").union(more)).toDF("first_id", "group_id")
 
