@@ -7,7 +7,7 @@ columns of ``documents``. Each result is written as Parquet before the next step
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from portolan.llm.boilerplate import drop_site_boilerplate
 from portolan.llm.decontamination import benchmark_overlap
@@ -35,10 +35,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return kept.withColumn("n_chars", changed).select(docs.columns)
 
 
-def row_key() -> Column:
-    """Tells rows apart that share a doc_id but not their text, in the order of their ids; rows without one come first."""
-    text = F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFFFF))
-    return (F.coalesce("doc_id", F.lit(-1)).cast("decimal(20,0)") * F.lit(1 << 32).cast("decimal(10,0)") + text).cast("decimal(38,0)")
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``: doc_id or, for rows that share or lack one, a negative number from its id and text."""
+    shared = stored(docs.groupBy(F.col("doc_id").alias("shared_id")).agg(F.count("*").alias("n")).filter("n > 1 or shared_id is null"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    own = -F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 63) - 1)) - 1
+    return (docs.join(shared, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left")
+            .select(*docs.columns, F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(own).alias("row_key")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,19 +50,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows with the same doc_id and other texts are documents of their own.
     """
-    keyed = docs.withColumn("row_key", row_key())
+    keyed = with_row_key(docs)
     groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=5, percent=80)
     kept = keyed.join(groups.filter("not kept").select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti")
-    # Equal rows have one key, so none of them goes as the copy of another.
-    repeated = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select(F.col("doc_id").alias("row_key")), "repeated-rows")
-    if not repeated.isEmpty():
-        kept = kept.join(repeated, "row_key", "left_anti").union(kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
-    return kept.select(docs.columns)
+    # Equal rows have one key, so none of them goes as the copy of another. Only they have negative ones.
+    return kept.filter("row_key >= 0").union(kept.filter("row_key < 0").dropDuplicates(["row_key"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of ten words of a benchmark item."""
-    keyed = docs.withColumn("row_key", row_key())
+    keyed = with_row_key(docs)
     found = benchmark_overlap(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"), 10)
     return keyed.join(found.filter("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
