@@ -55,7 +55,7 @@ class WordTokenizer(dict):
     library itself.
     """
 
-    def __init__(self, vocabulary: bytes, max_words: int = 1_000_000):
+    def __init__(self, vocabulary: bytes, max_words: int = 200_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
         self.tokenizer.no_truncation()
