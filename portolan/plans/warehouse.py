@@ -271,13 +271,12 @@ class Warehouse:
         touched_text = {tuple(str(v) for v in values) for values in touched}
         places = {v: self._partition_location(table, partitions, v) for v in listed - touched_text - set(written)} | written
         declared = WarehouseTable(version, existing.schema, (), False, tuple(partitions))
-        self.spark.sql(create_table_sql(self.database, declared, f"{folder}-catalog"))
+        number = int(self._properties(previous).get(VERSION_NUMBER, 0)) + 1
+        self.spark.sql(create_table_sql(self.database, declared, f"{folder}-catalog") +
+                       f" TBLPROPERTIES ('{VERSION_NUMBER}' = '{number}', '{REPLACED_VERSION}' = '{previous}')")
         if places:
             self.spark.sql(f"ALTER TABLE {self.qualified(version)} ADD " + " ".join(
                 f"PARTITION ({_partition_spec(partitions, v)}) LOCATION '{place}'" for v, place in places.items()))
-        number = int(self._properties(previous).get(VERSION_NUMBER, 0)) + 1
-        self.spark.sql(f"ALTER TABLE {self.qualified(version)} SET TBLPROPERTIES "
-                       f"('{VERSION_NUMBER}' = '{number}', '{REPLACED_VERSION}' = '{previous}')")
         self._made[folder] = set(written.values())
         self._switch(name, version)
         if not self.keep_versions:
