@@ -9,6 +9,7 @@ checkpoint folder; jobs that manage catalog tables use a fresh database there.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import random
 from collections.abc import Callable
 
@@ -25,15 +26,18 @@ from portolan.plans import temperatures as temp_plans
 from portolan.plans.arrivals import (clean_arrivals, clean_month, labels_are_small, latest_arrivals, loadable_arrivals,
                                      merge_arrivals, quarantined_arrivals, star_arrivals)
 from portolan.plans.loads import column_fill, load_table
+from portolan.plans.release import anonymous_release
 from portolan.plans.warehouse import (LABEL_COLUMNS, FullLoad, LoadInterrupted, Warehouse, loaded_key_report, stored_labels,
                                       write_label_tables)
-from portolan.schemas import DELIVERY_LOG, IMMIGRATION, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
+from portolan.schemas import ARRIVAL_RELEASE, DELIVERY_LOG, IMMIGRATION, PLACE, RAW_TABLES, WAREHOUSE_BY_NAME, WarehouseTable
 from portolan.session import database_name, work_folder
 from portolan.sources import labels as label_sources
 from portolan.sources.readers import read_raw_table, table_path
 from portolan.streaming import arrivals as arrival_streams
 from portolan.streaming import temperatures as temperature_streams
 
+log = logging.getLogger(__name__)
+
 
 # Inputs -------------------------------------------------------------------------------
 
@@ -342,6 +346,16 @@ def expire_table_versions(spark: SparkSession, source: str, keep: int = 3) -> Da
     return deliveries.version_report(wh)
 
 
+def release_arrivals_anonymously(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """Publish counts of arrival records by descriptions that fit at least ``k`` each; logs how many were withheld."""
+    rows, withheld = anonymous_release(upserted_arrivals(spark, source), k)
+    wh = _fresh_warehouse(spark, "release")
+    wh.create_tables([_plain_table("arrival_release", ARRIVAL_RELEASE)])
+    wh.replace("arrival_release", rows)
+    log.info("arrival_release: %d records withheld", withheld)
+    return wh.table("arrival_release")
+
+
 def append_arrivals_table(spark: SparkSession, source: str) -> DataFrame:
     """Append cleaned arrivals twice, by column name, to a table declared with reversed columns."""
     from pyspark.sql import types as T
@@ -605,6 +619,17 @@ def place_temperature_series(spark: SparkSession, source: str) -> DataFrame:
                                label_sources.label_table(labels, "address_code"), cleaned_demographics(spark, source))
 
 
+def build_place_table(spark: SparkSession, source: str) -> DataFrame:
+    """One warehouse table of the cities that demographics, airports and temperatures share, by state."""
+    labels, _ = label_set(spark, source)
+    rows = places.place_table(place_temperature_series(spark, source), cleaned_temperatures(spark, source), cleaned_airports(spark, source),
+                              label_sources.label_table(labels, "address_code"), cleaned_demographics(spark, source))
+    wh = _fresh_warehouse(spark, "places")
+    wh.create_tables([_plain_table("place", PLACE)])
+    wh.replace("place", rows)
+    return wh.table("place")
+
+
 def city_climate_demographics(spark: SparkSession, source: str) -> DataFrame:
     return destinations.city_climate_demographics(cleaned_demographics(spark, source),
                                                   cleaned_temperatures(spark, source))

@@ -1,4 +1,4 @@
-"""Where temperature series lie: the state of the nearest airport, and the city's population."""
+"""Where temperature series lie, and one table of the places that all sources share."""
 
 from __future__ import annotations
 
@@ -44,3 +44,36 @@ def place_series(temperatures: DataFrame, airports: DataFrame, states: DataFrame
     return (series.join(nearest, key.eqNullSafe(F.col("found")), "left")
             .join(population, (F.col("city") == F.col("p_city")) & (F.col("state_code") == F.col("p_state")), "left")
             .select("city", "latitude", "longitude", "state_code", "airport", "distance_km", "total_population"))
+
+
+def city_key(name: Column) -> Column:
+    """A city's name in lower case with single spaces; null if nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(F.lower(name), " +", " ")), F.lit(""))
+
+
+def place_table(series: DataFrame, temperatures: DataFrame, airports: DataFrame, states: DataFrame, demographics: DataFrame) -> DataFrame:
+    """One row per state and city found in demographics, airports or temperature series.
+
+    ``series`` comes from ``place_series``; the other tables are cleaned ones, and ``states``
+    holds the state codes (code) that count.  Each source is first reduced to one row per
+    place, so the sources meet in one grouping instead of joins of their rows.
+    """
+    reading = F.col("avg").cast("double")
+    known = F.when(~F.isnan(reading), reading)
+    at = ["city", "latitude", "longitude"]
+    sums = temperatures.groupBy(*at).agg(F.sum(known).alias("total"), F.count(known).alias("readings"))
+    # Spellings of one city at one position are one series.
+    measured = (series.where("state_code is not null").select(*at, "state_code").join(sums, at)
+                .groupBy("state_code", city_key(F.col("city")).alias("city"), "latitude", "longitude")
+                .agg(F.sum("total").alias("total"), F.sum("readings").alias("readings"))
+                .groupBy("state_code", "city").agg(F.count(F.lit(1)).alias("series"), F.sum("total").alias("total"), F.sum("readings").alias("readings")))
+    people = (demographics.groupBy("state_code", city_key(F.col("city")).alias("city"))
+              .agg(F.max("total_population").cast("int").alias("total_population")))
+    fields = (airports.groupBy(F.col("state").alias("state_code"), city_key(F.col("municipality")).alias("city"))
+              .agg(F.count(F.lit(1)).alias("airports")))
+    every = people.unionByName(fields, allowMissingColumns=True).unionByName(measured, allowMissingColumns=True)
+    listed = every.where("city is not null").join(states.select(F.col("code").alias("state_code")).distinct(), "state_code", "left_semi")
+    return listed.groupBy("state_code", "city").agg(
+        F.max("total_population").alias("total_population"), F.coalesce(F.sum("airports"), F.lit(0)).alias("airports"),
+        F.coalesce(F.sum("series"), F.lit(0)).alias("series"),
+        F.try_divide(F.sum("total"), F.sum("readings")).alias("avg_temperature"))

@@ -200,3 +200,17 @@ RELATIONSHIPS: tuple[Relationship, ...] = (
     Relationship(11, "immigration", "addr_code", "airport_code", "state"),
     Relationship(12, "demographic", "city", "global_temperature", "city"),
 )
+
+# One row per city and state that any of demographics, airports and temperatures knows.
+PLACE = T.StructType([
+    T.StructField("state_code", T.StringType()), T.StructField("city", T.StringType()),
+    T.StructField("total_population", T.IntegerType()), T.StructField("airports", T.LongType()),
+    T.StructField("series", T.LongType()), T.StructField("avg_temperature", T.DoubleType())])
+
+# Arrival records as published: how many fit a description, and how many of its traits were compared.
+ARRIVAL_RELEASE = T.StructType([
+    T.StructField("traits", T.IntegerType()), T.StructField("visa_type", T.IntegerType()),
+    T.StructField("arrival_year", T.IntegerType()), T.StructField("arrival_month", T.IntegerType()),
+    T.StructField("residence_code", T.IntegerType()), T.StructField("addr_code", T.StringType()),
+    T.StructField("gender", T.StringType()), T.StructField("age_band", T.IntegerType()),
+    T.StructField("port_code", T.StringType()), T.StructField("records", T.LongType())])

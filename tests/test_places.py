@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan.operators.nearest import nearest_place
-from portolan.plans.places import compass_degrees, coordinate, place_series
+from portolan.plans.places import compass_degrees, coordinate, place_series, place_table
 from portolan.schemas import AIRPORT_CODE, DEMOGRAPHIC, GLOBAL_TEMPERATURE
 
 PLACE = "place string, latitude double, longitude double"
@@ -63,3 +63,24 @@ def test_series_with_state_and_population(spark):
     states = spark.createDataFrame([("OR",), ("MA",), ("MA",)], "code string")
     got = {(r.city, r.longitude): (r.state_code, r.airport, r.total_population) for r in place_series(series, airports, states, people).collect()}
     assert got == {("Salem", "123W"): ("OR", "A", 7), ("Salem", "71W"): ("MA", "B", None), ("Lost", "1W"): (None, None, None)}
+
+
+def test_places_of_all_sources(spark):
+    def table(schema, *rows):
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+    temperatures = table(GLOBAL_TEMPERATURE, *[{"city": c, "latitude": lat, "longitude": "71W", "avg": a} for c, lat, a in
+                                               [("Salem", "42N", 10.0), ("Salem", "42N", 10.0), ("Salem", "42N", 4.0), ("Salem", "42N", None),
+                                                ("Salem", "42N", math.nan), ("Salem ", "42N", 0.0), ("Salem", "43N", 1.0), ("Cold", "44N", None),
+                                                ("Lost", "1N", 5.0), (None, "42N", 5.0)]])
+    series = spark.createDataFrame([("Salem", "42N", "71W", "MA"), ("Salem ", "42N", "71W", "MA"), ("Salem", "43N", "71W", "MA"),
+                                    ("Cold", "44N", "71W", "MA"), ("Lost", "1N", "71W", None), (None, "42N", "71W", "MA")],
+                                   "city string, latitude string, longitude string, state_code string")
+    airports = table(AIRPORT_CODE, *[{"identifier": str(i), "municipality": m, "state": s} for i, (m, s) in enumerate(
+        [("SALEM", "MA"), (" salem", "MA"), ("Salem", "OR"), ("Salem", "ZZ"), ("  ", "MA"), (None, "MA"), ("Bend", None)])])
+    people = table(DEMOGRAPHIC, *[{"city": c, "state_code": s, "total_population": n} for c, s, n in
+                                  [("Salem", "MA", 7), ("Salem", "MA", 9), ("New  York", "NY", None), ("New York", "ny", 5)]])
+    states = spark.createDataFrame([("MA", "x"), ("OR", "x"), ("NY", None)], "code string, label string")
+    got = {(r.state_code, r.city): tuple(r)[2:] for r in place_table(series, temperatures, airports, states, people).collect()}
+    assert got == {("MA", "salem"): (9, 2, 2, 5.0), ("OR", "salem"): (None, 1, 0, None), ("NY", "new york"): (None, 0, 0, None),
+                   ("MA", "cold"): (None, 0, 1, None)}
