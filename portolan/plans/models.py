@@ -8,7 +8,7 @@ gathered to the Spark driver beyond model coefficients and metrics.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.plans.temperatures import SERIES
+from portolan.session import work_folder
 
 MONTHS = list(range(1, 13))
 
@@ -68,9 +69,9 @@ def departure_record_model(latest: DataFrame, test_share: float = 0.2, seed: int
     accuracy, the accuracy of always predicting the more common class, the
     positive rate and the area under the ROC curve.
     """
-    data = departure_features(latest)
+    folder = work_folder(latest.sparkSession, "departure-model")
     unit = F.xxhash64(F.lit(seed), F.col("cicid")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
-    data = data.withColumn("_u", unit)
+    data = departure_features(latest).withColumn("_u", unit)
     train, test = data.where(F.col("_u") >= test_share), data.where(F.col("_u") < test_share)
     cats = ["residence", "visa", "mode", "port", "month"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
@@ -79,8 +80,9 @@ def departure_record_model(latest: DataFrame, test_share: float = 0.2, seed: int
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["age"], outputCol="raw_features"))
     stages.append(StandardScaler(inputCol="raw_features", outputCol="features", withMean=False))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test)
+    Pipeline(stages=stages).fit(train).write().save(f"{folder}/model")
+    # A fitted model carries its training summary, and with it the session, into every task; a stored one doesn't.
+    scored = PipelineModel.load(f"{folder}/model").transform(test).select("label", "rawPrediction", "prediction")
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
     summary = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),

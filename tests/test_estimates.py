@@ -77,6 +77,16 @@ def test_departure_model_learns_a_visa_signal_on_held_out_rows(spark):
     assert metrics["accuracy"] > metrics["majority_accuracy"] + 0.1
 
 
+def test_departure_model_scores_after_row_counts_in_the_same_session(spark):
+    from portolan.operators.counts import RowCount
+    from portolan.plans.models import departure_record_model
+    rows = _arrivals(spark, [{"cicid": i, "visa_type": 1 + i % 3, "match_flag": "M" if i % 3 else None} for i in range(200)])
+    seen = RowCount()
+    seen.over(rows).collect()
+    assert seen.value == 200
+    assert {r.metric: r.value for r in departure_record_model(rows).collect()}["auc"] > 0.9
+
+
 def test_forecast_matches_a_least_squares_line_per_port(spark, sf001):
     import numpy as np
     got = {r.port_code: r for r in jobs.arrival_volume_forecast(spark, sf001).collect()}
