@@ -68,13 +68,18 @@ def departure_record_model(latest: DataFrame, test_share: float = 0.2, seed: int
     independent of partitioning.  Returns one row per metric: held-out rows,
     accuracy, the accuracy of always predicting the more common class, the
     positive rate and the area under the ROC curve.
+
+    Fitting reads the records many times, so their features are stored once.
     """
-    folder = work_folder(latest.sparkSession, "departure-model")
+    spark = latest.sparkSession
+    folder = work_folder(spark, "departure-model")
     unit = F.xxhash64(F.lit(seed), F.col("cicid")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
-    data = departure_features(latest).withColumn("_u", unit)
+    features = departure_features(latest).withColumn("_u", unit).drop("cicid")
+    features.write.parquet(f"{folder}/features")
+    data = spark.read.schema(features.schema).parquet(f"{folder}/features")
     train, test = data.where(F.col("_u") >= test_share), data.where(F.col("_u") < test_share)
     cats = ["residence", "visa", "mode", "port", "month"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["age"], outputCol="raw_features"))

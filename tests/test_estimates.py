@@ -87,6 +87,20 @@ def test_departure_model_scores_after_row_counts_in_the_same_session(spark):
     assert {r.metric: r.value for r in departure_record_model(rows).collect()}["auc"] > 0.9
 
 
+def test_departure_model_reads_the_records_once(spark):
+    from portolan.plans.models import departure_record_model
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(cicid):
+        read.add(1)
+        return cicid
+
+    rows = _arrivals(spark, [{"cicid": i, "visa_type": 1 + i % 3, "match_flag": "M" if i % 3 else None} for i in range(200)])
+    departure_record_model(rows.withColumn("cicid", counted("cicid"))).collect()
+    assert read.value == 200
+
+
 def test_forecast_matches_a_least_squares_line_per_port(spark, sf001):
     import numpy as np
     got = {r.port_code: r for r in jobs.arrival_volume_forecast(spark, sf001).collect()}
