@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portolan import jobs
 from portolan.operators.identity import assign_ids
+from portolan.plans import warehouse
 from portolan.plans.arrivals import merge_arrivals
 from portolan.plans.warehouse import LOAD_STEPS, FullLoad, LoadInterrupted, Warehouse
 from portolan.schemas import IMMIGRATION
@@ -280,3 +281,20 @@ def test_partitioned_merge_loses_nothing_when_the_incoming_plan_is_not_repeatabl
     distinct = cleaned.select("cicid").distinct().count()
     assert table.count() == distinct == table.select("cicid").distinct().count()
     assert table.where(F.col("gender") == "Z").count() == 30
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_partitioned_merge_hands_over_only_rows_that_can_change(spark, sf0001, monkeypatch, few):
+    if not few:
+        monkeypatch.setattr(warehouse, "MAX_BROADCAST_ROWS", 0)
+    cleaned = merge_arrivals(jobs.cleaned_arrivals(spark, sf0001).limit(0), jobs.cleaned_arrivals(spark, sf0001))
+    wh = _merged_table(spark)
+    wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
+    before, seen = _rows(wh), []
+
+    def counted(existing, incoming):
+        seen.append((existing.count(), incoming.count()))
+        return merge_arrivals(existing, incoming)
+
+    wh.merge("immigration", cleaned.limit(3) if few else cleaned, counted, key="cicid")
+    assert seen == ([(3, 3)] if few else []) and _rows(wh) == before
