@@ -50,11 +50,12 @@ def load_delivery(wh: Warehouse, month: dt.date, raw: DataFrame) -> None:
     try:
         cleaned = clean_arrivals(raw)
         rows, missing = raw.agg(F.count(F.lit(1)), F.count_if(is_missing_number("cicid"))).first()
-        there = wh.table("immigration").select("cicid", F.lit(True).alias("there"))
-        known, keys = (cleaned.select("cicid").where("cicid is not null").distinct().join(there, "cicid", "left")
-                       .agg(F.count("there"), F.count(F.lit(1))).first())
+        keys = cleaned.select("cicid").where("cicid is not null").distinct().count()
+        before = wh.table("immigration").count()
         wh.merge("immigration", cleaned, merge_arrivals, key="cicid")
         total = wh.table("immigration").count()
+        # The table has one row per record and a merge removes none, so it grows by the new records.
+        known = keys - (total - before)
     except Exception as failure:
         record_load(wh, "immigration", None, None, f"{type(failure).__name__}: {failure}"[:2000])
         raise
