@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portolan import jobs
 from portolan.operators.identity import assign_ids
 from portolan.plans import warehouse
-from portolan.plans.arrivals import merge_arrivals
+from portolan.plans.arrivals import merge_arrivals, split_by_month
 from portolan.plans.warehouse import LOAD_STEPS, FullLoad, LoadInterrupted, Warehouse
 from portolan.schemas import IMMIGRATION
 from portolan.session import database_name, work_folder
@@ -298,3 +298,12 @@ def test_partitioned_merge_hands_over_only_rows_that_can_change(spark, sf0001, m
 
     wh.merge("immigration", cleaned.limit(3) if few else cleaned, counted, key="cicid")
     assert seen == ([(3, 3)] if few else []) and _rows(wh) == before
+
+
+def test_months_are_split_once_and_lose_no_record(spark, sf0001):
+    from portolan.session import work_folder
+    raw = jobs.raw(spark, sf0001, "arrival_records")
+    split = split_by_month(raw, work_folder(spark, "split"))
+    of_month = split.where("arrival_year = 2016 and arrival_month = 4")
+    assert {"arrival_year=2016/arrival_month=4"} == {"/".join(r[0].split("/")[-3:-1]) for r in of_month.select("_metadata.file_path").distinct().collect()}
+    assert split.select(*raw.columns).exceptAll(raw).count() == 0 and split.count() == raw.count()
