@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
@@ -18,15 +19,20 @@ from portolan.schemas import LOAD_LOG
 
 log = logging.getLogger(__name__)
 
+# Appends to one table share a folder for unfinished files, so loads that run side by side take turns.
+_log_turn = threading.Lock()
+
+
 def record_load(wh: Warehouse, table_name: str, rows_read: int | None, rows_written: int | None, error: str | None = None) -> None:
     """Add one load to the table ``load_log``, which later loads go on with."""
     if error is None:
         log.info("%s: %d rows read, %d rows written", table_name, rows_read, rows_written)
     else:
         log.error("%s: load failed: %s", table_name, error)
-    wh.create_tables([LOAD_LOG])
     row = (uuid.uuid4().hex, table_name, datetime.now(timezone.utc).replace(tzinfo=None), rows_read, rows_written, error)
-    wh.append(LOAD_LOG.name, wh.spark.createDataFrame([row], LOAD_LOG.schema).coalesce(1))
+    with _log_turn:
+        wh.create_tables([LOAD_LOG])
+        wh.append(LOAD_LOG.name, wh.spark.createDataFrame([row], LOAD_LOG.schema).coalesce(1))
 
 
 def load_table(wh: Warehouse, name: str, raw: DataFrame, clean: Callable[[DataFrame], DataFrame],

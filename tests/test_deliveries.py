@@ -125,3 +125,20 @@ def test_one_country_is_reloaded_alone(spark):
     assert table.where("country = 'B'").inputFiles() == untouched
     with pytest.raises(DataQualityError, match="'a'"):
         load_country(wh, full, "a")
+
+
+def test_countries_load_side_by_side(spark, tmp_path, monkeypatch):
+    import threading
+    from portolan import jobs
+    from portolan.schemas import CITY_TEMPERATURES
+    blank = {f.name: None for f in CITY_TEMPERATURES.fields}
+    rows = [dict(blank, date="2000-01-01", City="X", Country=c, Latitude="1N", Longitude="1E") for c in ("A", "B")]
+    spark.createDataFrame(rows, CITY_TEMPERATURES).write.parquet(f"{tmp_path}/city_temperatures.parquet")
+    load, both = jobs.temp_plans.load_country, threading.Barrier(2, timeout=60)
+
+    def together(*args):
+        both.wait()
+        load(*args)
+
+    monkeypatch.setattr(jobs.temp_plans, "load_country", together)
+    assert {(r.country, r.loaded_rows) for r in jobs.load_temperatures_by_country(spark, str(tmp_path)).collect()} == {("A", 1), ("B", 1)}
