@@ -17,8 +17,6 @@ from portolan.plans.arrivals import clean_arrivals, merge_arrivals, with_quarant
 from portolan.plans.warehouse import Warehouse
 from portolan.schemas import ARRIVAL_RECORDS
 
-REPEAT_PARTS = 32
-
 
 def arrival_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw arrival files as a stream, read in arrival order of the files."""
@@ -77,29 +75,33 @@ def run_drop_repeats(spark: SparkSession, landing: str, checkpoint: str, sink: s
                      files_per_batch: int | None = None, trigger_once: bool = True):
     """Pass each distinct cleaned arrival row downstream once.
 
-    A streaming ``dropDuplicates`` over every column keeps the rows already
-    passed as state, hash-partitioned by row and saved with the checkpoint, so
-    each batch costs lookups for its own rows only, however much has passed
-    before.  A batch replayed after a restart starts from the state of the
-    batch before it and overwrites its own sink folder, so no row passes twice.
-    The number of state partitions is fixed by the first run of a checkpoint.
-
-    Copies are first dropped within each of ``REPEAT_PARTS`` parts that the rows are
-    dealt to at random, so one row that makes up much of a batch is spread over many
-    tasks, and each part passes it on once at most.
+    The sink is the record of what has passed.  It is partitioned by log month, and
+    equal rows have the same log date, so a batch is compared only with the rows
+    passed in its own log months.  A batch replayed after a restart is compared
+    with the batches before it and overwrites its own sink folder, so no row
+    passes twice.
     """
     rows = clean_arrivals(arrival_stream(spark, landing, files_per_batch))
-    distinct = (rows.withColumn("_part", F.floor(F.rand(1) * REPEAT_PARTS)).dropDuplicates()
-                .drop("_part").dropDuplicates())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, sink, batch_id)
-
-    return _start(distinct, checkpoint, publish, trigger_once)
+        columns = batch.columns
+        found = batch.withColumns({"log_month": F.date_format("log_date", "yyyy-MM"), "passed": F.lit(False)})
+        if batch_id > 0:
+            # One value per month: bounded by the calendar.
+            months = [r[0] for r in found.select("log_month").distinct().collect()]
+            earlier = (_sink_batches(spark, sink, batch.schema.add("log_month", "string"))
+                       .where((F.col("batch") < batch_id) & F.col("log_month").isin(months)))
+            found = found.unionByName(earlier.drop("batch").withColumn("passed", F.lit(True)))
+        # Each task first drops its own copies, so a row that makes up much of a batch is no burden.
+        new = found.groupBy(*columns, "log_month").agg(F.max("passed").alias("passed")).where(~F.col("passed")).drop("passed")
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("log_month")
+         .parquet(f"{sink}/batch={batch_id}"))
+
+    return _start(rows, checkpoint, publish, trigger_once)
 
 
 def passed_rows(spark: SparkSession, sink: str, schema) -> DataFrame:
-    return _sink_batches(spark, sink, schema).drop("batch")
+    return _sink_batches(spark, sink, schema).select(*schema.fieldNames())
 
 
 def run_upsert(spark: SparkSession, landing: str, checkpoint: str, warehouse: Warehouse, table: str = "immigration",

@@ -89,3 +89,15 @@ def test_validate_and_temperatures(spark, sf0001):
     raw = jobs.raw(spark, sf0001, "city_temperatures").where("Country is not null and date is not null and City is not null")
     assert got == {r[0]: r[1] for r in raw.groupBy("Country").count().collect()}
     pass
+
+
+def test_passed_rows_are_kept_in_the_sink_by_log_month(spark, sf0001):
+    base = folders()
+    for i in range(2):
+        land(f"{sf0001}/arrival_records.parquet", f"{base}/landing", 1, 0, 1)
+        os.rename(f"{base}/landing/part-000.parquet", f"{base}/landing/copy-{i}.parquet")
+    streams.run_drop_repeats(spark, f"{base}/landing", f"{base}/ck", f"{base}/sink", 1).awaitTermination()
+    assert not os.path.exists(f"{base}/ck/state")
+    assert any(name.startswith("log_month=") for name in os.listdir(f"{base}/sink/batch=0"))
+    # The second batch holds only rows that have passed.
+    assert spark.read.schema(IMMIGRATION).parquet(f"{base}/sink/batch=1").count() == 0
