@@ -307,3 +307,27 @@ def test_months_are_split_once_and_lose_no_record(spark, sf0001):
     of_month = split.where("arrival_year = 2016 and arrival_month = 4")
     assert {"arrival_year=2016/arrival_month=4"} == {"/".join(r[0].split("/")[-3:-1]) for r in of_month.select("_metadata.file_path").distinct().collect()}
     assert split.select(*raw.columns).exceptAll(raw).count() == 0 and split.count() == raw.count()
+
+
+def test_a_merge_finds_its_partitions_without_reading_them(spark, sf0001, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    from portolan.plans import warehouse
+
+    context, write, values = spark.sparkContext, DataFrameWriter.parquet, warehouse.partition_values
+    group = f"after-write-{id(monkeypatch)}"
+
+    def written(self, *args, **options):
+        write(self, *args, **options)
+        context.setJobGroup(group, "between the write and the partitions")
+
+    def found(*args):
+        context.setJobGroup("rest", "rest")
+        return values(*args)
+
+    rows = jobs.cleaned_arrivals(spark, sf0001).where("arrival_month in (3, 4)")
+    wh = _merged_table(spark)
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    monkeypatch.setattr(warehouse, "partition_values", found)
+    wh.merge("immigration", rows, merge_arrivals, key="cicid")
+    assert wh.table("immigration").count() == rows.select("cicid").distinct().count()
+    assert list(context.statusTracker().getJobIdsForGroup(group)) == []
