@@ -128,12 +128,10 @@ def run_validate(spark: SparkSession, landing: str, checkpoint: str, quarantine_
     raw = arrival_stream(spark, landing, files_per_batch)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        flagged = with_quarantine_reason(batch, labels, labels_bounded).persist()
-        try:
-            _write_batch(flagged.where(F.col("reason").isNotNull()).select(
-                "cicid", "i94port", "arrdate", "depdate", "dtadfile", "reason"), quarantine_sink, batch_id)
-            _write_batch(flagged.where(F.col("reason").isNull()).drop("reason"), valid_sink, batch_id)
-        finally:
-            flagged.unpersist()
+        # Reading the landed files again costs less than keeping whole rows for the second write.
+        flagged = with_quarantine_reason(batch, labels, labels_bounded)
+        _write_batch(flagged.where(F.col("reason").isNotNull()).select(
+            "cicid", "i94port", "arrdate", "depdate", "dtadfile", "reason"), quarantine_sink, batch_id)
+        _write_batch(flagged.where(F.col("reason").isNull()).drop("reason"), valid_sink, batch_id)
 
     return _start(raw, checkpoint, route, trigger_once)
