@@ -44,7 +44,8 @@ def with_validity(versions: DataFrame) -> DataFrame:
     names the columns that differ from the one before.
     """
     order = Window.partitionBy("cicid").orderBy("rank")
-    placed = (versions.where(F.col("cicid").isNotNull()).select(*RECORD).distinct().withColumn("rank", _rank())
+    # The rank repeats the whole row, so rows are brought together by record before they get it.
+    placed = (versions.where(F.col("cicid").isNotNull()).select(*RECORD).distinct().repartition("cicid").withColumn("rank", _rank())
               .select(*RECORD, F.row_number().over(order).alias("version"), F.lead("log_date").over(order).alias("valid_to"),
                       F.lead("cicid").over(order).isNull().alias("is_current"), F.lag("rank.record").over(order).alias("before")))
     differing = [F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in RECORD]

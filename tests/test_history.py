@@ -159,3 +159,10 @@ def test_empty_inputs(spark, warehouse):
     assert history.versions(warehouse).count() == 0
     assert history.arrivals_as_published(none).count() == history.stay_survival(none).count() == 0
     assert history.busiest_delivery(none) is None
+
+
+def test_versions_are_shuffled_without_their_rank(spark):
+    rows = spark.createDataFrame(invented(3), IMMIGRATION)
+    plan = history.with_validity(rows)._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression"):]
+    assert "rank" not in moved
