@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.functions.dates import PLACEHOLDER_DATE, is_real_date
+from portolan.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, has_at_most
 from portolan.plans.arrivals import version_preference
 from portolan.plans.warehouse import Warehouse
 from portolan.schemas import IMMIGRATION, WarehouseTable
@@ -94,8 +95,10 @@ def withdraw_day(wh: Warehouse, day: dt.date) -> DataFrame:
     """
     history = wh.table(HISTORY.name)
     of_day = F.col("log_date") == F.lit(day)
-    delivered = history.where(of_day).select("cicid").distinct()
     checkpoint_root(wh.spark)
+    # One day's records are few beside the history, which then needs no shuffle to find their versions.
+    delivered = history.where(of_day).select("cicid").distinct().checkpoint()
+    delivered = bounded_broadcast(delivered, has_at_most(delivered, MAX_BROADCAST_ROWS))
     # Read once from here on: the tables that it comes from change below.
     found = (history.join(delivered, "cicid", "left_semi").groupBy("cicid")
              .agg(F.max(F.when(~of_day, _rank())).alias("best"), F.max(F.col("is_current") & of_day).alias("was_current"))
@@ -106,7 +109,7 @@ def withdraw_day(wh: Warehouse, day: dt.date) -> DataFrame:
     restored = found.where("action = 'restored'").select("record.*")
     wh.merge("immigration", restored, lambda existing, rows: existing.join(changed, "cicid", "left_anti").select(*RECORD).unionByName(rows),
              key="cicid", also_keys=changed)
-    left = with_validity(history.join(found.select("cicid"), "cicid", "left_semi").where(~of_day)).select(*HISTORY.schema.fieldNames())
+    left = with_validity(history.join(delivered, "cicid", "left_semi").where(~of_day)).select(*HISTORY.schema.fieldNames())
     wh.merge(HISTORY.name, left, lambda existing, rows: existing.join(found, "cicid", "left_anti").select(*rows.columns).unionByName(rows),
              key="cicid", also_keys=found.select("cicid"))
     return found.select("cicid", "action", *[F.col("record")[c].alias(c) for c in ("log_date", "departure_date", "match_flag")])

@@ -166,3 +166,14 @@ def test_versions_are_shuffled_without_their_rank(spark):
     plan = history.with_validity(rows)._jdf.queryExecution().optimizedPlan().toString()
     moved = plan[plan.index("RepartitionByExpression"):]
     assert "rank" not in moved
+
+
+def test_a_withdrawal_sends_the_days_records_to_the_history(spark, warehouse, monkeypatch):
+    rows = spark.createDataFrame(invented(4), IMMIGRATION)
+    warehouse.merge("immigration", rows, merge_arrivals, key="cicid")
+    history.record_versions(warehouse, rows)
+    sent = []
+    join = history.bounded_broadcast
+    monkeypatch.setattr(history, "bounded_broadcast", lambda df, bounded: sent.append(bounded) or join(df, bounded))
+    history.withdraw_day(warehouse, history.busiest_delivery(rows))
+    assert sent == [True]
