@@ -13,12 +13,17 @@ from portolan.plans.temperatures import clean_all_countries
 from portolan.schemas import CITY_TEMPERATURES, GLOBAL_TEMPERATURE
 
 
+# Tasks that write a country's rows of one batch.
+COUNTRY_WRITERS = 2
+
+
 def run_temperature_partitions(spark: SparkSession, landing: str, checkpoint: str, output: str,
                                files_per_batch: int | None = None, trigger_once: bool = True):
     reader = spark.readStream.schema(CITY_TEMPERATURES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    cleaned = clean_all_countries(reader.parquet(landing))
+    # Otherwise each task would write a small file for nearly every country.
+    cleaned = clean_all_countries(reader.parquet(landing)).repartition("country", F.pmod(F.hash("city"), F.lit(COUNTRY_WRITERS)))
     writer = (cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy("country").outputMode("append"))
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")

@@ -101,3 +101,14 @@ def test_passed_rows_are_kept_in_the_sink_by_log_month(spark, sf0001):
     assert any(name.startswith("log_month=") for name in os.listdir(f"{base}/sink/batch=0"))
     # The second batch holds only rows that have passed.
     assert spark.read.schema(IMMIGRATION).parquet(f"{base}/sink/batch=1").count() == 0
+
+
+def test_a_batch_writes_few_files_per_country(spark, sf0001):
+    base = folders()
+    land(f"{sf0001}/city_temperatures.parquet", f"{base}/landing", 8, 0, 8)
+    temp_streams.run_temperature_partitions(spark, f"{base}/landing", f"{base}/ck", f"{base}/out").awaitTermination()
+    countries = [d for d in os.listdir(f"{base}/out") if d.startswith("country=")]
+    assert countries
+    for country in countries:
+        files = [f for f in os.listdir(f"{base}/out/{country}") if f.endswith(".parquet")]
+        assert len(files) <= temp_streams.COUNTRY_WRITERS, country
