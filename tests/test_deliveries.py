@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from portolan import jobs
@@ -74,6 +75,43 @@ def test_expired_versions_free_only_unused_files(spark):
     assert report == {3: (4, 1, dt.date(2016, 6, 2)), 4: (5, 2, dt.date(2016, 8, 1))}
 
 
+def test_kept_versions_store_only_what_changed(spark):
+    wh = Warehouse(spark, database_name("versions"), work_folder(spark, "versions"), keep_versions=True)
+    wh.create_tables([jobs.MERGED_IMMIGRATION])
+    merges = [
+        [(float(c), "20160405", 4 + c % 2, None) for c in range(200)],
+        [(7.0, "20160501", 5, 20560.0), (500.0, "20160501", 5, None), (501.0, "20160501", 4, None)],
+        [(7.0, "20160601", 4, 20561.0), (500.0, "20160401", 5, None)],  # to another month; an older version
+        [(7.0, "20160701", 5, 20562.0), (8.0, "20160701", 6, None)],
+        [(float(c), "20160801", 4, 20563.0) for c in range(0, 120, 2)],  # much of one month
+        [(8.0, "20160901", 4, 20564.0)],
+    ]
+    read = lambda version: sorted(map(repr, wh.table(version).select(*IMMIGRATION.fieldNames()).collect()))
+    expected, stored = {0: []}, []
+    so_far = spark.createDataFrame([], IMMIGRATION)
+    for i, rows in enumerate(merges, 1):
+        incoming = deliveries.clean_arrivals(arrivals(spark, *rows))
+        before = data_files(wh.root.removeprefix("file:"))
+        wh.merge("immigration", incoming, merge_arrivals, key="cicid")
+        so_far = spark.createDataFrame(merge_arrivals(so_far, incoming).collect(), IMMIGRATION)
+        expected[i] = sorted(map(repr, so_far.collect()))
+        stored.append(sum(pq.ParquetFile(f).metadata.num_rows for f in data_files(wh.root.removeprefix("file:")) - before))
+        assert read("immigration") == expected[i]
+    # Besides the merged rows, only the keys that they replace.
+    assert stored[0] == 200 and all(n <= 5 for n in (stored[1], stored[2], stored[3], stored[5])) and stored[4] >= 100
+    assert {n: read(v) for n, v in wh.versions("immigration").items()} == expected
+    assert wh.expire_versions("immigration", keep=2)[0] > 0
+    assert {n: read(v) for n, v in wh.versions("immigration").items()} == {n: expected[n] for n in (5, 6)}
+    used = {f.removeprefix("file://") for v in wh.versions("immigration").values() for f in wh.table(v).inputFiles()}
+    assert data_files(wh.root.removeprefix("file:")) == used
+    # Merges that keep no versions go on with the same table.
+    plain = Warehouse(spark, wh.database, wh.root)
+    plain.merge("immigration", deliveries.clean_arrivals(arrivals(spark, (9.0, "20161001", 5, None))), merge_arrivals, key="cicid")
+    assert plain.table("immigration").count() == len(expected[6])
+    plain.drop_tables([jobs.MERGED_IMMIGRATION])
+    assert not spark.catalog.tableExists(f"{wh.database}.immigration")
+
+
 def test_expiry_can_be_repeated_after_a_stop(spark, monkeypatch):
     wh = Warehouse(spark, database_name("versions"), work_folder(spark, "versions"), keep_versions=True)
     wh.create_tables([jobs.MERGED_IMMIGRATION])
